@@ -23,11 +23,13 @@ def _pairs(x: str | Column, y: str | Column) -> tuple[Column, Column, Column]:
     return both, F.when(both, x.cast("double")), F.when(both, y.cast("double"))
 
 
-def _pearson(n: Column, cov: Column, sd_x: Column, sd_y: Column, min_x: Column, max_x: Column,
-             min_y: Column, max_y: Column, min_pairs: int) -> Column:
+def _pearson(n: Column, cov: Column, sd_x: Column, sd_y: Column, min_pairs: int) -> Column:
+    # Spark's deviation aggregates keep an exact zero for a constant side (the
+    # running mean equals the first value and every later deviation is 0), so
+    # ``sd > 0`` is an exact "not constant" test without extra min/max passes.
     r = F.try_divide(cov, sd_x * sd_y)
     clipped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    ok = (n >= F.lit(max(min_pairs, 2))) & (min_x < max_x) & (min_y < max_y)
+    ok = (n >= F.lit(max(min_pairs, 2))) & (sd_x > 0) & (sd_y > 0)
     return F.when(ok, clipped)
 
 
@@ -35,7 +37,7 @@ def pearson(x: str | Column, y: str | Column, min_pairs: int = 2) -> Column:
     """Aggregate: correlation of ``x`` and ``y`` over rows where both are non-NULL."""
     both, px, py = _pairs(x, y)
     return _pearson(F.count_if(both), F.covar_samp(px, py), F.stddev_samp(px),
-                    F.stddev_samp(py), F.min(px), F.max(px), F.min(py), F.max(py), min_pairs)
+                    F.stddev_samp(py), min_pairs)
 
 
 def pearson_over(x: str | Column, y: str | Column, window: WindowSpec,
@@ -47,5 +49,4 @@ def pearson_over(x: str | Column, y: str | Column, window: WindowSpec,
         return c.over(window)
 
     return _pearson(over(F.count_if(both)), over(F.covar_samp(px, py)), over(F.stddev_samp(px)),
-                    over(F.stddev_samp(py)), over(F.min(px)), over(F.max(px)), over(F.min(py)),
-                    over(F.max(py)), min_pairs)
+                    over(F.stddev_samp(py)), min_pairs)

@@ -327,55 +327,52 @@ def quality_suite(tables: dict[str, DataFrame], today: dt.date,
     """Run every declared data test and report a failure count for each.
 
     ``tables`` maps the layer table names above to DataFrames; tests of a
-    missing table are skipped.  Not-null tests of one table share one
-    aggregate; the result is one small union evaluated as a single job.
+    missing table are skipped.  Each table is scanned once: one aggregate
+    holds its not-null counts, its uniqueness counts (rows beyond the first
+    per value, ``count - count(DISTINCT)``), the accepted-values count and the
+    fact's singular tests; the two relationship tests are anti-joins.
     Columns: test_name, table_name, failures, status.
     """
+    today_id = today.year * 10000 + today.month * 100 + today.day
     parts: list[DataFrame] = []
-
-    def row(df: DataFrame, test: str, table: str, failures: Column) -> DataFrame:
-        return df.select(F.lit(test).alias("test_name"), F.lit(table).alias("table_name"),
-                         failures.cast("bigint").alias("failures"))
-
-    for table, cols in NOT_NULL_TESTS.items():
+    for table in dict.fromkeys([*NOT_NULL_TESTS, *UNIQUE_TESTS]):
         df = tables.get(table)
         if df is None:
             continue
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        tests = F.array(*[F.struct(F.lit(f"not_null_{table}_{c}").alias("test_name"),
-                                   F.lit(table).alias("table_name"),
-                                   F.col(c).cast("bigint").alias("failures")) for c in cols])
-        parts.append(counts.select(F.inline(tests)))
-    for table, cols in UNIQUE_TESTS.items():
-        df = tables.get(table)
-        if df is None:
-            continue
-        for c in cols:
-            dupes = check_unique(df, [c]).agg(F.count(F.lit(1)).alias("n"))
-            parts.append(row(dupes, f"unique_{table}_{c}", table, F.col("n")))
+        tests: list[tuple[str, Column]] = []
+        tests += [(f"not_null_{table}_{c}", F.count_if(F.col(c).isNull()))
+                  for c in NOT_NULL_TESTS.get(table, ())]
+        tests += [(f"unique_{table}_{c}", F.count(c) - F.countDistinct(c))
+                  for c in UNIQUE_TESTS.get(table, ())]
+        if table == "stg_indicators":
+            code = F.col("indicator_code")
+            tests.append(("accepted_values_stg_indicators_indicator_code",
+                          F.count_if(code.isNotNull()
+                                     & ~code.isin(list(ACCEPTED_INDICATOR_CODES)))))
+        if table == "fact_daily_market":
+            close, ret = F.col("close_price"), F.col("daily_return")
+            tests += [
+                ("assert_no_future_dates", F.count_if(F.col("date_id") > today_id)),
+                ("assert_positive_prices", F.count_if(close.isNull() | (close <= 0))),
+                ("assert_valid_returns", F.count_if(ret.isNotNull()
+                                                    & (F.abs(ret) > return_bound))),
+            ]
+        counts = df.agg(*[agg.alias(f"t{i}") for i, (_, agg) in enumerate(tests)])
+        rows = F.array(*[F.struct(F.lit(name).alias("test_name"), F.lit(table).alias("table_name"),
+                                  F.col(f"t{i}").cast("bigint").alias("failures"))
+                         for i, (name, _) in enumerate(tests)])
+        parts.append(counts.select(F.inline(rows)))
     fact = tables.get("fact_daily_market")
     stocks, calendar = tables.get("dim_stock"), tables.get("dim_date")
     if fact is not None and stocks is not None and calendar is not None:
-        orphans = check_relationships(fact, stocks, calendar)
-        for rel, col in (("date", "date_id"), ("stock", "stock_id")):
-            n = orphans.filter(F.col("relation") == rel).agg(F.count(F.lit(1)).alias("n"))
-            parts.append(row(n, f"relationships_fact_daily_market_{col}", "fact_daily_market",
-                             F.col("n")))
-    stg_ind = tables.get("stg_indicators")
-    if stg_ind is not None:
-        bad = check_accepted_values(stg_ind, "indicator_code", ACCEPTED_INDICATOR_CODES)
-        parts.append(row(bad.agg(F.count(F.lit(1)).alias("n")),
-                         "accepted_values_stg_indicators_indicator_code", "stg_indicators",
-                         F.col("n")))
-    if fact is not None:
-        singular = {
-            "assert_no_future_dates": check_no_future_dates(fact, today),
-            "assert_positive_prices": check_positive_prices(fact),
-            "assert_valid_returns": check_valid_returns(fact, return_bound),
-        }
-        for name, df in singular.items():
-            parts.append(row(df.agg(F.count(F.lit(1)).alias("n")), name, "fact_daily_market",
-                             F.col("n")))
+        orphans = check_relationships(fact, stocks, calendar).groupBy("relation").count()
+        rel = {"date": "date_id", "stock": "stock_id"}
+        expected = fact.sparkSession.createDataFrame(
+            [(r, f"relationships_fact_daily_market_{c}") for r, c in rel.items()],
+            "relation string, test_name string")
+        parts.append(F.broadcast(expected).join(orphans, "relation", "left").select(
+            "test_name", F.lit("fact_daily_market").alias("table_name"),
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("failures")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
