@@ -23,30 +23,41 @@ def _pairs(x: str | Column, y: str | Column) -> tuple[Column, Column, Column]:
     return both, F.when(both, x.cast("double")), F.when(both, y.cast("double"))
 
 
-def _pearson(n: Column, cov: Column, sd_x: Column, sd_y: Column, min_pairs: int) -> Column:
-    # Spark's deviation aggregates keep an exact zero for a constant side (the
-    # running mean equals the first value and every later deviation is 0), so
-    # ``sd > 0`` is an exact "not constant" test without extra min/max passes.
+def _pearson(n: Column, cov: Column, sd_x: Column, sd_y: Column, varies: Column,
+             min_pairs: int) -> Column:
     r = F.try_divide(cov, sd_x * sd_y)
     clipped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    ok = (n >= F.lit(max(min_pairs, 2))) & (sd_x > 0) & (sd_y > 0)
-    return F.when(ok, clipped)
+    return F.when((n >= F.lit(max(min_pairs, 2))) & varies, clipped)
 
 
 def pearson(x: str | Column, y: str | Column, min_pairs: int = 2) -> Column:
-    """Aggregate: correlation of ``x`` and ``y`` over rows where both are non-NULL."""
+    """Aggregate: correlation of ``x`` and ``y`` over rows where both are non-NULL.
+
+    A constant side is detected with ``min < max``: merging partial
+    aggregates can leave a deviation of 1e-16 on constant data, so the
+    deviation itself is not an exact test here.
+    """
     both, px, py = _pairs(x, y)
+    varies = (F.min(px) < F.max(px)) & (F.min(py) < F.max(py))
     return _pearson(F.count_if(both), F.covar_samp(px, py), F.stddev_samp(px),
-                    F.stddev_samp(py), min_pairs)
+                    F.stddev_samp(py), varies, min_pairs)
 
 
 def pearson_over(x: str | Column, y: str | Column, window: WindowSpec,
                  min_pairs: int = 2) -> Column:
-    """Window version of :func:`pearson` over the given frame."""
+    """Window version of :func:`pearson` over a sliding or running frame.
+
+    A frame is aggregated row by row from an empty buffer, never merged, and
+    Spark's running-mean update then keeps an exact zero deviation for a
+    constant side (the mean equals the first value, later deviations are 0).
+    So ``stddev > 0`` is an exact "not constant" test and saves four extra
+    min/max aggregates per frame.
+    """
     both, px, py = _pairs(x, y)
 
     def over(c: Column) -> Column:
         return c.over(window)
 
-    return _pearson(over(F.count_if(both)), over(F.covar_samp(px, py)), over(F.stddev_samp(px)),
-                    over(F.stddev_samp(py)), min_pairs)
+    sd_x, sd_y = over(F.stddev_samp(px)), over(F.stddev_samp(py))
+    return _pearson(over(F.count_if(both)), over(F.covar_samp(px, py)), sd_x, sd_y,
+                    (sd_x > 0) & (sd_y > 0), min_pairs)
