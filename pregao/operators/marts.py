@@ -148,15 +148,22 @@ def number_tickers(tickers: DataFrame, offset: Column | int = 0) -> DataFrame:
         "stock_id", (F.row_number().over(Window.orderBy("ticker")) + off).cast("bigint"))
 
 
-def dim_stock(prices: DataFrame, prefix_rules: DataFrame, stock_meta: DataFrame,
-              run_ts: dt.datetime | None = None, ids: DataFrame | None = None) -> DataFrame:
+def traded_tickers(prices: DataFrame) -> DataFrame:
+    """One row per ticker with its first traded date."""
+    return prices.groupBy("ticker").agg(F.min("date").alias("first_traded_date"))
+
+
+def dim_stock(prices: DataFrame | None, prefix_rules: DataFrame, stock_meta: DataFrame,
+              run_ts: dt.datetime | None = None, ids: DataFrame | None = None,
+              tickers: DataFrame | None = None) -> DataFrame:
     """Stock dimension: one row per traded ticker.
 
     Without ``ids`` every ticker is numbered from 1 in byte order.  With
     ``ids`` (ticker, stock_id) from an earlier run, known tickers keep their id
     and new ones are numbered after the earlier maximum, in ticker order.
+    ``tickers`` (ticker, first_traded_date) replaces the scan of ``prices``.
     """
-    tickers = prices.groupBy("ticker").agg(F.min("date").alias("first_traded_date"))
+    tickers = traded_tickers(prices) if tickers is None else tickers
     if ids is None:
         numbered = number_tickers(tickers)
     else:

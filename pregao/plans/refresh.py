@@ -214,37 +214,64 @@ def feature_history(stg: DataFrame, high_water: dt.date) -> DataFrame:
     return tail.unionByName(year_so_far).distinct().unionByName(after)
 
 
+def stage_new_prices(wh: Warehouse, new_raw: DataFrame | None, as_of: dt.date,
+                     start_date: dt.date = staging.DEFAULT_START) -> int:
+    """Append the cleaned new raw rows to staging where the key is absent; returns rows added.
+
+    Without ``new_raw``, the raw rows dated after staging's last date are used.
+    """
+    if new_raw is None:
+        last = wh.read("staging", "stg_stocks").agg(F.max("date")).first()[0]
+        new_raw = wh.read("raw", "stocks")
+        if last is not None:
+            new_raw = new_raw.filter(F.col("date") > F.lit(last))
+    return wh.insert_if_absent(staging.clean_prices(new_raw, as_of, start_date), "staging",
+                               "stg_stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
+
+
 def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
                      start_date: dt.date = staging.DEFAULT_START,
-                     run_ts: dt.datetime | None = None) -> DataFrame:
+                     run_ts: dt.datetime | None = None,
+                     new_raw: DataFrame | None = None, staged: bool = False) -> DataFrame:
     """Extend the fact with dates after its global high-water mark; returns the appended rows.
 
     Rows dated on or before the mark are never added, even if new.  Known
     tickers keep their ``stock_id``; new ones are numbered after the earlier
-    maximum.  Staging, features and dimensions are refreshed; only the bounded
-    history the new bars need is fed to the feature windows.
+    maximum.  Nothing is rewritten in proportion to history:
+
+    * staging receives only the cleaned ``new_raw`` rows (those the run inserted
+      into the raw table; by default the raw rows dated after the staging
+      table's last date), appended where the key is absent; ``staged`` says
+      the caller has already done this;
+    * the feature windows read the bounded history of :func:`feature_history`;
+    * the stock dimension keeps earlier ids; its tickers come from a grouped
+      scan of two staging columns, which shuffles one row per ticker and task;
+    * the macro table, bounded by calendar days, is rebuilt.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     fact = wh.read("marts", "fact_daily_market")
     hw = fact_high_water(fact)
-    stg = wh.write(staging.clean_prices(wh.read("raw", "stocks"), as_of, start_date),
-                   "staging", "stg_stocks", partition_year_of="date")
+    if not staged:
+        stage_new_prices(wh, new_raw, as_of, start_date)
+    stg = wh.read("staging", "stg_stocks")
     stg_ind = wh.write(staging.clean_indicators(wh.read("raw", "indicators"), as_of, start_date),
                        "staging", "stg_indicators")
     macro = wh.write(feat.market_indicators(stg_ind), "features", "int_market_indicators")
     cal = wh.read("marts", "dim_date")
-    prior_ids = wh.read("marts", "dim_stock").select("ticker", "stock_id")
-    stocks = marts.dim_stock(stg, landings.prefix_rules, wh.read("seeds", "stock_metadata"),
-                             run_ts, ids=prior_ids)
+    prior = wh.read("marts", "dim_stock")
+    tickers = marts.traded_tickers(stg)
+    stocks = marts.dim_stock(None, landings.prefix_rules, wh.read("seeds", "stock_metadata"),
+                             run_ts, ids=prior.select("ticker", "stock_id"), tickers=tickers)
     staged_ids = f"{wh.root}/_staging/dim_stock-{run_ts.strftime('%Y%m%d%H%M%S%f')}"
     stocks.write.mode("errorifexists").parquet(staged_ids)
     stocks = wh.spark.read.parquet(staged_ids)
     new_features = feat.price_features(feature_history(stg, hw)).filter(F.col("date") > F.lit(hw))
     appended = marts.daily_market_fact(new_features, macro, cal, stocks, run_ts)
     n = wh.write_counted(appended, wh.path("marts", "fact_daily_market"), "append", "date_id")
-    wh.write(stocks, "marts", "dim_stock")
-    wh.write(marts.dim_indicator(stg_ind, landings.series_catalog, run_ts), "marts",
-             "dim_indicator")
+    concurrently(
+        lambda: wh.write(stocks, "marts", "dim_stock"),
+        lambda: wh.write(marts.dim_indicator(stg_ind, landings.series_catalog, run_ts), "marts",
+                         "dim_indicator"))
     log.info("fact_incremental: high-water %s, %d rows appended", hw, n)
     return (wh.read("marts", "fact_daily_market")
             .filter(F.col("date_id") > hw.year * 10000 + hw.month * 100 + hw.day))
@@ -273,18 +300,19 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     run_ts = run_ts or end_of_day
     bars = _fetched_on(landings.bar_landings, run_day)
     prices = ingest.land_price_bars(bars)
-    n_prices = wh.insert_if_absent(prices, "raw", "stocks", ingest.RAW_PRICE_KEY,
-                                   partition_year_of="date")
+    n_prices, new_prices = wh.insert_new_rows(prices, "raw", "stocks", ingest.RAW_PRICE_KEY,
+                                              partition_year_of="date")
     payloads = _fetched_on(landings.series_payloads, run_day)
     indicators = ingest.land_indicator_payloads(payloads, landings.series_catalog)
     n_ind = wh.insert_if_absent(indicators, "raw", "indicators", ingest.RAW_INDICATOR_KEY,
                                 partition_year_of="date")
+    stage_new_prices(wh, new_prices, run_day)
     verdict = quality.fresh_load_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators"),
                                       end_of_day).first()
     record = {"run_day": run_day, "prices_inserted": n_prices, "indicators_inserted": n_ind,
               "gate_status": verdict["status"], "fact_rows_appended": 0, "suite_failures": None}
     if verdict["status"] != "FAIL":
-        appended = fact_incremental(wh, landings, run_day, run_ts=run_ts)
+        appended = fact_incremental(wh, landings, run_day, run_ts=run_ts, staged=True)
         record["fact_rows_appended"] = appended.count()
         suite = run_quality_suite(wh, run_day)
         record["suite_failures"] = suite.filter(F.col("status") == "FAIL").count()

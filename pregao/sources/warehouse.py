@@ -142,30 +142,52 @@ class Warehouse:
         the target changes; the target's key scan is limited to the years the
         batch spans.
         """
+        return self.insert_new_rows(batch, layer, name, keys, required, partition_year_of)[0]
+
+    def insert_new_rows(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
+                        required: Iterable[str] = (),
+                        partition_year_of: str | None = None) -> tuple[int, DataFrame]:
+        """As :meth:`insert_if_absent`, also returning the inserted rows (read from their staged copy)."""
         missing = [c for c in list(keys) + list(required) if c not in batch.columns]
         if missing:
             raise ValueError(f"batch for {name} lacks required columns {missing}")
         target = self.path(layer, name)
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         if not (target in self._schemas or table_exists(self.spark, target)):
-            return self.write_counted(batch, target, "append", partition_year_of)
+            n = self.write_counted(batch, target, "append", partition_year_of)
+            return n, self.read(layer, name)
         # Stage the batch once: its key bounds and the anti-join then read the
         # staged copy instead of re-running the batch's plan.
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        if not self.write_counted(batch, staging, "errorifexists", partition_year_of):
-            return 0
-        staged = self.spark.read.parquet(staging)
-        if partition_year_of and PARTITION_COLUMN in staged.columns:
-            staged = staged.drop(PARTITION_COLUMN)
+        if not self.write_counted(batch, f"{staging}/batch", "errorifexists", partition_year_of,
+                                  keep_schema=False):
+            return 0, batch.limit(0)
+        staged = self._read_path(f"{staging}/batch")
         known = self._schemas.get(target)
         stored = (self.spark.read.schema(known).parquet(target) if known is not None
                   else self.spark.read.parquet(target))
         fresh = staged.join(_key_slice(stored, staged, keys, partition_year_of), list(keys),
                             "left_anti")
-        return self.write_counted(fresh, target, "append", partition_year_of)
+        n = self.write_counted(fresh, f"{staging}/new", "errorifexists", partition_year_of,
+                               keep_schema=False)
+        if not n:
+            return 0, batch.limit(0)
+        new_rows = self._read_path(f"{staging}/new")
+        self.write_counted(new_rows, target, "append", partition_year_of)
+        return n, new_rows
+
+    def _read_path(self, path: str) -> DataFrame:
+        known = self._schemas.get(path)
+        df = self.spark.read.schema(known).parquet(path) if known is not None \
+            else self.spark.read.parquet(path)
+        return df.drop(PARTITION_COLUMN) if _hidden_partition(df) else df
 
     def write_counted(self, df: DataFrame, path: str, mode: str,
-                      partition_year_of: str | None = None) -> int:
-        """Write ``df`` to ``path`` and return the number of rows written."""
+                      partition_year_of: str | None = None, keep_schema: bool = True) -> int:
+        """Write ``df`` to ``path`` and return the number of rows written.
+
+        With ``keep_schema`` a write without rows leaves a schema marker, so the
+        table stays readable.
+        """
         obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
         out = _with_partition_year(df, partition_year_of).observe(
             obs, F.count(F.lit(1)).alias("rows"))
@@ -174,7 +196,7 @@ class Warehouse:
             writer = writer.partitionBy(PARTITION_COLUMN)
         writer.parquet(path)
         rows = int(obs.get.get("rows", 0) or 0)
-        if rows == 0 and mode != "append" or rows == 0 and not table_exists(self.spark, path):
+        if keep_schema and rows == 0 and (mode != "append" or not table_exists(self.spark, path)):
             _write_schema_marker(self.spark, out.schema, path)
         if mode != "append" or path not in self._schemas:
             self._schemas[path] = _partition_last(out.schema, partition_year_of)
