@@ -92,6 +92,17 @@ def warehouse_for(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> War
     return Warehouse(spark, path)
 
 
+def lazy_market_view(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The analysis base as one lazy plan straight from the landings, nothing written."""
+    land = _landings(spark, root)
+    prices = _clean_prices(spark, root, as_of)
+    cal = marts.dim_date(land.holidays)
+    stocks = marts.dim_stock(prices, land.prefix_rules, ingest.stock_metadata(land.listings))
+    macro = feat.market_indicators(_clean_indicators(spark, root, as_of))
+    fact = marts.daily_market_fact(feat.price_features(prices), macro, cal, stocks)
+    return marts.market_view(fact, stocks, cal)
+
+
 def _m(spark: SparkSession, root: str) -> DataFrame:
     return refresh.market_view_of(warehouse_for(spark, root))
 
