@@ -55,7 +55,13 @@ def default_range(as_of: dt.date, start: dt.date | None, end: dt.date | None,
 
 
 def in_range(m: DataFrame, start: Column, end: Column) -> DataFrame:
-    return m.filter(F.col("date").between(start, end))
+    """Rows dated in ``[start, end]``.
+
+    The bounds are constant expressions; the redundant ``year`` bound folds to
+    literals and prunes year partitions of the fact.
+    """
+    return m.filter(F.col("year").between(F.year(start), F.year(end))
+                    & F.col("date").between(start, end))
 
 
 def select_tickers(m: DataFrame, tickers: Sequence[str] | DataFrame | str | None) -> DataFrame:
@@ -69,10 +75,21 @@ def select_tickers(m: DataFrame, tickers: Sequence[str] | DataFrame | str | None
     return m.filter(F.col("ticker").isin(list(tickers)))
 
 
+def latest_date(m: DataFrame):
+    """The global maximum date of ``m``: one tiny aggregate, returned as a value."""
+    return m.agg(F.max("date")).first()[0]
+
+
 def latest_rows(m: DataFrame) -> DataFrame:
-    """Rows dated on the global maximum date of ``m``."""
-    latest = m.agg(F.max("date").alias("_latest"))
-    return m.join(F.broadcast(latest), F.col("date") == F.col("_latest"), "inner").drop("_latest")
+    """Rows dated on the global maximum date of ``m``.
+
+    The date is fetched first, so the filter is a literal that prunes the
+    fact to one year partition.
+    """
+    latest = latest_date(m)
+    if latest is None:
+        return m.limit(0)
+    return m.filter((F.col("year") == latest.year) & (F.col("date") == F.lit(latest)))
 
 
 # ---------------------------------------------------------------- overview
@@ -113,7 +130,8 @@ def top_movers(m: DataFrame, n: int = 10, direction: str = "gainers") -> DataFra
 
 def sector_performance(m: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Per sector since ``as_of - days``: mean monthly return and volatility, their ratio."""
-    recent = m.filter((F.col("date") >= F.date_sub(F.lit(as_of), days))
+    since = F.date_sub(F.lit(as_of), days)
+    recent = m.filter((F.col("year") >= F.year(since)) & (F.col("date") >= since)
                       & F.col("sector").isNotNull())
     out = recent.groupBy("sector").agg(
         (F.avg("monthly_return") * 100.0).alias("avg_return"),
@@ -145,7 +163,8 @@ def stock_list(stocks: DataFrame) -> DataFrame:
 
 def sector_macro_correlation(m: DataFrame, as_of: dt.date, days: int = 252) -> DataFrame:
     """Per sector over recent calendar days: mean return and macro levels, return-macro correlations."""
-    recent = m.filter((F.col("date") >= F.date_sub(F.lit(as_of), days))
+    since = F.date_sub(F.lit(as_of), days)
+    recent = m.filter((F.col("year") >= F.year(since)) & (F.col("date") >= since)
                       & F.col("sector").isNotNull())
     return recent.groupBy("sector").agg(
         F.avg("daily_return").alias("avg_return"),
@@ -165,8 +184,8 @@ def _horizon_snapshot(m: DataFrame, horizons: Sequence[int]) -> DataFrame:
     One grouped pass: for each horizon the as-of date and price are
     ``max``/``max_by`` over the rows dated on or before the cutoff.
     """
-    latest = m.agg(F.max("date").alias("_latest"), F.lit(1).alias("_k"))
-    with_latest = m.withColumn("_k", F.lit(1)).join(F.broadcast(latest), "_k").drop("_k")
+    latest = latest_date(m)
+    with_latest = m.withColumn("_latest", F.lit(latest).cast("date"))
     aggs = [F.max("date").alias("_last_date"),
             F.max_by("close_price", "date").alias("current_price"),
             F.max("company_name").alias("company_name"),

@@ -232,10 +232,15 @@ def daily_market_fact(features: DataFrame, macro: DataFrame, calendar: DataFrame
 
 
 def market_view(fact: DataFrame, stocks: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The analysis base: fact rows with ticker, names, sector and calendar parts."""
+    """The analysis base: fact rows with ticker, names, sector and calendar parts.
+
+    When the fact carries its ``year`` partition column, ``year`` is taken from
+    it, so a filter on ``year`` prunes fact partitions before any join.
+    """
     stock_cols = stocks.select("stock_id", "ticker", "company_name", "sector", "subsector",
                                "market_cap_category")
-    cal = F.broadcast(calendar.select("date_id", "date", "year", "month"))
+    cal_cols = ["date_id", "date", "month"] + ([] if "year" in fact.columns else ["year"])
+    cal = F.broadcast(calendar.select(*cal_cols))
     return (fact.join(cal, "date_id", "inner")
             .join(stock_cols, "stock_id", "inner")
             .select(*MARKET_VIEW_COLUMNS))

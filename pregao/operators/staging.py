@@ -96,5 +96,13 @@ def period_start(period: str, as_of: dt.date) -> Column:
 
 
 def period_slice(df: DataFrame, period: str, as_of: dt.date, date_col: str = "date") -> DataFrame:
-    """Rows whose date lies in the trailing named period, both ends inclusive."""
-    return df.filter(F.col(date_col).between(period_start(period, as_of), F.lit(as_of)))
+    """Rows whose date lies in the trailing named period, both ends inclusive.
+
+    When ``df`` has a ``year`` column, a folded year bound also prunes year
+    partitions.
+    """
+    start = period_start(period, as_of)
+    cond = F.col(date_col).between(start, F.lit(as_of))
+    if "year" in df.columns and date_col == "date":
+        cond = F.col("year").between(F.year(start), F.lit(as_of.year)) & cond
+    return df.filter(cond)

@@ -56,8 +56,8 @@ class RefreshResult:
 
 def market_view_of(wh: Warehouse) -> DataFrame:
     """The analysis base over a built warehouse: fact joined to stock and date dimensions."""
-    return marts.market_view(wh.read("marts", "fact_daily_market"), wh.read("marts", "dim_stock"),
-                             wh.read("marts", "dim_date"))
+    return marts.market_view(wh.read("marts", "fact_daily_market", keep_partition=True),
+                             wh.read("marts", "dim_stock"), wh.read("marts", "dim_date"))
 
 
 def _handle_gate(verdict: DataFrame, gate: str, on_failure: str) -> None:

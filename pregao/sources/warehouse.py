@@ -107,12 +107,16 @@ class Warehouse:
         path = self.path(layer, name)
         return path in self._schemas or table_exists(self.spark, path)
 
-    def read(self, layer: str, name: str) -> DataFrame:
+    def read(self, layer: str, name: str, keep_partition: bool = False) -> DataFrame:
+        """Read a table; the ``year`` partition column is dropped unless ``keep_partition``.
+
+        Keeping it lets filters on ``year`` prune whole partitions at planning time.
+        """
         path = self.path(layer, name)
         known = self._schemas.get(path)
         df = (self.spark.read.schema(known).parquet(path) if known is not None
               else read_table(self.spark, path))
-        if PARTITION_COLUMN in df.columns and _hidden_partition(df):
+        if not keep_partition and PARTITION_COLUMN in df.columns and _hidden_partition(df):
             df = df.drop(PARTITION_COLUMN)
         return df
 
