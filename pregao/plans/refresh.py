@@ -233,7 +233,17 @@ def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
                      start_date: dt.date = staging.DEFAULT_START,
                      run_ts: dt.datetime | None = None,
                      new_raw: DataFrame | None = None, staged: bool = False) -> DataFrame:
-    """Extend the fact with dates after its global high-water mark; returns the appended rows.
+    """Extend the fact past its high-water mark (see :func:`extend_fact`); returns the appended rows."""
+    return extend_fact(wh, landings, as_of, start_date, run_ts, new_raw, staged)[1]
+
+
+def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
+                start_date: dt.date = staging.DEFAULT_START,
+                run_ts: dt.datetime | None = None,
+                new_raw: DataFrame | None = None, staged: bool = False) -> tuple[int, DataFrame]:
+    """Extend the fact with dates after its global high-water mark.
+
+    Returns the number of rows appended and the appended rows.
 
     Rows dated on or before the mark are never added, even if new.  Known
     tickers keep their ``stock_id``; new ones are numbered after the earlier
@@ -273,8 +283,10 @@ def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
         lambda: wh.write(marts.dim_indicator(stg_ind, landings.series_catalog, run_ts), "marts",
                          "dim_indicator"))
     log.info("fact_incremental: high-water %s, %d rows appended", hw, n)
-    return (wh.read("marts", "fact_daily_market")
-            .filter(F.col("date_id") > hw.year * 10000 + hw.month * 100 + hw.day))
+    return n, (wh.read("marts", "fact_daily_market", keep_partition=True)
+               .filter((F.col("year") >= hw.year)
+                       & (F.col("date_id") > hw.year * 10000 + hw.month * 100 + hw.day))
+               .drop("year"))
 
 
 # ---------------------------------------------------------------- daily run
@@ -312,10 +324,10 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     record = {"run_day": run_day, "prices_inserted": n_prices, "indicators_inserted": n_ind,
               "gate_status": verdict["status"], "fact_rows_appended": 0, "suite_failures": None}
     if verdict["status"] != "FAIL":
-        appended = fact_incremental(wh, landings, run_day, run_ts=run_ts, staged=True)
-        record["fact_rows_appended"] = appended.count()
-        suite = run_quality_suite(wh, run_day)
-        record["suite_failures"] = suite.filter(F.col("status") == "FAIL").count()
+        record["fact_rows_appended"] = extend_fact(wh, landings, run_day, run_ts=run_ts,
+                                                   staged=True)[0]
+        suite = run_quality_suite(wh, run_day).collect()
+        record["suite_failures"] = sum(1 for r in suite if r.status == "FAIL")
     runs = wh.spark.createDataFrame(
         [record], "run_day date, prices_inserted bigint, indicators_inserted bigint, "
                   "gate_status string, fact_rows_appended bigint, suite_failures bigint")

@@ -162,14 +162,16 @@ class Warehouse:
             return n, self.read(layer, name)
         # Stage the batch once: its key bounds and the anti-join then read the
         # staged copy instead of re-running the batch's plan.
-        if not self.write_counted(batch, f"{staging}/batch", "errorifexists", partition_year_of,
-                                  keep_schema=False):
+        metrics = self._write_observed(batch, f"{staging}/batch", "errorifexists",
+                                       partition_year_of, keep_schema=False)
+        if not metrics["rows"]:
             return 0, batch.limit(0)
         staged = self._read_path(f"{staging}/batch")
         known = self._schemas.get(target)
         stored = (self.spark.read.schema(known).parquet(target) if known is not None
                   else self.spark.read.parquet(target))
-        fresh = staged.join(_key_slice(stored, staged, keys, partition_year_of), list(keys),
+        bounds = (metrics.get("lo"), metrics.get("hi"))
+        fresh = staged.join(_key_slice(stored, keys, partition_year_of, bounds), list(keys),
                             "left_anti")
         n = self.write_counted(fresh, f"{staging}/new", "errorifexists", partition_year_of,
                                keep_schema=False)
@@ -192,19 +194,29 @@ class Warehouse:
         With ``keep_schema`` a write without rows leaves a schema marker, so the
         table stays readable.
         """
+        return self._write_observed(df, path, mode, partition_year_of, keep_schema)["rows"]
+
+    def _write_observed(self, df: DataFrame, path: str, mode: str,
+                        partition_year_of: str | None = None, keep_schema: bool = True) -> dict:
+        """Write and return metrics gathered by the write job itself: the row count
+        and, for a partitioned table, the bounds of the column the years come from."""
         obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-        out = _with_partition_year(df, partition_year_of).observe(
-            obs, F.count(F.lit(1)).alias("rows"))
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if partition_year_of:
+            metrics += [F.min(partition_year_of).alias("lo"), F.max(partition_year_of).alias("hi")]
+        out = _with_partition_year(df, partition_year_of).observe(obs, *metrics)
         writer = out.write.mode(mode)
         if partition_year_of:
             writer = writer.partitionBy(PARTITION_COLUMN)
         writer.parquet(path)
-        rows = int(obs.get.get("rows", 0) or 0)
+        observed = dict(obs.get)
+        rows = int(observed.get("rows", 0) or 0)
+        observed["rows"] = rows
         if keep_schema and rows == 0 and (mode != "append" or not table_exists(self.spark, path)):
             _write_schema_marker(self.spark, out.schema, path)
         if mode != "append" or path not in self._schemas:
             self._schemas[path] = _partition_last(out.schema, partition_year_of)
-        return rows
+        return observed
 
     def run_sql(self, query: str, params: dict | None = None,
                 tables: dict[str, tuple[str, str]] | None = None) -> DataFrame:
@@ -240,17 +252,17 @@ def _with_partition_year(df: DataFrame, column: str | None) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, (F.col(column) / 10000).cast("int"))
 
 
-def _key_slice(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-               partition_year_of: str | None) -> DataFrame:
-    """Keys of the stored table, restricted to the years the batch spans.
+def _key_slice(stored: DataFrame, keys: Sequence[str], partition_year_of: str | None,
+               bounds: tuple) -> DataFrame:
+    """Keys of the stored table, restricted to the span of the batch.
 
-    The bounds are one tiny aggregate of the batch; the filter on the stored
-    table prunes whole partitions and row groups.
+    The bounds were observed while the batch was staged; the filter on the
+    stored table prunes whole year partitions and row groups.
     """
     if (not partition_year_of or partition_year_of not in keys
             or PARTITION_COLUMN not in stored.columns):
         return stored.select(*keys)
-    lo, hi = batch.agg(F.min(partition_year_of), F.max(partition_year_of)).first()
+    lo, hi = bounds
     if lo is None:
         return stored.select(*keys).limit(0)
     years = (lo.year, hi.year) if hasattr(lo, "year") else (lo // 10000, hi // 10000)
