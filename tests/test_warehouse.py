@@ -98,3 +98,27 @@ def test_every_job_runs_on_odd_rows(spark):
                  "raw_constraint_violations", "duplicate_responses", "symbol_spellings",
                  "price_restatements", "indicator_revisions", "load_seeds", "feed_gaps"):
         getattr(jobs, name)(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+def test_loading_in_fetch_ordered_splits_equals_one_load(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 10, 9, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for fetch in range(12):
+        fetched = base + dt.timedelta(hours=rng.randrange(0, 48))
+        for line in range(1, 6):
+            day = D1 + dt.timedelta(days=rng.randrange(0, 4))
+            close = rng.choice([10.0, 10.5, 11.25, 0.0, 12.0])
+            rows.append(bar(fetch, line, rng.choice(["x", " X ", "X.SA"]), day, close,
+                            fetched=fetched))
+    rows.append(rows[3])   # a line landed twice
+    whole = {tuple(r) for r in ingest.land_price_bars(bars(spark, rows)).collect()}
+    wh = Warehouse(spark, new_run_dir(spark, "test-splits"))
+    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    for chunk in (ordered[:20], ordered[20:41], ordered[41:]):
+        wh.insert_if_absent(ingest.land_price_bars(bars(spark, chunk)), "raw", "stocks",
+                            ["ticker", "date"], partition_year_of="date")
+    split = {tuple(r) for r in wh.read("raw", "stocks").collect()}
+    assert split == whole
