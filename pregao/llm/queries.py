@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import byte_bpe, decontaminate, huffman, line_dedup, repetition, simhash, url_filter, warc
+from pregao.llm import byte_bpe, decontaminate, huffman, line_dedup, personal_data, pseudo_likelihood, repetition, simhash, url_filter, warc
 from pregao.llm.common import tokenizer_file
 
 PACKAGE_HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -77,3 +77,23 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the later copies of repeated line runs, and the numbers of the lines it lost."""
     return line_dedup.delete_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's email, IP, card and phone spans: counts and digest of the patterns' own, and all of them."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(kinds, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("found", lambda s: s["base"])
+    counts = [F.size(F.filter("found", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return personal_data.personal_data(table(spark, sf_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log-likelihood under a network that predicts each word from both sides."""
+    return pseudo_likelihood.score_documents(table(spark, sf_dir, "documents"))
