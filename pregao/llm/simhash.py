@@ -5,9 +5,8 @@ The index groups neighbours into nodes; a node keeps the bits on which all below
 (its mask and value), less those its parent already has.  A search adds up the differing
 bits on the way down and drops a whole group once they exceed the limit.
 
-At the top, Spark range-partitions the sorted fingerprints into blocks.  One mask and value
-for each block form the upper nodes, and a fingerprint travels only to the blocks that
-those cannot rule out.
+Spark deals the distinct fingerprints to many such indexes.  Two that differ in ``b`` bits or fewer agree in at
+least one of ``b + 1`` segments, so each travels once for every segment, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from pregao.llm.common import staged, text_slices, utf8
 from pregao.llm.components import component_labels
 
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
-#: Distinct fingerprints in a block, and children of a node.
-BLOCK_ROWS, FAN_OUT = 1 << 14, 8
+#: Fingerprints in one index (about), and children of a node.
+INDEX_ROWS, FAN_OUT = 1 << 13, 8
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -53,19 +52,18 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
         .mapInArrow(run, "doc_id long, fp long")
 
 
-def gray_rank(fp: F.Column) -> F.Column:
-    """Place of the bit pattern in Gray-code order, as a signed long that sorts alike."""
+def gray_order(fps: np.ndarray) -> np.ndarray:
+    """Positions in order of the fingerprints' places in the Gray code."""
     for shift in (1, 2, 4, 8, 16, 32):
-        fp = fp.bitwiseXOR(F.shiftrightunsigned(fp, shift))
-    return fp.bitwiseXOR(F.lit(-(1 << 63)))
+        fps = fps ^ (fps >> np.uint64(shift))
+    return np.argsort(fps, kind="stable")
 
 
 class GrayIndex:
-    """Tree over patterns (value and mask of known bits) that are sorted by Gray rank."""
+    """Tree over fingerprints that are sorted by Gray rank."""
 
-    def __init__(self, values: np.ndarray, masks: np.ndarray | None = None):
-        masks = np.full(len(values), FULL) if masks is None else masks
-        levels = [(values, masks)]
+    def __init__(self, fps: np.ndarray):
+        levels = [(fps, np.full(len(fps), FULL))]
         while len(levels[-1][0]) > FAN_OUT:
             v, m = levels[-1]
             starts = np.arange(0, len(v), FAN_OUT)
@@ -79,7 +77,7 @@ class GrayIndex:
             self.levels.insert(0, (v, m & ~above))
 
     def search(self, queries: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and pattern positions that differ in at most ``limit`` known bits."""
+        """Pairs of query and fingerprint positions that differ in at most ``limit`` bits."""
         top = len(self.levels[0][0])
         q, node = np.repeat(np.arange(len(queries)), top), np.tile(np.arange(top), len(queries))
         spent = np.zeros(len(q), np.uint8)
@@ -109,56 +107,32 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[up] = labels[labels[up]]
 
 
-def link_block(ids: np.ndarray, fps: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all rows of a block with each other and its visitors, a spanning tree for each group."""
+def link_near(ids: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all near fingerprints: a star around the smallest id of each group, not all pairs."""
     order = np.argsort(ids, kind="stable")
-    ids, fps, home = ids[order], fps[order].view(np.uint64), home[order]
-    own = np.flatnonzero(home)
-    ranks = fps[own]
-    for shift in (1, 2, 4, 8, 16, 32):
-        ranks = ranks ^ (ranks >> np.uint64(shift))
-    own = own[np.argsort(ranks, kind="stable")]
-    index, labels = GrayIndex(fps[own]), np.arange(len(ids))
+    ids, fps = ids[order], fps[order].view(np.uint64)
+    ranked = gray_order(fps)
+    index, labels = GrayIndex(fps[ranked]), np.arange(len(ids))
     for start in range(0, len(ids), 2048):
         q, found = index.search(fps[start:start + 2048], max_bits)
-        join_labels(labels, q + start, own[found])
+        join_labels(labels, q + start, ranked[found])
     moved = np.flatnonzero(labels != np.arange(len(ids)))
     return ids[moved], ids[labels[moved]]
 
 
 def near_links(groups: DataFrame, max_bits: int) -> DataFrame:
-    """``a, b``: links between rows of ``fp, first`` (distinct fingerprints) at most ``max_bits`` apart.
-
-    The links connect whatever is near; they are not all pairs.
-    """
-    n = groups.count()
-    blocks = staged(groups.withColumn("rank", gray_rank(F.col("fp")))
-                    .repartitionByRange(max(1, -(-n // BLOCK_ROWS)), "rank")
-                    .select("first", "fp", F.spark_partition_id().alias("home")), "gray-blocks")
-    # One row for each block of thousands of fingerprints.
-    upper = blocks.groupBy("home").agg(F.bit_and("fp").alias("all"), F.bit_or("fp").alias("any"),
-                                       F.min(gray_rank(F.col("fp"))).alias("rank")).orderBy("rank").toPandas()
-    homes = upper["home"].to_numpy(np.int32)
-    every, some = (upper[c].to_numpy(np.int64).view(np.uint64) for c in ("all", "any"))
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = GrayIndex(every, ~(every ^ some))
-        for b in batches:
-            first, fp, home = (c.to_numpy(zero_copy_only=False) for c in b.columns)
-            for s in range(0, len(fp), 2048):
-                q, node = index.search(fp[s:s + 2048].view(np.uint64), max_bits)
-                q, block = q + s, homes[node]
-                keep = block <= home[q]  # of two blocks, only the later one's rows travel
-                q, block = q[keep], block[keep]
-                yield pa.record_batch([pa.array(block), pa.array(first[q]), pa.array(fp[q]),
-                                       pa.array(home[q] == block)], ["block", "first", "fp", "own"])
+    """``a, b``: links that connect the rows of ``fp, first`` (distinct fingerprints) at most ``max_bits`` apart."""
+    cuts = [i * 64 // (max_bits + 1) for i in range(max_bits + 2)]
+    indexes = max(1, groups.count() * (max_bits + 1) // INDEX_ROWS)
+    places = [F.pmod(F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft("fp", 64 - high), 64 - high + low)),
+                     F.lit(indexes)) for low, high in zip(cuts, cuts[1:])]
 
     def link(table: pa.Table) -> pa.Table:
-        a, b = link_block(*(table[c].to_numpy() for c in ("first", "fp", "own")), max_bits)
+        a, b = link_near(table["first"].to_numpy(), table["fp"].to_numpy(), max_bits)
         return pa.table({"a": a, "b": b})
 
-    return blocks.mapInArrow(visit, "block int, first long, fp long, own boolean") \
-        .groupBy("block").applyInArrow(link, "a long, b long")
+    return groups.select("first", "fp", F.explode(F.array_distinct(F.array(*places))).alias("index")) \
+        .groupBy("index").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
