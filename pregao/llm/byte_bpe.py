@@ -27,7 +27,7 @@ from pregao.llm.word_ids import BYTE_LETTERS, ENDINGS
 #: How texts are cut before encoding; the pattern that the ranked vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Chunks kept in a worker's table; it starts anew beyond that, which costs time only.
-TABLE_CHUNKS = 1_200_000
+TABLE_CHUNKS = 600_000
 TWO_SPACES = re.compile(r"[\s\x1c-\x1f\x85]{2}")
 
 

@@ -123,17 +123,23 @@ def unpack(words: np.ndarray, checkpoints: np.ndarray, n: int, table) -> np.ndar
 
 def encode_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                end_id: int | None = None) -> DataFrame:
-    """``doc_id, ids`` (little-endian 32-bit ids) of every whole text; null is an empty text."""
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    """``doc_id, width, ids`` of every whole text: little-endian ids of ``width`` bytes; null is an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = per_process(WordIds, tokenizer)
         for b in text_slices(batches, 1):
+            end = b"" if end_id is None else end_id.to_bytes(words.width, "little")
             ids = [x + end for x in words.encode(utf8(b.column(1)))]
-            yield pa.record_batch([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.record_batch([b.column(0), pa.array([words.width] * len(ids), pa.int32()),
+                                   pa.array(ids, pa.binary())], ["doc_id", "width", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
-        .mapInArrow(run, "doc_id long, ids binary")
+        .mapInArrow(run, "doc_id long, width int, ids binary")
+
+
+def joined(widths: pa.Array, blobs: list[bytes]) -> np.ndarray:
+    """All ids of a batch in a row."""
+    return np.frombuffer(b"".join(blobs), f"<u{widths[0].as_py() if len(widths) else 4}")
 
 
 def id_counts(ids: DataFrame) -> np.ndarray:
@@ -141,14 +147,14 @@ def id_counts(ids: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for b in batches:
-            flat = np.frombuffer(b"".join(utf8(b.column(0))), "<u4")
+            flat = joined(b.column(0), utf8(b.column(1)))
             found = np.bincount(flat, minlength=len(total))
             found[: len(total)] += total
             total = found
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    rows = ids.select("ids").mapInArrow(count, "id long, n long") \
+    rows = ids.select("width", "ids").mapInArrow(count, "id long, n long") \
         .groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"].to_numpy(np.int64)] = rows["n"]
@@ -156,7 +162,7 @@ def id_counts(ids: DataFrame) -> np.ndarray:
 
 
 def write_corpus(ids: DataFrame, folder: str) -> DataFrame:
-    """Write ``doc_id, ids`` to files in ascending ``doc_id`` order (null first, ties by ids).
+    """Write ``doc_id, width, ids`` to files in ascending ``doc_id`` order (null first, ties by ids).
 
     Returns the list of segments.  Every attempt of a task writes a file of its own name and
     only files of finished attempts are listed, so a lost executor does no harm.  The
@@ -176,13 +182,12 @@ def write_corpus(ids: DataFrame, folder: str) -> DataFrame:
         name = f"part-{part:06d}-{uuid.uuid4().hex}.huf"
         rows, at = [], 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
-            for docs, blobs in _segments(batches):
-                flat = np.frombuffer(b"".join(blobs), "<u4")
+            for docs, sizes, flat in _segments(batches):
                 words, checkpoints = pack(flat, codes, lengths)
                 index = zlib.compress(b"".join([
                     lengths.tobytes(), np.array([x is None for x in docs], np.uint8).tobytes(),
                     np.array([x or 0 for x in docs], "<i8").tobytes(),
-                    np.array([len(x) // 4 for x in blobs], "<i8").tobytes(),
+                    np.array(sizes, "<i8").tobytes(),
                     checkpoints.astype("<i8").tobytes()]), 1)
                 head = json.dumps({"symbols": len(lengths), "docs": len(docs), "ids": len(flat),
                                    "index": len(index), "bits": words.nbytes}).encode() + b"\n"
@@ -202,18 +207,22 @@ SEGMENT_NAMES = [x.split()[0] for x in SEGMENTS.split(", ")]
 SEGMENT_SCHEMA = pa.schema([(n, pa.string() if n == "file" else pa.int64()) for n in SEGMENT_NAMES])
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    docs, blobs, held = [], [], 0
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int], np.ndarray]]:
+    """Documents, their token counts and all their ids, enough for a segment at a time."""
+    docs, sizes, held, total = [], [], [], 0
     for b in batches:
-        for doc, blob in zip(b.column(0).to_pylist(), utf8(b.column(1))):
-            docs.append(doc)
-            blobs.append(blob)
-            held += len(blob) // 4
-            if held >= SEGMENT_IDS:
-                yield docs, blobs
-                docs, blobs, held = [], [], 0
+        for i in range(0, b.num_rows, 1000):
+            part = b.slice(i, 1000)
+            blobs = utf8(part.column(2))
+            held.append(joined(part.column(1), blobs))
+            docs += part.column(0).to_pylist()
+            sizes += [len(x) // held[-1].itemsize for x in blobs]
+            total += len(held[-1])
+            if total >= SEGMENT_IDS:
+                yield docs, sizes, np.concatenate(held)
+                docs, sizes, held, total = [], [], [], 0
     if docs:
-        yield docs, blobs
+        yield docs, sizes, np.concatenate(held)
 
 
 def read_segment(data: bytes) -> tuple[list, np.ndarray, np.ndarray]:

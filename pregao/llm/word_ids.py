@@ -12,7 +12,7 @@ from array import array
 from itertools import chain
 
 #: Words kept in a worker's table; it starts anew beyond that, which costs time only.
-TABLE_WORDS = 1_200_000
+TABLE_WORDS = 600_000
 #: Final punctuation that the tokenizer cuts from a word as one piece.
 ENDINGS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -27,8 +27,16 @@ def _byte_letters() -> dict[int, str]:
 BYTE_LETTERS = _byte_letters()
 
 
+def id_width(tokenizer) -> int:
+    """Bytes that hold any id of the tokenizer."""
+    return 2 if max(tokenizer.get_vocab(with_added_tokens=True).values()) < 1 << 16 else 4
+
+
 class WordIds:
-    """Encodes texts to little-endian 32-bit ids, equal to encoding each whole text."""
+    """Encodes texts to little-endian ids, equal to encoding each whole text.
+
+    Ids take two bytes where the vocabulary allows it, else four (``width``).
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -36,6 +44,8 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.width = id_width(self.tokenizer)
+        self.code = "H" if self.width == 2 else "I"
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -44,7 +54,7 @@ class WordIds:
         if ids is None:
             letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
             found = self.model.tokenize(letters)
-            ids = self.pieces[piece] = array("I", [t.id for t in found]).tobytes()
+            ids = self.pieces[piece] = array(self.code, [t.id for t in found]).tobytes()
         return ids
 
     def _learn(self, words: set[bytes]) -> None:
@@ -63,7 +73,7 @@ class WordIds:
         if other:
             encoded = self.tokenizer.encode_batch([w for _, w in other], add_special_tokens=False)
             for (raw, _), e in zip(other, encoded):
-                self.words[raw] = array("I", e.ids).tobytes()
+                self.words[raw] = array(self.code, e.ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
