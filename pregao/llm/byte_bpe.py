@@ -27,7 +27,7 @@ from pregao.llm.word_ids import BYTE_LETTERS, ENDINGS
 #: How texts are cut before encoding; the pattern that the ranked vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Chunks kept in a worker's table; it starts anew beyond that, which costs time only.
-TABLE_CHUNKS = 600_000
+TABLE_CHUNKS = 250_000
 TWO_SPACES = re.compile(r"[\s\x1c-\x1f\x85]{2}")
 
 
@@ -72,20 +72,19 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + unknown + _field(2, trainer) + _field(3, normaliser)
 
 
-class ByteBpe:
-    """Encoder and decoder of one ranked vocabulary."""
+class Encoder:
+    """Encodes texts with one ranked vocabulary."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         import regex
         from sentencepiece import SentencePieceProcessor
 
-        self.tokens = read_ranks(path)
-        self.whole = {t: i for i, t in enumerate(self.tokens)}
-        self.model = SentencePieceProcessor(model_proto=serialise_model(self.tokens))
+        tokens = read_ranks(path)
+        self.whole = {t: i for i, t in enumerate(tokens)}
+        self.model = SentencePieceProcessor(model_proto=serialise_model(tokens))
         self.cut = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
         self.chunks: dict[str, bytes] = {}
-        self.bytes_of = pa.array(self.tokens, pa.large_binary())
 
     def _chunks(self, text: str) -> list[str]:
         """Cut before single spaces between words, where the pattern always cuts too.
@@ -134,6 +133,13 @@ class ByteBpe:
         ends = np.cumsum([0, *(len(x) // 4 for x in coded)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
+
+class Decoder:
+    """Turns ids back into bytes."""
+
+    def __init__(self, path: str):
+        self.bytes_of = pa.array(read_ranks(path), pa.large_binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; a null list has none."""
         ids = pc.fill_null(ids, [])
@@ -155,7 +161,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text", ids_col: s
     schema = T.StructType([*(docs.schema[c] for c in others), T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = per_process(ByteBpe, ranks)
+        bpe = per_process(Encoder, ranks)
         for b in text_slices(batches, at):
             ids = bpe.encode([x or "" for x in b.column(at).to_pylist()])
             yield pa.RecordBatch.from_arrays([*b.columns, ids], [*others, ids_col])
@@ -169,7 +175,7 @@ def decode_ids(coded: DataFrame, ranks: str, ids_col: str = "ids", out_col: str
     schema = T.StructType([*(coded.schema[c] for c in others), T.StructField(out_col, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = per_process(ByteBpe, ranks)
+        bpe = per_process(Decoder, ranks)
         for b in batches:
             for part in (b.slice(i, 500) for i in range(0, b.num_rows, 500)):
                 decoded = bpe.decode(part.column(len(others)))
