@@ -8,6 +8,7 @@ date bounds into the Parquet scan of the raw tables.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ def clean_prices(raw_prices: DataFrame, as_of: dt.date, start_date: dt.date = DE
 def flag_suspicious(prices: DataFrame) -> DataFrame:
     """True when the close moved more than 50% from the open; false without an open."""
     o, c = F.col("open_price"), F.col("close_price")
-    flag = F.when(o.isNull(), F.lit(False)).otherwise((c > o * 1.5) | (c < o * 0.5))
+    flag = F.when(o.isNull(), F.lit(False)).otherwise(
+        (c > o * F.lit(Decimal("1.5"))) | (c < o * F.lit(Decimal("0.5"))))
     return prices.withColumn("is_suspicious", flag)
 
 

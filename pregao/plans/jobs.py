@@ -585,7 +585,9 @@ def check_valid_returns(spark, root, bound: float = 1.0):
 
 
 def fresh_load_gate(spark, root, now: dt.datetime = FRESH_GATE_NOW):
-    return quality.fresh_load_gate(_raw_prices(spark, root), _raw_indicators(spark, root), now)
+    """The gate's verdict; a failed one stops the run."""
+    return quality.require_gate(
+        quality.fresh_load_gate(_raw_prices(spark, root), _raw_indicators(spark, root), now), "fresh load gate")
 
 
 def backfill_gate(spark, root):

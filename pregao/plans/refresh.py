@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -36,8 +37,9 @@ from pregao.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Rows of history a new bar needs: the longest lag (252) covers every window (90).
-HISTORY_ROWS = max(feat.RETURN_LAGS.values())
+# Rows of history a new bar needs: the longest lag, or the longest window of returns and the row before it.
+HISTORY_ROWS = max(*feat.RETURN_LAGS.values(), *(n + 1 for n in feat.VOLATILITY_WINDOWS.values()),
+                   *(n + 1 for n in feat.MEAN_RETURN_WINDOWS.values()))
 EMPTY_FACT_HIGH_WATER = dt.date(1900, 1, 1)
 
 
@@ -202,7 +204,7 @@ def feature_history(stg: DataFrame, high_water: dt.date) -> DataFrame:
     longest lag and every rolling window), every row of the mark's year (the
     year-to-date base) and every row after the mark.  The top rows come from a
     ``row_number`` limit that Spark evaluates partially before the shuffle, so
-    the read is bounded by tickers x 252 rows, not by the history.
+    what is shuffled is bounded by tickers x ``HISTORY_ROWS``, not by the history.
     """
     hw = F.lit(high_water)
     recent_w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
@@ -214,33 +216,28 @@ def feature_history(stg: DataFrame, high_water: dt.date) -> DataFrame:
     return tail.unionByName(year_so_far).distinct().unionByName(after)
 
 
-def stage_new_prices(wh: Warehouse, new_raw: DataFrame | None, as_of: dt.date,
-                     start_date: dt.date = staging.DEFAULT_START) -> int:
-    """Append the cleaned new raw rows to staging where the key is absent; returns rows added.
+def stage_new_prices(wh: Warehouse, as_of: dt.date, start_date: dt.date = staging.DEFAULT_START) -> int:
+    """Append the cleaned raw rows whose key staging lacks; returns rows added.
 
-    Without ``new_raw``, the raw rows dated after staging's last date are used.
+    Which run loaded a row does not matter, so late bars arrive and a run that stopped
+    after its raw load is made up for.  Only the key columns of both tables are compared.
     """
-    if new_raw is None:
-        last = wh.read("staging", "stg_stocks").agg(F.max("date")).first()[0]
-        new_raw = wh.read("raw", "stocks")
-        if last is not None:
-            new_raw = new_raw.filter(F.col("date") > F.lit(last))
-    return wh.insert_if_absent(staging.clean_prices(new_raw, as_of, start_date), "staging",
+    stored = wh.read("staging", "stg_stocks").select(*ingest.RAW_PRICE_KEY)
+    missing = wh.read("raw", "stocks").join(stored, list(ingest.RAW_PRICE_KEY), "left_anti")
+    return wh.insert_if_absent(staging.clean_prices(missing, as_of, start_date), "staging",
                                "stg_stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
 
 
 def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
                      start_date: dt.date = staging.DEFAULT_START,
-                     run_ts: dt.datetime | None = None,
-                     new_raw: DataFrame | None = None, staged: bool = False) -> DataFrame:
+                     run_ts: dt.datetime | None = None) -> DataFrame:
     """Extend the fact past its high-water mark (see :func:`extend_fact`); returns the appended rows."""
-    return extend_fact(wh, landings, as_of, start_date, run_ts, new_raw, staged)[1]
+    return extend_fact(wh, landings, as_of, start_date, run_ts)[1]
 
 
 def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                 start_date: dt.date = staging.DEFAULT_START,
-                run_ts: dt.datetime | None = None,
-                new_raw: DataFrame | None = None, staged: bool = False) -> tuple[int, DataFrame]:
+                run_ts: dt.datetime | None = None) -> tuple[int, DataFrame]:
     """Extend the fact with dates after its global high-water mark.
 
     Returns the number of rows appended and the appended rows.
@@ -249,20 +246,20 @@ def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
     tickers keep their ``stock_id``; new ones are numbered after the earlier
     maximum.  Nothing is rewritten in proportion to history:
 
-    * staging receives only the cleaned ``new_raw`` rows (those the run inserted
-      into the raw table; by default the raw rows dated after the staging
-      table's last date), appended where the key is absent; ``staged`` says
-      the caller has already done this;
+    * staging receives only the cleaned raw rows whose key it lacks;
     * the feature windows read the bounded history of :func:`feature_history`;
     * the stock dimension keeps earlier ids; its tickers come from a grouped
       scan of two staging columns, which shuffles one row per ticker and task;
+    * the feature tables receive the new dates' rows;
     * the macro table, bounded by calendar days, is rebuilt.
+
+    Every step can be repeated: a run that stopped half-way is completed by the next.  The
+    stock dimension is written before the fact, so no fact row has an id without a stock.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     fact = wh.read("marts", "fact_daily_market")
     hw = fact_high_water(fact)
-    if not staged:
-        stage_new_prices(wh, new_raw, as_of, start_date)
+    stage_new_prices(wh, as_of, start_date)
     stg = wh.read("staging", "stg_stocks")
     stg_ind = wh.write(staging.clean_indicators(wh.read("raw", "indicators"), as_of, start_date),
                        "staging", "stg_indicators")
@@ -272,16 +269,21 @@ def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
     tickers = marts.traded_tickers(stg)
     stocks = marts.dim_stock(None, landings.prefix_rules, wh.read("seeds", "stock_metadata"),
                              run_ts, ids=prior.select("ticker", "stock_id"), tickers=tickers)
-    staged_ids = f"{wh.root}/_staging/dim_stock-{run_ts.strftime('%Y%m%d%H%M%S%f')}"
+    staged_ids = f"{wh.root}/_staging/dim_stock-{uuid.uuid4().hex}"
     stocks.write.mode("errorifexists").parquet(staged_ids)
     stocks = wh.spark.read.parquet(staged_ids)
-    new_features = feat.price_features(feature_history(stg, hw)).filter(F.col("date") > F.lit(hw))
+    wh.write(stocks, "marts", "dim_stock")
+    fresh = f"{wh.root}/_staging/price_features-{uuid.uuid4().hex}"
+    feat.price_features(feature_history(stg, hw)).filter(F.col("date") > F.lit(hw)).write.parquet(fresh)
+    new_features = wh.spark.read.parquet(fresh)
+    concurrently(*(
+        lambda name=name, rows=rows: wh.insert_if_absent(rows, "features", name, ingest.RAW_PRICE_KEY,
+                                                         partition_year_of="date")
+        for name, rows in (("price_features", new_features), ("int_stock_returns", feat.stock_returns(new_features)),
+                           ("int_stock_volatility", feat.stock_volatility(new_features)))))
     appended = marts.daily_market_fact(new_features, macro, cal, stocks, run_ts)
     n = wh.write_counted(appended, wh.path("marts", "fact_daily_market"), "append", "date_id")
-    concurrently(
-        lambda: wh.write(stocks, "marts", "dim_stock"),
-        lambda: wh.write(marts.dim_indicator(stg_ind, landings.series_catalog, run_ts), "marts",
-                         "dim_indicator"))
+    wh.write(marts.dim_indicator(stg_ind, landings.series_catalog, run_ts), "marts", "dim_indicator")
     log.info("fact_incremental: high-water %s, %d rows appended", hw, n)
     return n, (wh.read("marts", "fact_daily_market", keep_partition=True)
                .filter((F.col("year") >= hw.year)
@@ -303,8 +305,8 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     """One daily run over the responses received on ``run_day``.
 
     Lookback load of both feeds (insert-if-absent, first arrival wins), the
-    freshness gate at the end of the day, and, unless the gate fails,
-    dimension rebuild, incremental fact and the quality suite.  Returns the
+    freshness gate at the end of the day, and, unless the gate fails, staging,
+    dimension rebuild, incremental fact and the quality suite.  A day can be run again.  Returns the
     run's log record, which is also appended to ``quality/runs``.
     """
     end_of_day = dt.datetime.combine(run_day + dt.timedelta(days=1), dt.time(),
@@ -312,20 +314,17 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     run_ts = run_ts or end_of_day
     bars = _fetched_on(landings.bar_landings, run_day)
     prices = ingest.land_price_bars(bars)
-    n_prices, new_prices = wh.insert_new_rows(prices, "raw", "stocks", ingest.RAW_PRICE_KEY,
-                                              partition_year_of="date")
+    n_prices = wh.insert_if_absent(prices, "raw", "stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
     payloads = _fetched_on(landings.series_payloads, run_day)
     indicators = ingest.land_indicator_payloads(payloads, landings.series_catalog)
     n_ind = wh.insert_if_absent(indicators, "raw", "indicators", ingest.RAW_INDICATOR_KEY,
                                 partition_year_of="date")
-    stage_new_prices(wh, new_prices, run_day)
     verdict = quality.fresh_load_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators"),
                                       end_of_day).first()
     record = {"run_day": run_day, "prices_inserted": n_prices, "indicators_inserted": n_ind,
               "gate_status": verdict["status"], "fact_rows_appended": 0, "suite_failures": None}
     if verdict["status"] != "FAIL":
-        record["fact_rows_appended"] = extend_fact(wh, landings, run_day, run_ts=run_ts,
-                                                   staged=True)[0]
+        record["fact_rows_appended"] = extend_fact(wh, landings, run_day, run_ts=run_ts)[0]
         suite = run_quality_suite(wh, run_day).collect()
         record["suite_failures"] = sum(1 for r in suite if r.status == "FAIL")
     runs = wh.spark.createDataFrame(
@@ -335,13 +334,9 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     return record
 
 
-def replay_daily_runs(spark: SparkSession, landing_root: str, warehouse_root: str,
-                      first_day: dt.date, last_day: dt.date,
-                      on_gate_failure: str = "raise") -> DataFrame:
-    """Backfill from responses received before ``first_day``, then run each weekday up to ``last_day``.
-
-    Returns the run log, one row per run day.
-    """
+def build_before(spark: SparkSession, landing_root: str, warehouse_root: str, first_day: dt.date,
+                 on_gate_failure: str = "raise") -> Warehouse:
+    """A warehouse built from the responses received before ``first_day``."""
     landings = Landings(spark, landing_root)
     wh = Warehouse(spark, warehouse_root)
     before = dt.datetime.combine(first_day, dt.time(), dt.timezone.utc)
@@ -361,9 +356,19 @@ def replay_daily_runs(spark: SparkSession, landing_root: str, warehouse_root: st
     gate = quality.backfill_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators"))
     _handle_gate(gate, "backfill gate", on_gate_failure)
     build_models(wh, prior, first_day - dt.timedelta(days=1))
+    return wh
+
+
+def replay_daily_runs(spark: SparkSession, landing_root: str, warehouse_root: str,
+                      first_day: dt.date, last_day: dt.date,
+                      on_gate_failure: str = "raise") -> DataFrame:
+    """Backfill from responses received before ``first_day``, then run each day up to ``last_day``.
+
+    Returns the run log, one row per run day.
+    """
+    wh = build_before(spark, landing_root, warehouse_root, first_day, on_gate_failure)
     day = first_day
     while day <= last_day:
-        if day.weekday() < 5:
-            daily_refresh(wh, landings, day)
+        daily_refresh(wh, Landings(spark, landing_root), day)
         day += dt.timedelta(days=1)
     return wh.read("quality", "runs")

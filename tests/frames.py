@@ -14,12 +14,14 @@ VIEW_TABLES = ("bar_landings", "series_payloads", "fx_bars", "listings", "series
 IGNORED = {"created_at", "updated_at"}
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in VIEW_TABLES:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, files in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -52,11 +54,12 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def compare(spark_df, root: str, sql: str, rel: float = 1e-9, abs_: float = 1e-9) -> list[str]:
+def compare(spark_df, root: str, sql: str, rel: float = 1e-9, abs_: float = 1e-9,
+            views: dict[str, str] | None = None) -> list[str]:
     """Differences between the Spark frame and the SQL result; empty when they agree."""
     cols = [c for c in spark_df.columns if c not in IGNORED]
     left = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
-    sql_cols, sql_rows = duckdb_rows(root, sql)
+    sql_cols, sql_rows = duckdb_rows(root, sql, views)
     index = {c: i for i, c in enumerate(sql_cols)}
     missing = [c for c in cols if c not in index]
     if missing:
