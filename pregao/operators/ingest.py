@@ -89,12 +89,15 @@ def accepted_price_lines(lines: DataFrame) -> DataFrame:
                         & ~_high_below_low(F.col("high_price"), F.col("low_price")))
 
 
-def quarantined_price_lines(lines: DataFrame) -> DataFrame:
-    """Lines with a positive close that break the raw table's ``high >= low`` constraint."""
-    return (lines.filter((F.col("close_price") > 0)
-                         & _high_below_low(F.col("high_price"), F.col("low_price")))
-            .dropDuplicates(["fetch_id", "line_no"])
-            .withColumn("rule", F.lit("high_below_low")))
+def quarantined_price_lines(bar_landings: DataFrame) -> DataFrame:
+    """Landed lines that a raw load holds back, as they landed, each once and with the first rule it breaks."""
+    high, low, close = to_price("high"), to_price("low"), to_price("close")
+    rule = (F.when(close.isNull(), "close_missing").when(close <= 0, "close_not_positive")
+            .when(_high_below_low(high, low), "high_below_low"))
+    return bar_landings.select(
+        "fetch_id", "line_no", rule.alias("rule"), "fetched_at", "symbol", normalize_ticker("symbol").alias("ticker"),
+        F.col("bar_date").alias("date"), "high", "low", "close",
+    ).filter("rule IS NOT NULL").dropDuplicates(["fetch_id", "line_no"])
 
 
 def first_price_arrivals(accepted: DataFrame) -> DataFrame:

@@ -137,11 +137,12 @@ def tag_indicators(spark: SparkSession, root: str) -> DataFrame:
 def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed bars into a raw price table, quarantine bad lines, and prove a rerun inserts nothing."""
     wh = Warehouse(spark, new_run_dir(spark, "land-prices"))
-    lines = ingest.price_lines(_landings(spark, root).bar_landings)
+    bars = _landings(spark, root).bar_landings
+    lines = ingest.price_lines(bars)
     batch = ingest.first_price_arrivals(ingest.accepted_price_lines(lines))
     inserted = wh.insert_if_absent(batch, "raw", "stocks", ingest.RAW_PRICE_KEY,
                                    required=ingest.RAW_PRICE_COLUMNS, partition_year_of="date")
-    quarantined = wh.insert_if_absent(ingest.quarantined_price_lines(lines), "quarantine",
+    quarantined = wh.insert_if_absent(ingest.quarantined_price_lines(bars), "quarantine",
                                       "stocks", ["fetch_id", "line_no"])
     again = wh.insert_if_absent(batch, "raw", "stocks", ingest.RAW_PRICE_KEY,
                                 partition_year_of="date")
@@ -201,6 +202,14 @@ def fx_fallback(spark: SparkSession, root: str) -> DataFrame:
                          "frequency")
 
 
+def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed price lines that the raw load holds back: written to the quarantine table, with the rule each broke."""
+    wh = Warehouse(spark, new_run_dir(spark, "quarantine"))
+    held = ingest.quarantined_price_lines(_landings(spark, root).bar_landings)
+    wh.insert_if_absent(held, "quarantine", "stocks", ["fetch_id", "line_no"])
+    return wh.read("quarantine", "stocks")
+
+
 def raw_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines that break raw-table constraints."""
     return ingest.raw_constraint_violations(_landings(spark, root).bar_landings)

@@ -93,7 +93,7 @@ def load_raw(wh: Warehouse, landings: Landings, mode: str = "overwrite") -> tupl
     indicators = ingest.land_indicator_payloads(landings.series_payloads, landings.series_catalog)
     n_prices, _, n_ind = concurrently(
         lambda: wh.write_counted(prices, wh.path("raw", "stocks"), mode, "date"),
-        lambda: wh.write_counted(ingest.quarantined_price_lines(lines),
+        lambda: wh.write_counted(ingest.quarantined_price_lines(landings.bar_landings),
                                  wh.path("quarantine", "stocks"), mode),
         lambda: wh.write_counted(indicators, wh.path("raw", "indicators"), mode, "date"))
     fx = ingest.fx_fallback(wh.read("raw", "indicators"), landings.fx_bars)

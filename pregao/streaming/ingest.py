@@ -39,7 +39,7 @@ def price_batch_loader(wh: Warehouse):
         first = ingest.first_price_arrivals(ingest.accepted_price_lines(lines))
         n = wh.insert_if_absent(first, "raw", "stocks", ingest.RAW_PRICE_KEY,
                                 required=ingest.RAW_PRICE_COLUMNS, partition_year_of="date")
-        q = wh.insert_if_absent(ingest.quarantined_price_lines(lines), "quarantine", "stocks",
+        q = wh.insert_if_absent(ingest.quarantined_price_lines(batch), "quarantine", "stocks",
                                 ["fetch_id", "line_no"])
         log.info("price batch %d: %d rows inserted, %d lines quarantined", epoch_id, n, q)
 

@@ -60,10 +60,20 @@ def test_high_below_low_is_quarantined_not_loaded(spark):
     lines = ingest.price_lines(bars(spark, rows))
     assert [r.date for r in ingest.first_price_arrivals(
         ingest.accepted_price_lines(lines)).collect()] == [D2]
-    q = ingest.quarantined_price_lines(lines).collect()
+    q = ingest.quarantined_price_lines(bars(spark, rows)).collect()
     assert [(r.line_no, r.rule) for r in q] == [(1, "high_below_low")]
 
 
+def test_each_line_is_accepted_or_quarantined_with_its_first_rule(spark):
+    rows = [bar(1, 1, " x", D1, math.nan, high=1.0, low=2.0), bar(1, 2, "X", D1, 0.00004), bar(1, 3, "X", D1, 5.0, high=4.0, low=6.0),
+            bar(1, 3, "X", D1, 5.0, high=4.0, low=6.0), bar(1, 4, "X", D1, 5.0, high=math.nan, low=6.0), bar(1, 5, "X", D1, -1.0)]
+    landed = bars(spark, rows)
+    held = {r.line_no: r.rule for r in ingest.quarantined_price_lines(landed).collect()}
+    assert held == {1: "close_missing", 2: "close_not_positive", 3: "high_below_low", 5: "close_not_positive"}
+    accepted = {r.line_no for r in ingest.accepted_price_lines(ingest.price_lines(landed)).collect()}
+    assert accepted == {4}
+
+
 def test_raw_constraint_violations_count_copies_once(spark):
     rows = [bar(1, 1, "x", D1, -1.0), bar(1, 1, "x", D1, -1.0),
             bar(1, 2, "x", D2, math.nan), bar(1, 3, "x", D3, 5.0, high=4.0, low=6.0)]
