@@ -12,7 +12,7 @@ from array import array
 from itertools import chain
 
 #: Words kept in a worker's table; it starts anew beyond that, which costs time only.
-TABLE_WORDS = 600_000
+TABLE_WORDS = 900_000
 #: Final punctuation that the tokenizer cuts from a word as one piece.
 ENDINGS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
