@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pregao.operators import analytics as an
 from pregao.operators import dashboard as db
 from pregao.operators import features as feat
-from pregao.operators import ingest, marts, quality, staging
+from pregao.operators import ingest, marts, portfolio, quality, staging
 from pregao.plans import refresh
 from pregao.sources.landings import LANDED_TABLES, Landings
 from pregao.sources.warehouse import Warehouse, new_run_dir
@@ -42,6 +42,7 @@ FRESH_GATE_NOW = dt.datetime(2025, 12, 10, 12, 0, 0, tzinfo=dt.timezone.utc)
 FUTURE_CHECK_DAY = dt.date(2026, 1, 6)
 INCREMENTAL_PRIOR_END = dt.date(2025, 12, 31)
 DAILY_FIRST_RUN_DAY = dt.date(2026, 1, 2)
+FORECAST_SINCE = dt.date(2025, 1, 1)
 HISTORY_TICKER = "BXIX11.SA"
 SCREENER_SECTORS = ("Financials", "Energy")
 COMPARED_SECTOR = "Financials"
@@ -450,6 +451,37 @@ def sector_by_rate_category(spark, root):
     return an.sector_by_rate_category(_m(spark, root))
 
 
+# ---------------------------------------------------------------- portfolio studies
+
+
+def sector_rotation(spark, root):
+    """Back-test of holding last month's three best sectors."""
+    return portfolio.sector_rotation(_m(spark, root))
+
+
+def sector_allocation(spark, root):
+    """Long-only sector weights with the least risk."""
+    return portfolio.sector_allocation(_m(spark, root))
+
+
+def closest_peers(spark, root, as_of: dt.date = AS_OF):
+    """Ten most correlated other stocks of each stock over the year to ``as_of``."""
+    return portfolio.closest_peers(_m(spark, root), as_of.replace(year=as_of.year - 1), as_of)
+
+
+def next_day_direction(spark, root, since: dt.date = FORECAST_SINCE):
+    """Forecast of each next close from ``since`` on; keeps the fitted model and its quality."""
+    wh = warehouse_for(spark, root)
+    rows = portfolio.with_next_close(refresh.market_view_of(wh))
+    model = portfolio.fit_direction(rows.filter(F.col("next_date") < F.lit(since)))
+    if not isinstance(model, float):
+        model.write().overwrite().save(wh.path("models", "next_day_direction"))
+    forecasts = wh.write(portfolio.forecast_direction(rows.filter(F.col("date") >= F.lit(since)), model),
+                         "marts", "next_day_direction")
+    wh.write(portfolio.forecast_quality(forecasts), "quality", "next_day_direction")
+    return forecasts
+
+
 # ---------------------------------------------------------------- screen statistics
 
 
