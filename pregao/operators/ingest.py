@@ -123,15 +123,13 @@ def raw_constraint_violations(bar_landings: DataFrame) -> DataFrame:
     ``high_below_low``: high and low both present and high < low.  Repeated
     copies of a line count once.
     """
-    lines = (bar_landings.dropDuplicates(["fetch_id", "line_no"])
-             .select("fetch_id", "line_no", "close", "high", "low",
-                     normalize_ticker("symbol").alias("ticker"), F.col("bar_date").alias("date")))
-    close = finite_or_null("close")
+    close, high, low = (finite_or_null(c) for c in ("close", "high", "low"))
     rules = F.array_compact(F.array(
         F.when(close <= 0, F.lit("close_not_positive")),
-        F.when(_high_below_low(F.col("high"), F.col("low")), F.lit("high_below_low"))))
-    return (lines.select("fetch_id", "line_no", "ticker", "date", F.explode(rules).alias("rule"))
-            .select("fetch_id", "line_no", "rule", "ticker", "date"))
+        F.when(_high_below_low(high, low), F.lit("high_below_low"))))
+    return (bar_landings.select("fetch_id", "line_no", F.explode(rules).alias("rule"),
+                                normalize_ticker("symbol").alias("ticker"), F.col("bar_date").alias("date"))
+            .dropDuplicates(["fetch_id", "line_no", "rule"]))
 
 
 def lookback_slice(raw_prices: DataFrame, as_of: dt.date, lookback_days: int = 5) -> DataFrame:
@@ -171,11 +169,12 @@ def tag_indicators(series_payloads: DataFrame, series_catalog: DataFrame) -> Dat
 
 
 def tag_codes(codes: DataFrame, series_catalog: DataFrame) -> DataFrame:
+    """Rows with a ``series_code``, their other columns kept, with name, unit and frequency."""
     catalog = F.broadcast(series_catalog.select(
         "series_code", F.col("series_name").alias("_name"), F.col("unit").alias("_unit"),
         F.col("frequency").alias("_freq")).dropDuplicates(["series_code"]))
     return (codes.join(catalog, "series_code", "left")
-            .select("series_code",
+            .select("series_code", *[c for c in codes.columns if c != "series_code"],
                     F.coalesce("_name", F.lit("Unknown")).alias("indicator_name"),
                     F.coalesce("_unit", F.lit("")).alias("unit"),
                     F.coalesce("_freq", F.lit("unknown")).alias("frequency")))
@@ -186,13 +185,10 @@ def first_indicator_arrivals(records: DataFrame, series_catalog: DataFrame) -> D
     first = _first_per_key(
         records.withColumnRenamed("series_code", "indicator_code"), RAW_INDICATOR_KEY,
         ["fetched_at", "fetch_id", "position"], ["value"])
-    tags = tag_codes(first.select(F.col("indicator_code").alias("series_code")).distinct(),
-                     series_catalog)
-    return (first.join(F.broadcast(tags.withColumnRenamed("series_code", "indicator_code")),
-                       "indicator_code", "left")
-            .select("indicator_code", "indicator_name", "date", "value", "unit", "frequency",
-                    F.col("fetched_at").alias("loaded_at"),
-                    F.lit(INDICATOR_SOURCE).alias("source")))
+    tagged = tag_codes(first.withColumnRenamed("indicator_code", "series_code"), series_catalog)
+    return tagged.select(F.col("series_code").alias("indicator_code"), "indicator_name", "date", "value",
+                         "unit", "frequency", F.col("fetched_at").alias("loaded_at"),
+                         F.lit(INDICATOR_SOURCE).alias("source"))
 
 
 def land_indicator_payloads(series_payloads: DataFrame, series_catalog: DataFrame) -> DataFrame:
@@ -212,7 +208,7 @@ def fx_fallback(raw_indicators: DataFrame, fx_bars: DataFrame) -> DataFrame:
     bars = fx_bars.filter(close > 0).select(
         "bar_date", "fetched_at", "fetch_id", "line_no",
         F.bround(close, 6).try_cast(VALUE_TYPE).alias("value"))
-    first = _first_per_key(bars, ["bar_date"], ["fetched_at", "fetch_id", "line_no"], ["value"])
+    first = _first_per_key(bars, ["bar_date"], ["line_no", "fetch_id", "fetched_at"], ["value"])
     return (first.withColumn("_k", F.lit(1))
             .join(F.broadcast(present), "_k", "left_anti")
             .select(F.lit(FX_FALLBACK_CODE).alias("indicator_code"),
@@ -227,10 +223,10 @@ def backfill_series(raw_indicators: DataFrame, series_catalog: DataFrame, as_of:
                     code: str | None = None) -> DataFrame:
     """Full history of each catalogued series from its own backfill start date.
 
-    Series without a start date are skipped; naming one of them is an error
-    only when ``code`` is given and the catalogue has no start for it, which
-    the caller checks with :func:`backfill_start_missing`.
+    Series without a start date are skipped; naming one of them with ``code`` is an error.
     """
+    if code is not None and backfill_start_missing(series_catalog, code):
+        raise ValueError(f"series {code!r} has no backfill start date")
     starts = series_catalog.filter(F.col("first_date").isNotNull()).select(
         F.col("series_code").alias("indicator_code"), "first_date")
     if code is not None:

@@ -175,14 +175,16 @@ def closest_peers(m: DataFrame, start: dt.date, end: dt.date, k: int = 10, min_d
     blocks = max(1, -(-rows.select("ticker").distinct().count() // PEER_BLOCK))
     own = stocks.withColumn("_block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = own.withColumnRenamed("_block", "a").withColumn("b", every)
-    right = own.withColumnRenamed("_block", "b").withColumn("a", every)
+    met = own.withColumn("_other", every).withColumn("is_left", F.explode(F.array(F.lit(True), F.lit(False))))
+    left_block = F.when(F.col("is_left"), F.col("_block")).otherwise(F.col("_other"))
+    right_block = F.when(F.col("is_left"), F.col("_other")).otherwise(F.col("_block"))
 
-    def compare(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        one, other = rows[rows["is_left"]], rows[~rows["is_left"]]
         found = _best_peers(one, other, k, min_days) if len(one) and len(other) else []
         return pd.DataFrame(list(found), columns=["ticker", "peer_ticker", "correlation", "shared_days"])
 
-    best = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+    best = met.groupBy(left_block, right_block).applyInPandas(
         compare, "ticker string, peer_ticker string, correlation double, shared_days bigint")
     order = Window.partitionBy("ticker").orderBy(F.col("correlation").desc(), "peer_ticker")
     return (best.withColumn("peer_rank", F.row_number().over(order)).filter(F.col("peer_rank") <= k)

@@ -204,6 +204,23 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def fact_partitions(fact: DataFrame) -> DataFrame:
+    """Per ``year`` partition of the fact: rows, stocks, first and last date, and rows of another year."""
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    return fact.groupBy("year").agg(
+        F.count(F.lit(1)).alias("row_count"), F.countDistinct("stock_id").alias("tickers"),
+        F.min(day).alias("first_date"), F.max(day).alias("last_date"),
+        F.count_if(F.year(day) != F.col("year")).alias("misplaced_rows"))
+
+
+def fact_partition_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Where an append landed: :func:`fact_partitions` after it, with the rows each partition held before."""
+    return (after.join(before.select("year", F.col("row_count").alias("rows_before")), "year", "left")
+            .withColumn("rows_before", F.coalesce("rows_before", F.lit(0)))
+            .select("year", "rows_before", (F.col("row_count") - F.col("rows_before")).alias("rows_appended"),
+                    "row_count", "tickers", "first_date", "last_date", "misplaced_rows"))
+
+
 def coverage_by_year(m: DataFrame) -> DataFrame:
     """Rows, distinct stocks and date span per calendar year of the analysis base."""
     return m.groupBy("year").agg(

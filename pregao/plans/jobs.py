@@ -41,13 +41,14 @@ AS_OF = dt.date(2026, 1, 9)
 FRESH_GATE_NOW = dt.datetime(2025, 12, 10, 12, 0, 0, tzinfo=dt.timezone.utc)
 FUTURE_CHECK_DAY = dt.date(2026, 1, 6)
 INCREMENTAL_PRIOR_END = dt.date(2025, 12, 31)
-DAILY_FIRST_RUN_DAY = dt.date(2026, 1, 2)
+DAILY_FIRST_RUN_DAY = dt.date(2026, 1, 1)
+REPAIR_KNOWN_UNTIL = dt.date(2025, 12, 1)
 FORECAST_SINCE = dt.date(2025, 1, 1)
 HISTORY_TICKER = "BXIX11.SA"
 SCREENER_SECTORS = ("Financials", "Energy")
 COMPARED_SECTOR = "Financials"
 
-_built: dict[tuple[str, str, dt.date], str] = {}
+_built: dict[tuple, str] = {}
 _lock = threading.Lock()
 
 
@@ -332,11 +333,67 @@ def fact_incremental(spark: SparkSession, root: str, prior_end: dt.date = INCREM
                            "selic_rate", "selic_category")
 
 
+def fact_partition_audit(spark: SparkSession, root: str, prior_end: dt.date = INCREMENTAL_PRIOR_END,
+                         as_of: dt.date = AS_OF) -> DataFrame:
+    """Extend a fact built as of ``prior_end`` and report where in its year partitions the rows landed."""
+    path = new_run_dir(spark, "partition-audit")
+    refresh.full_refresh(spark, root, path, prior_end, on_gate_failure="warn")
+    wh = Warehouse(spark, path)
+
+    def partitions() -> DataFrame:
+        return quality.fact_partitions(wh.read("marts", "fact_daily_market", keep_partition=True))
+
+    before = wh.write(partitions(), "quality", "fact_partitions_before")
+    refresh.fact_incremental(wh, _landings(spark, root), as_of)
+    return quality.fact_partition_audit(before, partitions())
+
+
+def late_bar_repair(spark: SparkSession, root: str, known_until: dt.date = REPAIR_KNOWN_UNTIL,
+                    as_of: dt.date = AS_OF) -> DataFrame:
+    """Correct a fact built from the responses before ``known_until`` for all that arrived since."""
+    wh = refresh.build_before(spark, root, new_run_dir(spark, "repair"), known_until, on_gate_failure="warn")
+    return refresh.repair_fact(wh, _landings(spark, root), as_of).select(
+        "ticker", "date", "change", "close_price", "daily_return", "monthly_return", "yearly_return", "ytd_return",
+        "volatility_30d", "volatility_percentile", "selic_rate", "inflation_rate", "usd_brl")
+
+
+def indicator_backfill(spark: SparkSession, root: str, start: dt.date = staging.DEFAULT_START,
+                       end: dt.date = AS_OF) -> DataFrame:
+    """Historical load of the macro feed alone, from the collector without exchange rates."""
+    land = _landings(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "indicator-backfill"))
+    refresh.load_indicators(wh, land.outage_payloads, land.series_catalog, land.fx_bars, start, end)
+    loaded = wh.read("raw", "indicators")
+    wh.write(ingest.indicator_extraction_summary(loaded), "quality", "indicator_summary")
+    return loaded.select("indicator_code", "indicator_name", "date", "value", "unit", "frequency")
+
+
+def _last_response_day(spark: SparkSession, root: str) -> dt.date:
+    land = _landings(spark, root)
+    tops = (land.bar_landings.select("fetched_at").unionByName(land.series_payloads.select("fetched_at"))
+            .agg(F.to_date(F.max("fetched_at"))).first())
+    return tops[0] or DAILY_FIRST_RUN_DAY
+
+
 def daily_refresh(spark: SparkSession, root: str, first_day: dt.date = DAILY_FIRST_RUN_DAY,
-                  last_day: dt.date = AS_OF) -> DataFrame:
-    """Backfill from responses received before ``first_day``, then replay each daily run; returns the run log."""
-    return refresh.replay_daily_runs(spark, root, new_run_dir(spark, "daily"), first_day,
-                                     last_day, on_gate_failure="warn")
+                  last_day: dt.date | None = None) -> DataFrame:
+    """Backfill from responses received before ``first_day``, then replay each daily run; returns the run log.
+
+    The replay runs once per application and landing folder, as a day's run does.
+    """
+    last_day = last_day or _last_response_day(spark, root)
+    key = (spark.sparkContext.applicationId, root, first_day, last_day)
+    with _lock:
+        if key not in _built:
+            path = new_run_dir(spark, "daily")
+            refresh.replay_daily_runs(spark, root, path, first_day, last_day, on_gate_failure="warn")
+            _built[key] = path
+    return Warehouse(spark, _built[key]).read("quality", "runs")
+
+
+def load_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Load record: rows inserted, lines quarantined, gate verdict and suite failures of every run."""
+    return daily_refresh(spark, root).drop("fact_rows_appended")
 
 
 def market_view(spark: SparkSession, root: str) -> DataFrame:
@@ -475,7 +532,9 @@ def next_day_direction(spark, root, since: dt.date = FORECAST_SINCE):
     rows = portfolio.with_next_close(refresh.market_view_of(wh))
     model = portfolio.fit_direction(rows.filter(F.col("next_date") < F.lit(since)))
     if not isinstance(model, float):
-        model.write().overwrite().save(wh.path("models", "next_day_direction"))
+        saved = wh.path("models", "next_day_direction")
+        model.write().overwrite().save(saved)
+        model = portfolio.PipelineModel.load(saved)  # the fitted one still holds its session, tasks can't take it
     forecasts = wh.write(portfolio.forecast_direction(rows.filter(F.col("date") >= F.lit(since)), model),
                          "marts", "next_day_direction")
     wh.write(portfolio.forecast_quality(forecasts), "quality", "next_day_direction")

@@ -86,20 +86,41 @@ def concurrently(*steps):
         return [f.result() for f in futures]
 
 
-def load_raw(wh: Warehouse, landings: Landings, mode: str = "overwrite") -> tuple[int, int]:
-    """Full raw load of both feeds, quarantine and FX fallback; returns rows written."""
-    lines = ingest.price_lines(landings.bar_landings)
-    prices = ingest.first_price_arrivals(ingest.accepted_price_lines(lines))
-    indicators = ingest.land_indicator_payloads(landings.series_payloads, landings.series_catalog)
-    n_prices, _, n_ind = concurrently(
-        lambda: wh.write_counted(prices, wh.path("raw", "stocks"), mode, "date"),
-        lambda: wh.write_counted(ingest.quarantined_price_lines(landings.bar_landings),
-                                 wh.path("quarantine", "stocks"), mode),
-        lambda: wh.write_counted(indicators, wh.path("raw", "indicators"), mode, "date"))
-    fx = ingest.fx_fallback(wh.read("raw", "indicators"), landings.fx_bars)
-    n_ind += wh.insert_if_absent(fx, "raw", "indicators", ingest.RAW_INDICATOR_KEY,
-                                 partition_year_of="date")
-    return n_prices, n_ind
+FEEDS = ("prices", "indicators")
+
+
+def load_prices(wh: Warehouse, bars: DataFrame, mode: str = "overwrite") -> int:
+    """Full raw load of the price feed with its quarantine; returns rows written."""
+    return concurrently(
+        lambda: wh.write_counted(ingest.land_price_bars(bars), wh.path("raw", "stocks"), mode, "date"),
+        lambda: wh.write_counted(ingest.quarantined_price_lines(bars), wh.path("quarantine", "stocks"), mode))[0]
+
+
+def load_indicators(wh: Warehouse, payloads: DataFrame, series_catalog: DataFrame, fx_bars: DataFrame,
+                    start: dt.date | None = None, end: dt.date | None = None, mode: str = "overwrite") -> int:
+    """Full raw load of the macro feed between two dates, with the FX fallback; returns rows written."""
+    inside = F.lit(True)
+    if start is not None:
+        inside &= F.col("date") >= F.lit(start)
+    if end is not None:
+        inside &= F.col("date") <= F.lit(end)
+    rows = ingest.land_indicator_payloads(payloads, series_catalog).filter(inside)
+    n = wh.write_counted(rows, wh.path("raw", "indicators"), mode, "date")
+    fx = ingest.fx_fallback(wh.read("raw", "indicators"), fx_bars).filter(inside)
+    return n + wh.insert_if_absent(fx, "raw", "indicators", ingest.RAW_INDICATOR_KEY, partition_year_of="date")
+
+
+def load_raw(wh: Warehouse, landings: Landings, mode: str = "overwrite",
+             feeds: tuple[str, ...] = FEEDS) -> tuple[int, int]:
+    """Full raw load of the named feeds; returns rows written of prices and of indicators."""
+    loads = {"prices": lambda: load_prices(wh, landings.bar_landings, mode),
+             "indicators": lambda: load_indicators(wh, landings.series_payloads, landings.series_catalog,
+                                                   landings.fx_bars, mode=mode)}
+    unknown = set(feeds) - set(loads)
+    if unknown or not feeds:
+        raise ValueError(f"feeds must be among {FEEDS}, got {feeds}")
+    written = dict(zip(feeds, concurrently(*(loads[f] for f in feeds))))
+    return written.get("prices", 0), written.get("indicators", 0)
 
 
 def load_seeds(wh: Warehouse, landings: Landings) -> tuple[int, int]:
@@ -167,16 +188,18 @@ def run_quality_suite(wh: Warehouse, today: dt.date) -> DataFrame:
 
 def full_refresh(spark: SparkSession, landing_root: str, warehouse_root: str, as_of: dt.date,
                  start_date: dt.date = staging.DEFAULT_START, run_ts: dt.datetime | None = None,
-                 on_gate_failure: str = "raise") -> RefreshResult:
+                 on_gate_failure: str = "raise", feeds: tuple[str, ...] = FEEDS) -> RefreshResult:
     """Rebuild the whole warehouse from all landings, overwriting every table.
 
+    ``feeds`` limits the raw load to one feed; the other keeps the raw table it has.
+
     Raw loads, seeds, the backfill gate, staging, features, dimensions, the
     fact partitioned by year, and the quality suite.  ``on_gate_failure`` is
     ``"raise"`` (stop the run) or ``"warn"`` (log, keep the verdict, go on).
     """
     wh = Warehouse(spark, warehouse_root)
     landings = Landings(spark, landing_root)
-    (n_prices, n_ind), _ = concurrently(lambda: load_raw(wh, landings),
+    (n_prices, n_ind), _ = concurrently(lambda: load_raw(wh, landings, feeds=feeds),
                                         lambda: load_seeds(wh, landings))
     gate = wh.write(quality.backfill_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators")),
                     "quality", "backfill_gate")
@@ -235,6 +258,21 @@ def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
     return extend_fact(wh, landings, as_of, start_date, run_ts)[1]
 
 
+def extend_dim_stock(wh: Warehouse, landings: Landings, stg: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Rebuild the stock dimension over the staged tickers; known tickers keep their id."""
+    stocks = marts.dim_stock(None, landings.prefix_rules, wh.read("seeds", "stock_metadata"), run_ts,
+                             ids=wh.read("marts", "dim_stock").select("ticker", "stock_id"),
+                             tickers=marts.traded_tickers(stg))
+    return wh.write(_set_aside(wh, stocks, "dim_stock"), "marts", "dim_stock")
+
+
+def _set_aside(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
+    """A written copy of ``df``, so that a table it was read from can be overwritten."""
+    folder = f"{wh.root}/_staging/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return wh.spark.read.schema(df.schema).parquet(folder)
+
+
 def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                 start_date: dt.date = staging.DEFAULT_START,
                 run_ts: dt.datetime | None = None) -> tuple[int, DataFrame]:
@@ -265,17 +303,9 @@ def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                        "staging", "stg_indicators")
     macro = wh.write(feat.market_indicators(stg_ind), "features", "int_market_indicators")
     cal = wh.read("marts", "dim_date")
-    prior = wh.read("marts", "dim_stock")
-    tickers = marts.traded_tickers(stg)
-    stocks = marts.dim_stock(None, landings.prefix_rules, wh.read("seeds", "stock_metadata"),
-                             run_ts, ids=prior.select("ticker", "stock_id"), tickers=tickers)
-    staged_ids = f"{wh.root}/_staging/dim_stock-{uuid.uuid4().hex}"
-    stocks.write.mode("errorifexists").parquet(staged_ids)
-    stocks = wh.spark.read.parquet(staged_ids)
-    wh.write(stocks, "marts", "dim_stock")
-    fresh = f"{wh.root}/_staging/price_features-{uuid.uuid4().hex}"
-    feat.price_features(feature_history(stg, hw)).filter(F.col("date") > F.lit(hw)).write.parquet(fresh)
-    new_features = wh.spark.read.parquet(fresh)
+    stocks = extend_dim_stock(wh, landings, stg, run_ts)
+    new_features = _set_aside(
+        wh, feat.price_features(feature_history(stg, hw)).filter(F.col("date") > F.lit(hw)), "price_features")
     concurrently(*(
         lambda name=name, rows=rows: wh.insert_if_absent(rows, "features", name, ingest.RAW_PRICE_KEY,
                                                          partition_year_of="date")
@@ -291,8 +321,68 @@ def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                .drop("year"))
 
 
+def repair_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
+                run_ts: dt.datetime | None = None) -> DataFrame:
+    """Correct the fact up to its high-water mark for bars and macro values that arrived late.
+
+    Loads what is new, computes the features again (a late bar shifts later returns and other
+    tickers' percentiles) and compares the result with the stored fact.  Only year partitions with
+    a difference are rewritten; equal rows stay as they are, stock ids too.  Returns the
+    corrected rows with ``change`` (inserted or updated).  A second run finds nothing to change.
+    """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    stored = wh.read("marts", "fact_daily_market")
+    mark = fact_high_water(stored)
+    wh.insert_if_absent(ingest.land_price_bars(landings.bar_landings), "raw", "stocks", ingest.RAW_PRICE_KEY,
+                        partition_year_of="date")
+    wh.insert_if_absent(ingest.land_indicator_payloads(landings.series_payloads, landings.series_catalog),
+                        "raw", "indicators", ingest.RAW_INDICATOR_KEY, partition_year_of="date")
+    stage_new_prices(wh, as_of)
+    stg = wh.read("staging", "stg_stocks")
+    stg_ind = wh.write(staging.clean_indicators(wh.read("raw", "indicators"), as_of), "staging", "stg_indicators")
+    macro = wh.write(feat.market_indicators(stg_ind), "features", "int_market_indicators")
+    stocks = extend_dim_stock(wh, landings, stg, run_ts)
+    features = wh.write(feat.price_features(stg.filter(F.col("date") <= F.lit(mark))), "features", "price_features",
+                        partition_year_of="date")
+    wh.write(feat.stock_returns(features), "features", "int_stock_returns", partition_year_of="date")
+    wh.write(feat.stock_volatility(features), "features", "int_stock_volatility", partition_year_of="date")
+
+    right = marts.daily_market_fact(features, macro, wh.read("marts", "dim_date"), stocks, run_ts)
+    key = ["date_id", "stock_id"]
+    old = stored.select(*key, F.struct(*marts.FACT_COLUMNS).alias("_old"))
+    both = right.select(*key, F.struct(*marts.FACT_COLUMNS).alias("_new")).join(old, key, "left")
+    same = F.lit(True)
+    for name, kind in right.dtypes:
+        a, b = F.col(f"_new.{name}"), F.col(f"_old.{name}")
+        if name not in (*key, "created_at"):
+            same &= a.eqNullSafe(b) | (F.coalesce(F.abs(a - b) <= 1e-9, F.lit(False)) if kind == "double" else False)
+    change = F.when(F.col("_old").isNull(), "inserted").when(~same, "updated")
+    merged = _set_aside(wh, both.select(
+        change.alias("change"), F.when(change.isNotNull(), F.col("_new")).otherwise(F.col("_old")).alias("_row"))
+        .select("change", "_row.*"), "fact_repair")
+    corrected = merged.filter("change IS NOT NULL")
+    years = [r[0] for r in corrected.select((F.col("date_id") / 10000).cast("int")).distinct().collect()]
+    if years:
+        (merged.drop("change").withColumn("year", (F.col("date_id") / 10000).cast("int"))
+         .filter(F.col("year").isin(years)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(wh.path("marts", "fact_daily_market")))
+    return corrected.join(stocks.select("stock_id", "ticker"), "stock_id").withColumn(
+        "date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+
+
 # ---------------------------------------------------------------- daily run
 
+RUN_LOG = ("run_date date, kind string, price_rows bigint, indicator_rows bigint, lines_quarantined bigint, "
+           "gate_status string, fact_rows_appended bigint, suite_failures bigint")
+
+
+def _log_run(wh: Warehouse, record: dict) -> None:
+    wh.write(wh.spark.createDataFrame([record], RUN_LOG), "quality", "runs", mode="append")
+
+
+def _suite_failures(wh: Warehouse, today: dt.date) -> int:
+    return run_quality_suite(wh, today).filter("status = 'FAIL'").count()
+
 
 def _fetched_on(df: DataFrame, day: dt.date) -> DataFrame:
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
@@ -315,28 +405,26 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     bars = _fetched_on(landings.bar_landings, run_day)
     prices = ingest.land_price_bars(bars)
     n_prices = wh.insert_if_absent(prices, "raw", "stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
+    n_held = wh.insert_if_absent(ingest.quarantined_price_lines(bars), "quarantine", "stocks", ["fetch_id", "line_no"])
     payloads = _fetched_on(landings.series_payloads, run_day)
     indicators = ingest.land_indicator_payloads(payloads, landings.series_catalog)
     n_ind = wh.insert_if_absent(indicators, "raw", "indicators", ingest.RAW_INDICATOR_KEY,
                                 partition_year_of="date")
     verdict = quality.fresh_load_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators"),
                                       end_of_day).first()
-    record = {"run_day": run_day, "prices_inserted": n_prices, "indicators_inserted": n_ind,
-              "gate_status": verdict["status"], "fact_rows_appended": 0, "suite_failures": None}
+    record = {"run_date": run_day, "kind": "daily", "price_rows": n_prices, "indicator_rows": n_ind,
+              "lines_quarantined": n_held, "gate_status": verdict["status"], "fact_rows_appended": 0,
+              "suite_failures": None}
     if verdict["status"] != "FAIL":
         record["fact_rows_appended"] = extend_fact(wh, landings, run_day, run_ts=run_ts)[0]
-        suite = run_quality_suite(wh, run_day).collect()
-        record["suite_failures"] = sum(1 for r in suite if r.status == "FAIL")
-    runs = wh.spark.createDataFrame(
-        [record], "run_day date, prices_inserted bigint, indicators_inserted bigint, "
-                  "gate_status string, fact_rows_appended bigint, suite_failures bigint")
-    wh.write(runs, "quality", "runs", mode="append")
+        record["suite_failures"] = _suite_failures(wh, run_day)
+    _log_run(wh, record)
     return record
 
 
 def build_before(spark: SparkSession, landing_root: str, warehouse_root: str, first_day: dt.date,
                  on_gate_failure: str = "raise") -> Warehouse:
-    """A warehouse built from the responses received before ``first_day``."""
+    """A warehouse built from the responses received before ``first_day``, logged as a historical run."""
     landings = Landings(spark, landing_root)
     wh = Warehouse(spark, warehouse_root)
     before = dt.datetime.combine(first_day, dt.time(), dt.timezone.utc)
@@ -351,11 +439,17 @@ def build_before(spark: SparkSession, landing_root: str, warehouse_root: str, fi
             return landings.series_payloads.filter(F.col("fetched_at") < F.lit(before))
 
     prior = _Before(spark, landing_root)
-    load_raw(wh, prior)
+    n_prices, n_ind = load_raw(wh, prior)
     load_seeds(wh, prior)
-    gate = quality.backfill_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators"))
+    gate = wh.write(quality.backfill_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators")),
+                    "quality", "backfill_gate")
     _handle_gate(gate, "backfill gate", on_gate_failure)
-    build_models(wh, prior, first_day - dt.timedelta(days=1))
+    last_day = first_day - dt.timedelta(days=1)
+    fact = build_models(wh, prior, last_day)
+    _log_run(wh, {"run_date": last_day, "kind": "historical", "price_rows": n_prices, "indicator_rows": n_ind,
+                  "lines_quarantined": wh.read("quarantine", "stocks").count(),
+                  "gate_status": "FAIL" if gate.filter("NOT passed").count() else "PASS",
+                  "fact_rows_appended": fact.count(), "suite_failures": _suite_failures(wh, last_day)})
     return wh
 
 

@@ -121,6 +121,11 @@ class Landings:
     def series_payloads(self) -> DataFrame:
         return self.table("series_payloads")
 
+    @property
+    def outage_payloads(self) -> DataFrame:
+        """Responses of a collector that the exchange-rate service never answered."""
+        return self.spark.read.schema(SERIES_PAYLOADS_SCHEMA).parquet(landing_path(self.root, "outage_payloads"))
+
     @property
     def fx_bars(self) -> DataFrame:
         return self.table("fx_bars")
