@@ -12,7 +12,7 @@ from pregao.functions.columns import (
     safe_ratio,
     to_price,
 )
-from pregao.functions.stats import pearson, pearson_over
+from pregao.functions.stats import pearson, rolling_pearson
 
 __all__ = [
     "annualize",
@@ -22,7 +22,7 @@ __all__ = [
     "parse_plain_decimal",
     "pct",
     "pearson",
-    "pearson_over",
+    "rolling_pearson",
     "rate_category",
     "round_half_up",
     "safe_ratio",

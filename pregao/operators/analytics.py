@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.functions.columns import pct, round_half_up, safe_ratio
-from pregao.functions.stats import pearson, pearson_over
+from pregao.functions.stats import pearson, rolling_pearson
 
 HORIZON_YEARS = (1, 3, 5, 10)
 
@@ -284,12 +284,9 @@ def rolling_correlations(m: DataFrame, as_of: dt.date, tickers=None, window: int
     """Sliding correlations of daily return with policy rate, FX and inflation (default five years)."""
     s, e = default_range(as_of, start, end, 5)
     rows = in_range(select_tickers(m, tickers), s, e)
-    frame = _by_ticker().rowsBetween(1 - window, 0)
-    return rows.select(
-        "ticker", "date",
-        pearson_over("daily_return", "selic_rate", frame, min_pairs).alias("corr_selic"),
-        pearson_over("daily_return", "usd_brl", frame, min_pairs).alias("corr_usd"),
-        pearson_over("daily_return", "inflation_rate", frame, min_pairs).alias("corr_inflation"))
+    return rolling_pearson(rows, "ticker", "date", "daily_return",
+                           {"corr_selic": "selic_rate", "corr_usd": "usd_brl", "corr_inflation": "inflation_rate"},
+                           window, min_pairs)
 
 
 def historical_volatility(m: DataFrame, as_of: dt.date, tickers=None,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
-from pyspark.sql import Window
 
-from pregao.functions.stats import pearson, pearson_over
+from pregao.functions.stats import pearson, rolling_pearson
 from pregao.operators import analytics as an
 from pregao.operators import dashboard as db
 
@@ -65,10 +66,27 @@ def test_correlation_is_null_for_constant_rates_and_few_pairs(spark):
     df = spark.createDataFrame(rows, "i int, r double, flat double, lin double")
     got = df.agg(pearson("r", "flat").alias("c1"), pearson("lin", "lin").alias("c2")).first()
     assert got.c1 is None and got.c2 == pytest.approx(1.0)
-    w = Window.orderBy("i").rowsBetween(-59, 0)
-    rolled = df.select("i", pearson_over("r", "lin", w, min_pairs=30).alias("c")).collect()
-    assert all(r.c is None for r in rolled if r.i < 29)
-    assert all(r.c is not None for r in rolled if r.i >= 29)
+
+
+def test_rolling_correlation_equals_a_plain_one_over_each_frame(spark):
+    rng = random.Random(4)
+    rows = []
+    for key in ("a", "b"):
+        for i in range(120):
+            rate = 11.75 if i < 50 else 12.25 if i < 55 else 13.0   # flat for longer than a frame, then two steps
+            rows.append((key, i, rng.choice([None, rng.gauss(0, 0.02), 0.01]), rate, rng.choice([None, rng.gauss(5, 1)])))
+    frame = spark.createDataFrame(rows, "k string, i int, r double, rate double, fx double")
+    got = {(x.k, x.i): x for x in rolling_pearson(frame, "k", "i", "r", {"a": "rate", "b": "fx"}, 20, 5).collect()}
+    assert len(got) == 240
+    for key, i, *_ in rows:
+        inside = [x for x in rows if x[0] == key and i - 20 < x[1] <= i]
+        for name, at in (("a", 3), ("b", 4)):
+            pairs = [(x[2], x[at]) for x in inside if x[2] is not None and x[at] is not None]
+            known = len(pairs) >= 5 and all(len(set(side)) > 1 for side in zip(*pairs))
+            value = got[key, i][name]
+            assert (value is not None) == known
+            if known:
+                assert value == pytest.approx(np.corrcoef(np.array(pairs).T)[0, 1], abs=1e-9)
 
 
 def test_multi_year_returns_leap_day_cutoff(spark):
