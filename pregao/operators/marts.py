@@ -25,6 +25,8 @@ CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 LISTING_SEGMENT = "Novo Mercado"
 OTHER = "Other"
+# First letters of a ticker by which stocks are grouped for numbering.
+NUMBERING_LETTERS = 2
 LARGE_CAP = "Large Cap"
 MID_CAP = "Mid Cap"
 DEFAULT_INDICATOR_DESCRIPTION = "Economic indicator from BCB"
@@ -115,18 +117,12 @@ def classify_by_prefix(tickers: DataFrame, prefix_rules: DataFrame) -> DataFrame
     nested-loop join; the best rule per ticker is a grouped ``min_by``.
     Unmatched tickers get ``Other``.
     """
-    rules = F.broadcast(prefix_rules.select("rule_order", "prefix",
-                                            F.col("sector").alias("_sector"),
-                                            F.col("subsector").alias("_subsector")))
-    matched = (tickers.select("ticker")
-               .join(rules, F.col("ticker").startswith(F.col("prefix")), "inner")
-               .groupBy("ticker")
-               .agg(F.min_by(F.struct("_sector", "_subsector"),
-                             F.struct("rule_order", "prefix")).alias("_rule")))
-    return (tickers.join(matched, "ticker", "left")
-            .withColumn("sector", F.coalesce(F.col("_rule._sector"), F.lit(OTHER)))
-            .withColumn("subsector", F.coalesce(F.col("_rule._subsector"), F.lit(OTHER)))
-            .drop("_rule"))
+    rules = F.broadcast(prefix_rules.select("rule_order", "prefix", F.struct("sector", "subsector").alias("_found")))
+    best = (tickers.join(rules, F.col("ticker").startswith(F.col("prefix")), "left")
+            .groupBy(*tickers.columns)
+            .agg(F.min_by("_found", F.when(F.col("_found").isNotNull(), F.struct("rule_order", "prefix"))).alias("_rule")))
+    return best.select(*tickers.columns, *[F.coalesce(F.col(f"_rule.{c}"), F.lit(OTHER)).alias(c)
+                                           for c in ("sector", "subsector")])
 
 
 def large_cap_tickers(stock_meta: DataFrame) -> DataFrame:
@@ -137,15 +133,20 @@ def large_cap_tickers(stock_meta: DataFrame) -> DataFrame:
             .withColumn("_large", F.lit(True)))
 
 
-def number_tickers(tickers: DataFrame, offset: Column | int = 0) -> DataFrame:
-    """``stock_id`` from ``offset + 1`` in ascending byte order of ticker.
+def number_tickers(tickers: DataFrame) -> DataFrame:
+    """``stock_id`` from 1 in ascending byte order of ticker.
 
-    A single ordered numbering: the input holds one row per ticker, so it is
-    small next to the price panel.
+    Tickers are numbered within groups that share their first letters, and each group starts
+    after those before it.  Only the group sizes, of which the alphabet sets a bound, pass through one task.
     """
-    off = F.lit(offset) if isinstance(offset, int) else offset
-    return tickers.withColumn(
-        "stock_id", (F.row_number().over(Window.orderBy("ticker")) + off).cast("bigint"))
+    start = F.substring("ticker", 1, NUMBERING_LETTERS)
+    before = Window.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    groups = (tickers.groupBy(start.alias("_start")).agg(F.count(F.lit(1)).alias("_size"))
+              .select("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_start").orderBy("ticker"))
+    return (tickers.withColumn("_start", start).join(F.broadcast(groups), "_start")
+            .withColumn("stock_id", (place + F.col("_before")).cast("bigint"))
+            .select(*tickers.columns, "stock_id"))
 
 
 def traded_tickers(prices: DataFrame) -> DataFrame:
@@ -170,10 +171,8 @@ def dim_stock(prices: DataFrame | None, prefix_rules: DataFrame, stock_meta: Dat
         known = tickers.join(ids.select("ticker", "stock_id"), "ticker", "inner")
         new = tickers.join(ids.select("ticker"), "ticker", "left_anti")
         top = ids.agg(F.coalesce(F.max("stock_id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
-        new_ids = (new.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").drop("_k")
-                   .withColumn("stock_id", (F.row_number().over(Window.orderBy("ticker"))
-                                            + F.col("_top")).cast("bigint"))
-                   .drop("_top"))
+        new_ids = (number_tickers(new).withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").drop("_k")
+                   .withColumn("stock_id", F.col("stock_id") + F.col("_top")).drop("_top"))
         numbered = known.unionByName(new_ids)
     classified = classify_by_prefix(numbered, prefix_rules)
     caps = large_cap_tickers(stock_meta)
