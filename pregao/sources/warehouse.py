@@ -50,12 +50,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/pregao-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -142,44 +136,27 @@ class Warehouse:
 
         The batch must already hold one row per key.  Stored rows are never
         replaced, so loading the same batch twice inserts nothing.  The batch is
-        staged to its own folder first: the anti-join is evaluated once, before
-        the target changes; the target's key scan is limited to the years the
-        batch spans.
+        staged to its own folder first, which tells the years it spans: the target's key
+        scan is limited to those.
         """
-        return self.insert_new_rows(batch, layer, name, keys, required, partition_year_of)[0]
-
-    def insert_new_rows(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
-                        required: Iterable[str] = (),
-                        partition_year_of: str | None = None) -> tuple[int, DataFrame]:
-        """As :meth:`insert_if_absent`, also returning the inserted rows (read from their staged copy)."""
         missing = [c for c in list(keys) + list(required) if c not in batch.columns]
         if missing:
             raise ValueError(f"batch for {name} lacks required columns {missing}")
         target = self.path(layer, name)
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         if not (target in self._schemas or table_exists(self.spark, target)):
-            n = self.write_counted(batch, target, "append", partition_year_of)
-            return n, self.read(layer, name)
-        # Stage the batch once: its key bounds and the anti-join then read the
-        # staged copy instead of re-running the batch's plan.
-        metrics = self._write_observed(batch, f"{staging}/batch", "errorifexists",
-                                       partition_year_of, keep_schema=False)
+            return self.write_counted(batch, target, "append", partition_year_of)
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        metrics = self._write_observed(batch, staging, "errorifexists", partition_year_of, keep_schema=False)
         if not metrics["rows"]:
-            return 0, batch.limit(0)
-        staged = self._read_path(f"{staging}/batch")
+            return 0
         known = self._schemas.get(target)
+        # The files to read are listed here, so the append does not change what the join sees.
         stored = (self.spark.read.schema(known).parquet(target) if known is not None
                   else self.spark.read.parquet(target))
         bounds = (metrics.get("lo"), metrics.get("hi"))
-        fresh = staged.join(_key_slice(stored, keys, partition_year_of, bounds), list(keys),
-                            "left_anti")
-        n = self.write_counted(fresh, f"{staging}/new", "errorifexists", partition_year_of,
-                               keep_schema=False)
-        if not n:
-            return 0, batch.limit(0)
-        new_rows = self._read_path(f"{staging}/new")
-        self.write_counted(new_rows, target, "append", partition_year_of)
-        return n, new_rows
+        fresh = self._read_path(staging).join(_key_slice(stored, keys, partition_year_of, bounds), list(keys),
+                                              "left_anti")
+        return self.write_counted(fresh.select(*batch.columns), target, "append", partition_year_of)
 
     def _read_path(self, path: str) -> DataFrame:
         known = self._schemas.get(path)
