@@ -258,14 +258,14 @@ def indicator_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, root: str,
-            query: str = ("SELECT ticker, count(*) AS bars, min(date) AS first_date, "
-                          "max(date) AS last_date, avg(CAST(close_price AS DOUBLE)) AS avg_close "
-                          "FROM raw_stocks WHERE date >= :start GROUP BY ticker"),
+            query: str = ("SELECT s.sector, count(DISTINCT r.ticker) AS tickers, count(*) AS bars, "
+                          "min(r.date) AS first_date, max(r.date) AS last_date, "
+                          "avg(CAST(r.close_price AS DOUBLE)) AS avg_close "
+                          "FROM raw_stocks r JOIN dim_stock s ON s.ticker = r.ticker "
+                          "WHERE r.date >= :start GROUP BY s.sector"),
             params: dict | None = None) -> DataFrame:
-    """Ad-hoc SQL with named parameters over the raw layers (``raw_stocks``, ``raw_indicators``)."""
-    _raw_prices(spark, root).createOrReplaceTempView("raw_stocks")
-    _raw_indicators(spark, root).createOrReplaceTempView("raw_indicators")
-    return spark.sql(query, args=params or {"start": dt.date(2020, 1, 1)})
+    """Ad-hoc SQL with named parameters over the tables of every warehouse layer (``refresh.LAYER_TABLES``)."""
+    return warehouse_for(spark, root).run_sql(query, params or {"start": dt.date(2020, 1, 1)}, refresh.LAYER_TABLES)
 
 
 # ---------------------------------------------------------------- staging, features, dimensions

@@ -166,18 +166,21 @@ def build_models(wh: Warehouse, landings: Landings, as_of: dt.date,
     return fact
 
 
+# Where each table of the warehouse's layers is kept, by the name that tests and SQL use.
+LAYER_TABLES = {
+    "raw_stocks": ("raw", "stocks"), "raw_indicators": ("raw", "indicators"),
+    "stg_stocks": ("staging", "stg_stocks"), "stg_indicators": ("staging", "stg_indicators"),
+    "int_stock_returns": ("features", "int_stock_returns"),
+    "int_stock_volatility": ("features", "int_stock_volatility"),
+    "int_market_indicators": ("features", "int_market_indicators"),
+    "dim_date": ("marts", "dim_date"), "dim_stock": ("marts", "dim_stock"),
+    "dim_indicator": ("marts", "dim_indicator"),
+    "fact_daily_market": ("marts", "fact_daily_market"),
+}
+
+
 def suite_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    names = {
-        "raw_stocks": ("raw", "stocks"), "raw_indicators": ("raw", "indicators"),
-        "stg_stocks": ("staging", "stg_stocks"), "stg_indicators": ("staging", "stg_indicators"),
-        "int_stock_returns": ("features", "int_stock_returns"),
-        "int_stock_volatility": ("features", "int_stock_volatility"),
-        "int_market_indicators": ("features", "int_market_indicators"),
-        "dim_date": ("marts", "dim_date"), "dim_stock": ("marts", "dim_stock"),
-        "dim_indicator": ("marts", "dim_indicator"),
-        "fact_daily_market": ("marts", "fact_daily_market"),
-    }
-    return {k: wh.read(*v) for k, v in names.items() if wh.exists(*v)}
+    return {k: wh.read(*v) for k, v in LAYER_TABLES.items() if wh.exists(*v)}
 
 
 def run_quality_suite(wh: Warehouse, today: dt.date) -> DataFrame:
