@@ -53,3 +53,20 @@ def test_failed_gates_raise(spark):
         quality.require_gate(quality.fresh_load_gate(raw, indicators, later), "fresh load gate")
     with pytest.raises(quality.GateFailed):
         quality.require_gate(quality.backfill_gate(raw, indicators), "backfill gate")
+
+
+def test_late_responses_bring_the_fact_to_that_of_a_full_refresh(spark, medium_root):
+    land = Landings(spark, medium_root)
+    known_until, today = dt.date(2025, 12, 1), dt.date(2026, 1, 9)
+    wh = refresh.build_before(spark, medium_root, new_run_dir(spark, "test-repair"), known_until, "warn")
+    corrected = refresh.repair_fact(wh, land, today)
+    assert corrected.count() > 0
+    full = refresh.full_refresh(spark, medium_root, new_run_dir(spark, "test-full"), today, on_gate_failure="warn")
+    mark = refresh.fact_high_water(wh.read("marts", "fact_daily_market"))
+
+    def rows(view):
+        return {(r.ticker, r.date): (r.close_price, round(r.daily_return or 0, 9), r.selic_rate, r.inflation_rate, r.usd_brl)
+                for r in view.filter(F.col("date") <= F.lit(mark)).collect()}
+
+    assert rows(refresh.market_view_of(wh)) == rows(full.market_view())
+    assert refresh.repair_fact(wh, land, today).count() == 0
