@@ -1,8 +1,13 @@
 """Pseudo-likelihood of documents under a bidirectional window network.
 
-The network predicts a word from the two words on either side.  Training masks a fixed share
-of all words of every document and predicts those; scoring predicts each word in turn and adds up
-the log-probabilities.  Words outside the vocabulary fall into classes by checksum.
+The network predicts a word from the two words on either side.  Scoring predicts each word in turn and
+adds up the log-probabilities.
+
+Every word of the corpus has a probability of its own.  Words seen often enough for the size of the corpus
+are known to the network.  They lie in about as many groups as a group has words, and the network predicts the
+group and then the word in it.  The last place of a group stands for all its other words, which share its
+probability by their counts.  The counts are a Spark table; those of common words travel with the network,
+the others are joined.
 
 Training runs on Spark in rounds.  In each round every task trains a copy of the network on its
 own documents, and the copies are averaged by the words they saw.
@@ -10,9 +15,11 @@ own documents, and the copies are averaged by the words they saw.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -20,21 +27,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pregao.llm.common import text_slices, utf8
+from pregao.llm.common import staged, text_slices, utf8
 
-#: Most frequent words with an id of their own, classes for the rest, and width of the network.
-FREQUENT, CLASSES, WIDTH = 192, 63, 32
-SIZE = FREQUENT + CLASSES + 1
-#: The id that stands before and after a text.
-BORDER = SIZE - 1
+WIDTH = 32
 OFFSETS = (-2, -1, 1, 2)
 MASKED_SHARE, ROUNDS, BATCH, RATE = 0.15, 2, 1024, 0.01
 #: Positions scored at a time, and weights in a piece when copies are averaged.
 STEP, PIECE = 8192, 4096
+#: A word is common if it is at least one in so many; the scores do not depend on it.
+COMMON = 1 << 21
 
 
-def frequent_words(texts: DataFrame) -> list[bytes]:
-    """The most frequent words of the whole corpus, in lower case; ties go by spelling."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs in the whole corpus, in lower case."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for b in text_slices(batches, 1):
@@ -45,125 +50,217 @@ def frequent_words(texts: DataFrame) -> list[bytes]:
                 seen = Counter()
         yield pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
-    rows = texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return [bytes(r.word) for r in rows]
-
-
-class WordClasses(dict):
-    """Id of every word; one that is not frequent gets its class when first seen."""
-
-    def __init__(self, words: list[bytes]):
-        super().__init__((w, i) for i, w in enumerate(words))
-        self.frequent = words
+    return staged(texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Common words by falling count, of which the first ``groups * (slots - 1)`` are known to the network."""
+
+    words: list[bytes]
+    counts: np.ndarray
+    groups: int
+    slots: int
+    #: Occurrences of each group's unknown words.
+    others: np.ndarray
+
+    @property
+    def known(self) -> int:
+        return self.groups * (self.slots - 1)
+
+
+def vocabulary(counts: DataFrame, common: int = COMMON) -> Vocabulary:
+    """A word is known if it occurs a quarter of the root of the corpus size, so the network grows slower than the corpus."""
+    total = counts.agg(F.sum("n")).head()[0] or 0
+    often = math.sqrt(total) / 4
+    rows = sorted(counts.filter(F.col("n") >= min(often, total / common)).collect(), key=lambda r: (-r.n, r.word))
+    words, n = [bytes(r.word) for r in rows], np.array([r.n for r in rows], np.int64)
+    known = int((n >= often).sum())
+    groups = max(1, math.isqrt(known))
+    slots = known // groups + 1
+    others = np.zeros(groups, np.int64)
+    for r in counts.groupBy((F.crc32("word") % groups).alias("group")).agg(F.sum("n").alias("n")).collect():
+        others[r.group] = r.n
+    for word, k in zip(words[:groups * (slots - 1)], n):
+        others[zlib.crc32(word) % groups] -= k
+    return Vocabulary(words, n, groups, slots, others)
+
+
+class WordIds(dict):
+    """Number of every common word; any other word gets one by its group."""
+
+    def __init__(self, words: Vocabulary):
+        super().__init__((w, i) for i, w in enumerate(words.words))
+        self.common, self.groups = len(words.words), words.groups
+        group = np.array([zlib.crc32(w) % words.groups for w in words.words[words.known:]] + [*range(words.groups)], np.int64)
+        #: By number: the word's place in the network, and the logarithm of its share of that place.
+        self.place = np.concatenate([np.arange(words.known), words.known + group])
+        self.share = np.zeros(len(self.place))
+        self.share[words.known:] = -np.log(np.maximum(words.others, 1))[group]
+        self.share[words.known:self.common] += np.log(words.counts[words.known:])
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-            self.update((w, i) for i, w in enumerate(self.frequent))
-        found = self[word] = FREQUENT + zlib.crc32(word) % CLASSES
-        return found
-
-    def lay_out(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in a row with borders between, the words' places in it, and words in each text."""
+        return self.common + zlib.crc32(word) % self.groups
+
+    def lay_out(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
+        """Places in the network of all texts' words in a row with borders between, the words' positions in it,
+        words in each text, logarithms of the words' shares, and each text's words whose counts are not at hand."""
         split = [t.lower().split() for t in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         total = int(sizes.sum())
         ids = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, total)
-        places = np.arange(total) + 2 + 2 * np.repeat(np.arange(len(split)), sizes)
-        row = np.full(total + 2 * len(split) + 2, BORDER)
-        row[places] = ids
-        return row, places, sizes
-
-
-def new_weights(seed: int = 7) -> np.ndarray:
-    """All weights in one array: a table for each offset, hidden bias, output table, output bias."""
-    rng = np.random.default_rng(seed)
-    weights = np.zeros((len(OFFSETS) + 1) * SIZE * WIDTH + WIDTH + SIZE, np.float32)
-    weights[: (len(OFFSETS) + 1) * SIZE * WIDTH] = rng.normal(0, 0.1, (len(OFFSETS) + 1) * SIZE * WIDTH)
-    return weights
+        text = np.repeat(np.arange(len(split)), sizes)
+        at = np.arange(total) + 2 + 2 * text
+        row = np.full(total + 2 * len(split) + 2, self.place[-1] + 1)
+        row[at] = self.place[ids]
+        rare: list[list[bytes]] = [[] for _ in split]
+        found = np.flatnonzero(ids >= self.common)
+        first = np.cumsum(sizes) - sizes
+        for t, i in zip(text[found].tolist(), (found - first[text[found]]).tolist()):
+            rare[t].append(split[t][i])
+        return row, at, sizes, self.share[ids], rare
+
+
+@dataclass(frozen=True)
+class Network:
+    """All weights in one array; place ``p`` is slot ``p // groups`` of group ``p % groups``."""
+
+    groups: int
+    slots: int
+    weights: np.ndarray
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views: a context table for each offset (its last row is the border), outputs of groups and of their slots."""
+        size = self.groups * self.slots
+        a = len(OFFSETS) * (size + 1) * WIDTH
+        b = a + self.groups * (WIDTH + 1)
+        return (self.weights[:a].reshape(len(OFFSETS), size + 1, WIDTH), self.weights[a:b].reshape(self.groups, WIDTH + 1),
+                self.weights[b:].reshape(self.groups, self.slots, WIDTH + 1))
+
+
+def new_network(groups: int, slots: int, seed: int = 7) -> Network:
+    size = groups * slots
+    n = len(OFFSETS) * (size + 1) * WIDTH + (groups + size) * (WIDTH + 1)
+    network = Network(groups, slots, np.random.default_rng(seed).normal(0, 0.1, n).astype(np.float32))
+    for out in network.parts()[1:]:
+        out[..., WIDTH] = 0
+    return network
+
+
+def order_of(values: np.ndarray) -> np.ndarray:
+    """Stable order of small numbers; 16 bits sort much faster."""
+    return np.argsort(values.astype(np.uint16) if values.max(initial=0) < 1 << 16 else values, kind="stable")
+
+
+def softmax(hidden: np.ndarray, out: np.ndarray) -> np.ndarray:
+    scores = hidden @ out.T
+    np.exp(scores.clip(-60, 60, out=scores), out=scores)
+    scores /= (scores @ np.ones(len(out), np.float32))[:, None]
+    return scores
 
 
-def parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Views: context tables, output table, hidden bias, output bias."""
-    n = SIZE * WIDTH
-    tables = weights[: len(OFFSETS) * n].reshape(len(OFFSETS), SIZE, WIDTH)
-    rest = weights[len(OFFSETS) * n:]
-    return tables, rest[:n].reshape(SIZE, WIDTH), rest[n:n + WIDTH], rest[n + WIDTH:]
+def hidden_layer(tables: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Activations for the words at ``at``, with a one at the end for the outputs' bias."""
+    total = tables[0].take(row[at + OFFSETS[0]], 0)
+    for table, offset in zip(tables[1:], OFFSETS[1:]):
+        total += table.take(row[at + offset], 0)
+    hidden = np.ones((len(at), WIDTH + 1), np.float32)
+    np.tanh(total, out=hidden[:, :WIDTH])
+    return hidden
 
 
-def forward(weights: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hidden layer, exponentials of the scores and their sums, for the words at the places ``at``."""
-    tables, out, hidden_bias, bias = parts(weights)
-    hidden = tables[0][row[at + OFFSETS[0]]]
-    for table, offset in zip(tables[1:], OFFSETS[1:]):
-        hidden += table[row[at + offset]]
-    hidden = np.tanh(hidden + hidden_bias)
-    scores = hidden @ out.T
-    scores += bias
-    np.exp(scores.clip(-60, 60, out=scores), out=scores)
-    return hidden, scores, scores.sum(1)
+def by_group(network: Network, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the words at ``at`` by group; in that order their groups and slots, and where each group starts."""
+    slot, group = np.divmod(row[at], network.groups)
+    order = order_of(group)
+    return order, group[order], slot[order], np.searchsorted(group[order], np.arange(network.groups + 1))
 
 
-def log_probabilities(weights: np.ndarray, row: np.ndarray, places: np.ndarray) -> np.ndarray:
+def log_probabilities(network: Network, row: np.ndarray, places: np.ndarray) -> np.ndarray:
+    tables, groups, slots = network.parts()
     found = np.empty(len(places))
     for i in range(0, len(places), STEP):
         at = places[i:i + STEP]
-        _, scores, total = forward(weights, row, at)
-        found[i:i + STEP] = np.log(scores[np.arange(len(at)), row[at]] / total)
+        order, group, slot, starts = by_group(network, row, at)
+        hidden, each = hidden_layer(tables, row, at[order]), np.arange(len(at))
+        p = np.log(softmax(hidden, groups)[each, group])
+        for g in np.flatnonzero(np.diff(starts)):
+            a, b = starts[g], starts[g + 1]
+            p[a:b] += np.log(softmax(hidden[a:b], slots[g])[each[:b - a], slot[a:b]])
+        found[i + order] = p
     return found
 
 
-def gradient(weights: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+def gradient(network: Network, row: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Slope of the mean negative log-probability of the words at ``at``."""
-    hidden, scores, total = forward(weights, row, at)
-    slope = np.zeros_like(weights)
-    tables, out, hidden_bias, bias = parts(slope)
-    scores /= total[:, None]
-    scores[np.arange(len(at)), row[at]] -= 1
-    scores /= len(at)
-    out[:] = scores.T @ hidden
-    bias[:] = scores.sum(0)
-    back = (scores @ parts(weights)[1]) * (1 - hidden ** 2)
-    hidden_bias[:] = back.sum(0)
-    for table, offset in zip(tables, OFFSETS):
+    order, group, slot, starts = by_group(network, row, at)
+    at, each = at[order], np.arange(len(at))
+    tables, groups, slots = network.parts()
+    slope = replace(network, weights=np.zeros_like(network.weights))
+    table_slope, group_slope, slot_slope = slope.parts()
+    hidden = hidden_layer(tables, row, at)
+    off = softmax(hidden, groups)
+    off[each, group] -= 1
+    group_slope[:] = off.T @ hidden
+    back = off @ groups
+    for g in np.flatnonzero(np.diff(starts)):
+        a, b = starts[g], starts[g + 1]
+        off = softmax(hidden[a:b], slots[g])
+        off[each[:b - a], slot[a:b]] -= 1
+        slot_slope[g] = off.T @ hidden[a:b]
+        back[a:b] += off @ slots[g]
+    back = back[:, :WIDTH] * (1 - hidden[:, :WIDTH] ** 2)
+    for table, offset in zip(table_slope, OFFSETS):
         seen = row[at + offset]
-        order = np.argsort(seen, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(seen[order]) > 0])
-        table[seen[order[starts]]] = np.add.reduceat(back[order], starts)
-    return slope
+        order = order_of(seen)
+        first = np.flatnonzero(np.r_[True, np.diff(seen[order]) > 0])
+        table[seen[order[first]]] = np.add.reduceat(back[order], first)
+    slope.weights[:] /= len(at)
+    return slope.weights
 
 
 class Adam:
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.mean, self.square, self.step = weights.copy(), np.zeros_like(weights), np.zeros_like(weights), 0
+    def __init__(self, network: Network):
+        self.network = replace(network, weights=network.weights.copy())
+        self.mean, self.square, self.step = np.zeros_like(network.weights), np.zeros_like(network.weights), 0
 
     def descend(self, slope: np.ndarray) -> None:
         self.step += 1
-        self.mean += 0.1 * (slope - self.mean)
-        self.square += 0.01 * (slope * slope - self.square)
-        size = np.sqrt(self.square / (1 - 0.99 ** self.step)) + 1e-8
-        self.weights -= RATE / (1 - 0.9 ** self.step) * self.mean / size
-
-
-def train(texts: DataFrame, words: list[bytes]) -> np.ndarray:
-    """Weights trained on masked words of all documents, each document in one of the rounds."""
-    spark, weights = texts.sparkSession, new_weights()
+        self.mean *= 0.9
+        self.mean += 0.1 * slope
+        slope *= slope
+        slope *= 0.01
+        self.square *= 0.99
+        self.square += slope
+        size = np.sqrt(self.square, out=slope)
+        size += 1e-8
+        np.divide(self.mean, size, out=size)
+        size *= RATE * math.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step)
+        self.network.weights[:] -= size
+
+
+def train(texts: DataFrame, words: Vocabulary) -> Network:
+    """A network trained on masked words of all documents, each document in one of the rounds."""
+    spark, network = texts.sparkSession, new_network(words.groups, words.slots)
+    known = spark.sparkContext.broadcast(words)
+    # A step costs as much as the network is large, so a larger one takes more words at a time.
+    batch = max(BATCH, 2 * words.groups * words.slots)
     for turn in range(ROUNDS):
-        start = spark.sparkContext.broadcast(weights)
+        start = spark.sparkContext.broadcast(network)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            ids, model, seen = WordClasses(words), Adam(start.value), 0
+            ids, model, seen = WordIds(known.value), Adam(start.value), 0
             for b in text_slices(batches, 1):
-                row, places, _ = ids.lay_out(utf8(b.column(1)))
+                row, places, *_ = ids.lay_out(utf8(b.column(1)))
                 rng = np.random.default_rng(len(places))
                 masked = places[rng.random(len(places)) < MASKED_SHARE]
                 rng.shuffle(masked)
-                for i in range(0, len(masked), BATCH):
-                    model.descend(gradient(model.weights, row, masked[i:i + BATCH]))
+                for i in range(0, len(masked), batch):
+                    model.descend(gradient(model.network, row, masked[i:i + batch]))
                 seen += len(masked)
             if seen:
-                pieces = [model.weights[i:i + PIECE].tobytes() for i in range(0, len(model.weights), PIECE)]
+                weights = model.network.weights
+                pieces = [weights[i:i + PIECE].tobytes() for i in range(0, len(weights), PIECE)]
                 yield pa.record_batch([pa.array(range(len(pieces)), pa.int32()), pa.array([seen] * len(pieces), pa.int64()),
                                        pa.array(pieces, pa.binary())], ["piece", "seen", "weights"])
 
@@ -177,29 +274,37 @@ def train(texts: DataFrame, words: list[bytes]) -> np.ndarray:
         rows = texts.filter(mine).mapInArrow(run, "piece int, seen long, weights binary") \
             .groupBy("piece").applyInArrow(average, "piece int, weights binary").collect()
         if rows:
-            weights = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(rows, key=lambda r: r.piece)), np.float32)
-    return weights
+            merged = b"".join(bytes(r.weights) for r in sorted(rows, key=lambda r: r.piece))
+            network = replace(network, weights=np.frombuffer(merged, np.float32))
+    return network
 
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common: int = COMMON) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every whole text.
 
     The network is trained on the same documents first.  A text without words has likelihood 0 and no mean.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    words = frequent_words(texts)
-    weights = texts.sparkSession.sparkContext.broadcast(train(texts, words))
+    counts, context = word_counts(texts), texts.sparkSession.sparkContext
+    words = vocabulary(counts, common)
+    known, network = context.broadcast(words), context.broadcast(train(texts, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordClasses(words)
+        ids = WordIds(known.value)
         for b in text_slices(batches, 1):
-            row, places, sizes = ids.lay_out(utf8(b.column(1)))
-            sums = np.concatenate([[0], np.cumsum(log_probabilities(weights.value, row, places))])
+            row, places, sizes, share, rare = ids.lay_out(utf8(b.column(1)))
+            sums = np.concatenate([[0], np.cumsum(log_probabilities(network.value, row, places) + share)])
             ends = np.cumsum(sizes)
-            total = sums[ends] - sums[ends - sizes]
-            mean = pa.array(total / np.maximum(sizes, 1), mask=sizes == 0)
-            yield pa.record_batch([b.column(0), pa.array(sizes), pa.array(total), mean],
-                                  ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+            yield pa.record_batch([b.column(0), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes]),
+                                   pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "n_words", "partial", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, n_words long, log_likelihood double, mean_log_likelihood double")
+    scored = staged(texts.mapInArrow(run, f"doc_id {kind}, n_words long, partial double, rare array<binary>")
+                    .withColumn("row", F.monotonically_increasing_id()), "word-scores")
+    # No word in this join is frequent, so no key is large.
+    rest = scored.select("row", F.explode("rare").alias("word")).join(counts, "word") \
+        .groupBy("row").agg(F.sum(F.log("n")).alias("rest"))
+    total = F.col("partial") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(rest, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))

@@ -205,8 +205,8 @@ def test_network_prefers_held_out_text_to_its_shuffle(spark, nothing):
     rng = random.Random(2)
     sentence = lambda: " ".join(f"{a} {a}x {a}y" for a in rng.choices("abcdefgh", k=40))
     frame = spark.createDataFrame([(i, sentence()) for i in range(4000)], "doc_id long, text string").coalesce(1)
-    words = pseudo_likelihood.frequent_words(frame)
-    weights, ids = pseudo_likelihood.train(frame, words), pseudo_likelihood.WordClasses(words)
+    words = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(frame))
+    weights, ids = pseudo_likelihood.train(frame, words), pseudo_likelihood.WordIds(words)
     new = sentence().split()
     mixed = rng.sample(new, len(new))
     score = lambda t: pseudo_likelihood.log_probabilities(weights, *ids.lay_out([" ".join(t).encode()])[:2]).mean()
@@ -214,6 +214,24 @@ def test_network_prefers_held_out_text_to_its_shuffle(spark, nothing):
     assert pseudo_likelihood.score_documents(nothing).count() == 0
 
 
+def test_every_word_has_a_probability_of_its_own(spark):
+    rng = random.Random(4)
+    pool = [f"w{k}" for k in range(400)]
+    texts = [" ".join(rng.choices(pool, [1 / (k + 1) for k in range(400)], k=60)) for _ in range(200)]
+    seen = Counter(" ".join(texts).split())
+    rare, rarer = (next(w for w in seen if seen[w] == n) for n in (9, 3))
+    rows = [*enumerate(texts), (None, f"w0 {rare} w1"), (None, f"w0 {rarer} w1")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    words = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(frame))
+    assert 0 < words.known < len(seen) and (words.others > 0).all()
+    row, places, _, share, _ = pseudo_likelihood.WordIds(words).lay_out([f"w0 {w} w1".encode() for w in seen])
+    found = pseudo_likelihood.log_probabilities(pseudo_likelihood.train(frame, words), row, places) + share
+    assert np.exp(found[1::3]).sum() == pytest.approx(1, abs=1e-4)
+    at_hand, joined = ([(r.n_words, r.log_likelihood) for r in pseudo_likelihood.score_documents(frame, common=n).collect()]
+                       for n in (1 << 21, 1))
+    assert sorted(at_hand) == [pytest.approx(x) for x in sorted(joined)] and len({x for n, x in joined if n == 3}) == 2
+
+
 def test_pipeline_runs_on_odd_documents(spark):
     import corpus_pipeline
 
