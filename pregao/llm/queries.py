@@ -15,8 +15,6 @@ PACKAGE_HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(_
 #: Sites with a verdict of their own; of those that fit a URL, the longest decides.
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
               "net/es/": "block", "net/fr/": "block"}
-#: Words in a host name that mark it as spam where no site rule speaks.
-SPAM_WORDS = ("spam", "pills", "casino", "viagra")
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -70,7 +68,7 @@ def warc_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     rules = [*(url_filter.site_rule(site, verdict) for site, verdict in SITE_RULES.items()),
-             *map(url_filter.word_rule, SPAM_WORDS)]
+             *url_filter.host_rules()]
     return url_filter.judge_urls(table(spark, sf_dir, "pages"), rules)
 
 

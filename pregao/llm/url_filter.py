@@ -1,13 +1,15 @@
 """URL filters as one bit-parallel automaton over wildcard rules.
 
 Rules are globs over the canonical URL (lower-case host, then path): ``*`` stands for any
-characters but a slash, ``**`` for any characters, ``?`` for one character.  All rules lie side by
+characters but a slash, ``**`` for any characters, ``?`` for one character, ``^`` for one that is neither
+letter nor digit.  All rules lie side by
 side in the bits of a few machine words.  One shift, two masks looked up by the next byte, and
 every rule has moved on by a character, for a whole batch of URLs at once.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,6 +23,12 @@ from pregao.llm.common import utf8
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ONE = np.uint64(1)
+#: The list of hosts to block.
+HOST_RULES = os.path.join(os.path.dirname(os.path.abspath(__file__)), "host_rules.txt")
+#: What ``^`` stands for.
+MARKS = [b for b in range(128) if not chr(b).isalnum()]
+#: URLs matched at a time.
+STEP = 1024
 
 
 @dataclass(frozen=True)
@@ -34,7 +42,7 @@ class Rule:
 
 def site_rule(site: str, verdict: str) -> Rule:
     """A rule for ``host/path``: the host and its subdomains, and paths that start alike."""
-    literal = re.sub(r"([*?\\])", r"\\\1", site)
+    literal = re.sub(r"([*?^\\])", r"\\\1", site)
     return Rule(site, verdict, (f"{literal}**", f"*.{literal}**"))
 
 
@@ -43,6 +51,17 @@ def word_rule(word: str, verdict: str = "block") -> Rule:
     return Rule(None, verdict, (f"*{word}**",))
 
 
+def host_rules(path: str = HOST_RULES) -> list[Rule]:
+    """Rules that block the hosts of a list by category; only those for whole sites have names."""
+    forms = {"part": ("*{}**",), "glob": ("{}",), "site": [s + "{}" + end for s in ("", "*.") for end in ("", "/**", ":**")],
+             "word": [s + "{}" + end for s in ("", "*.", "*-") for end in ("", "^**")]}
+    rules = []
+    with open(path, encoding="utf-8") as lines:
+        for kind, *entries in (line.split() for line in lines if line.strip() and line[0] not in "#["):
+            rules += [Rule(x if kind == "site" else None, "block", tuple(f.format(x) for f in forms[kind])) for x in entries]
+    return rules
+
+
 class ShiftAnd:
     """All globs in one state vector; bit ``i`` of a glob: its first ``i`` characters are matched."""
 
@@ -55,7 +74,7 @@ class ShiftAnd:
         for tokens, loops in parsed:
             start[at] = True
             for i, byte in enumerate(tokens):
-                step[slice(None) if byte is None else byte, at + i + 1] = True
+                step[byte, at + i + 1] = True
             for i, slashes in loops.items():
                 stay[:, at + i] = True
                 stay[ord("/"), at + i] = slashes
@@ -69,15 +88,15 @@ class ShiftAnd:
         return np.packbits(bits, axis=1, bitorder="little").view("<u8").astype(np.uint64)
 
     @staticmethod
-    def _parse(glob: str) -> tuple[list[int | None], dict[int, bool]]:
-        """Bytes to match (None: any), and after how many of them a run may follow (True: with slashes)."""
-        tokens: list[int | None] = []
+    def _parse(glob: str) -> tuple[list[int | slice | list[int]], dict[int, bool]]:
+        """Bytes that fit at each place, and after how many of them a run may follow (True: with slashes)."""
+        tokens: list[int | slice | list[int]] = []
         loops: dict[int, bool] = {}
         for part in re.findall(rb"\*\*|\\.|.", glob.encode(), re.DOTALL):
             if part in (b"*", b"**"):
                 loops[len(tokens)] = loops.get(len(tokens), False) or part == b"**"
             else:
-                tokens.append(None if part == b"?" else part[-1])
+                tokens.append(slice(None) if part == b"?" else MARKS if part == b"^" else part[-1])
         return tokens, loops
 
     def match(self, urls: list[bytes]) -> np.ndarray:
@@ -116,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ShiftAnd(globs)
-        for b in batches:
+        for b in (x.slice(i, STEP) for x in batches for i in range(0, x.num_rows, STEP)):
             urls = [h + p for h, p in zip(utf8(b.column(1)), utf8(b.column(2)))]
             hit = automaton.match(urls)
             best = np.where(hit.any(1), owner[hit.argmax(1)] if globs else 0, len(rules))

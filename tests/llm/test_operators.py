@@ -190,6 +190,17 @@ def test_all_globs_match_as_regular_expressions_do():
     assert got.tolist() == [[bool(form(g).fullmatch(u)) for g in globs] for u in urls]
 
 
+def test_host_list_blocks_every_category_and_spares_lookalikes(spark):
+    # Made-up hosts, but for two well-known ones.
+    blocked = ["ads.news.example/x", "my-adult.example", "bet.example:80/", "best-poker.example/", "cheap-pills.example/a",
+               "notspam.example/", "stats.doubleclick.net", "xnxx.com/a", "free.xxx", "ad.example/"]
+    spared = ["downloads.example/ads/", "alphabet.example/", "essex.example/sex.html", "specialist.example", "gov.ad/", "xnxx.com.example", "notxnxx.community/", ""]
+    rows = [(i, f"https://{u}") for i, u in enumerate(blocked + spared)]
+    rules = [url_filter.site_rule("com/", "allow"), *url_filter.host_rules()]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert [got[i] for i in range(len(rows))] == ["block"] * len(blocked) + ["allow"] * len(spared)
+
+
 def test_repeated_number_takes_the_label_of_its_like(spark):
     # Made-up contact data.
     rows = [(i, f"call +1 (01{i % 10}) 555-77{i:02d} or mail a{i}@b.example, item {i} of 2024") for i in range(50)]
