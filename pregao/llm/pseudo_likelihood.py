@@ -1,7 +1,7 @@
 """Pseudo-likelihood of documents under a bidirectional window network.
 
-The network predicts a word from the two words on either side.  Scoring predicts each word in turn and
-adds up the log-probabilities.
+The network predicts a word from the two words on either side.  The word itself is never among them, so
+training and scoring both predict every word of a text; scoring adds up the log-probabilities.
 
 Every word of the corpus has a probability of its own.  Words seen often enough for the size of the corpus
 are known to the network.  They lie in about as many groups as a group has words, and the network predicts the
@@ -31,7 +31,7 @@ from pregao.llm.common import staged, text_slices, utf8
 
 WIDTH = 32
 OFFSETS = (-2, -1, 1, 2)
-MASKED_SHARE, ROUNDS, BATCH, RATE = 0.15, 2, 1024, 0.01
+ROUNDS, BATCH, RATE = 2, 1024, 0.01
 #: Positions scored at a time, and weights in a piece when copies are averaged.
 STEP, PIECE = 8192, 4096
 #: A word is common if it is at least one in so many; the scores do not depend on it.
@@ -240,7 +240,7 @@ class Adam:
 
 
 def train(texts: DataFrame, words: Vocabulary) -> Network:
-    """A network trained on masked words of all documents, each document in one of the rounds."""
+    """A network trained on every word of all documents, each document in one of the rounds."""
     spark, network = texts.sparkSession, new_network(words.groups, words.slots)
     known = spark.sparkContext.broadcast(words)
     # A step costs as much as the network is large, so a larger one takes more words at a time.
@@ -252,12 +252,10 @@ def train(texts: DataFrame, words: Vocabulary) -> Network:
             ids, model, seen = WordIds(known.value), Adam(start.value), 0
             for b in text_slices(batches, 1):
                 row, places, *_ = ids.lay_out(utf8(b.column(1)))
-                rng = np.random.default_rng(len(places))
-                masked = places[rng.random(len(places)) < MASKED_SHARE]
-                rng.shuffle(masked)
-                for i in range(0, len(masked), batch):
-                    model.descend(gradient(model.network, row, masked[i:i + batch]))
-                seen += len(masked)
+                np.random.default_rng(len(places)).shuffle(places)
+                for i in range(0, len(places), batch):
+                    model.descend(gradient(model.network, row, places[i:i + batch]))
+                seen += len(places)
             if seen:
                 weights = model.network.weights
                 pieces = [weights[i:i + PIECE].tobytes() for i in range(0, len(weights), PIECE)]

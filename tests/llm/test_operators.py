@@ -225,6 +225,16 @@ def test_network_prefers_held_out_text_to_its_shuffle(spark, nothing):
     assert pseudo_likelihood.score_documents(nothing).count() == 0
 
 
+def test_training_predicts_every_word(spark):
+    frame = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(64))) for i in range(4)], "doc_id long, text string")
+    words = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(frame))
+    before = pseudo_likelihood.new_network(words.groups, words.slots).parts()[0]
+    after = pseudo_likelihood.train(frame, words).parts()[0]
+    # Each word stands two places before another, but for the last two of the text.
+    learned = (before[0] != after[0]).any(1)[[words.words.index(f"w{k}".encode()) for k in range(64)]]
+    assert words.known == 64 and learned.tolist() == [True] * 62 + [False] * 2
+
+
 def test_every_word_has_a_probability_of_its_own(spark):
     rng = random.Random(4)
     pool = [f"w{k}" for k in range(400)]
