@@ -87,6 +87,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     size = tests.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     parts = max(1, -(-size // AUTOMATON_BYTES))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    if parts > 1:  # ids may repeat or be null, so each row gets a number to bring its scans together
+        numbered = staged(texts.withColumn("row", F.monotonically_increasing_id()), "benchmark-texts")
+        texts = numbered.select(F.struct("row", "doc_id").alias("doc_id"), "text")
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words long, hits {HITS}"
 
     def scan(part: int) -> DataFrame:
@@ -106,7 +109,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     if parts > 1:
         scans = reduce(DataFrame.unionByName, [staged(scan(i), "benchmark-scan") for i in range(parts)])
         found = scans.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                            F.flatten(F.collect_list("hits")).alias("hits"))
+                                            F.flatten(F.collect_list("hits")).alias("hits")) \
+            .withColumn("doc_id", F.col("doc_id.doc_id"))
     words = F.flatten(F.transform("hits", lambda h: F.sequence(h["first"], h["last"])))
     return found.select(
         "doc_id", "n_words", F.size(F.array_distinct(words)).cast("long").alias("n_hit"),

@@ -140,6 +140,16 @@ def test_benchmark_windows_are_found_with_their_offsets(spark):
     assert (got[2].n_hit, got[3].n_words, got[4].items, got[4].n_hit) == (0, 0, ["8"], 2)
 
 
+def test_benchmark_size_does_not_change_the_rows(spark, monkeypatch):
+    rows = [(1, "alpha beta"), (1, "gamma"), (None, "beta gamma"), (None, "alpha"), (2, "alpha"), (2, "alpha")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(i, w) for i, w in enumerate(("alpha", "beta", "gamma"))], "item_id long, text string")
+    found = lambda: sorted(map(str, decontaminate.benchmark_hits(frame, items).drop("hits").collect()))
+    whole = found()
+    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 4)
+    assert found() == whole and len(whole) == len(rows)
+
+
 def longest_earlier(rows, min_words):
     """Lines inside runs that occur earlier, by comparing all places."""
     lines = {i: [(k, x) for k, x in enumerate(t.split("\n")) if x.split()] for i, t in rows}
