@@ -48,9 +48,17 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def byte_bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids``: the byte-level BPE ids of every text that was kept."""
-    coded = byte_bpe.encode_texts(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """``doc_id, n_tokens, ids``: the byte-level BPE ids of every text that was kept.
+
+    The ids are decoded again, and the stage fails if that does not give the text.
+    """
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks)
+    decoded = byte_bpe.decode_ids(coded.withColumn("again", F.col("ids")), ranks, ids_col="again")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    wrong = F.raise_error(F.concat(F.lit("ids do not decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.when(same, F.col("ids")).otherwise(wrong).alias("ids"))
 
 
 STAGES = [

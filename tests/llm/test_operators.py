@@ -271,3 +271,15 @@ def test_pipeline_runs_on_odd_documents(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert set(r.doc_id for r in stage(spark, frame, root).collect()) <= set(range(len(TEXTS)))
         assert stage(spark, frame, root).columns == frame.columns
+
+
+def test_pipeline_fails_on_ids_of_another_text(docs, monkeypatch):
+    import corpus_pipeline
+    from pyspark.sql import functions as F
+
+    encode = byte_bpe.encode_texts
+    assert corpus_pipeline.byte_bpe_encoding(None, docs, "").count() == len(TEXTS)
+    assert {r.doc_id for r in corpus_pipeline.byte_bpe_encoding(None, docs, "").collect()} == set(range(len(TEXTS)))
+    monkeypatch.setattr(byte_bpe, "encode_texts", lambda *a: encode(*a).withColumn("text", F.lit("another")))
+    with pytest.raises(Exception, match="do not decode"):
+        corpus_pipeline.byte_bpe_encoding(None, docs, "").collect()
