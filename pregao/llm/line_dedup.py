@@ -99,6 +99,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
             found = []
             for at, rows in enumerate(b.column(2)):
                 rows = rows.values
+                # Rows equal in id and text bring each line several times.
+                rows = rows.take(pa.array(np.flatnonzero(np.diff(rows.field("seq").to_numpy(), prepend=-1))))
                 seq, line, words = (rows.field(c).to_numpy() for c in columns[:3])
                 ranks = np.stack([rows.field(c).fill_null(-1).to_numpy() for c in columns[3:]])
                 start, n = shortest_runs(seq, words, min_words)

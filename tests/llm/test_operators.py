@@ -178,6 +178,13 @@ def test_later_copies_of_line_runs_are_cut(spark, nothing):
     assert got.count() == 42 and line_dedup.delete_repeats(nothing).count() == 0
 
 
+def test_rows_that_came_twice_count_once(spark):
+    short = "\n".join(f"short line {k}" for k in range(8))
+    rows = [(1, f"first\n{short}"), (2, f"second\n{short}\nend")]
+    got = line_dedup.delete_repeats(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, rows[0][1])] * 2 + [(2, "second\nend")] * 2
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs):
     import tiktoken
 
