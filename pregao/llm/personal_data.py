@@ -96,12 +96,15 @@ def shape_of(core: str, digits: str, before: str) -> int:
 
 
 def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
-    """Alike tokens are linked one after the other, so a token that repeats often has few links."""
-    rows, chain, skip = [], [], []
+    """Alike tokens are linked one after the other, so a token that repeats often has few links.
+
+    Neighbouring short groups of digits count as one number, and their tokens are linked from the last one back.
+    """
+    rows, chain, skip = [], [], {}
     for doc, text in enumerate(texts):
         if not HINT.search(text):
             continue
-        own, at, previous, last = spans[doc], 0, None, {}
+        own, at, previous, last, groups = spans[doc], 0, None, {}, []
         furthest = 0
         for place, m in enumerate(TOKEN.finditer(text)):
             word = m[0]
@@ -117,14 +120,24 @@ def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Gr
             rows.append((doc, start, end, shape_of(core, digits, text[m.start():start] + core[:1]), inside))
             if previous is not None and place - furthest == 1:
                 chain.append((previous, node))
+            else:
+                groups = []
             previous, furthest = node, place
-            key = core.lower() if "@" in core else digits[-7:] if len(digits) >= 7 else None
+            key, nodes = core.lower() if "@" in core else digits[-7:] if len(digits) >= 7 else None, [node]
+            if key or any(c.isalpha() for c in core):
+                groups = []
+            else:
+                groups = [*groups[-6:], (node, digits)]
+                joined, nodes = "", []
+                while len(joined) < 7 and len(nodes) < len(groups):
+                    n, part = groups[-1 - len(nodes)]
+                    joined, nodes = part + joined, [*nodes, n]
+                key = joined[-7:] if len(joined) >= 7 else None
             if key:
-                if key in last:
-                    skip.append((last[key], node))
-                last[key] = node
+                skip.update(dict.fromkeys(zip(last.get(key, ()), nodes)))
+                last[key] = nodes
     table = np.array(rows, np.int64).reshape(-1, 5)
-    return Graph(*table.T, np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2))
+    return Graph(*table.T, np.array(chain, np.int64).reshape(-1, 2), np.array([*skip], np.int64).reshape(-1, 2))
 
 
 def count_labels(docs: DataFrame) -> dict[str, list]:

@@ -229,6 +229,14 @@ def test_repeated_number_takes_the_label_of_its_like(spark):
     assert personal_data.find_spans(["", "no numbers"], field, 0.9) == [[], []]
 
 
+def test_numbers_in_short_groups_are_linked():
+    # Made-up phone number.
+    text = "call +55 11 91234 5678 now or later 11 91234 5678 in 2024"
+    graph = personal_data.build_graph([text], [personal_data.pattern_spans(text)])
+    words = [text[a:b] for a, b in zip(graph.start, graph.end)]
+    assert sorted((words[a], words[b]) for a, b in graph.skip) == [(w, w) for w in ("11", "5678", "91234")]
+
+
 def test_network_prefers_held_out_text_to_its_shuffle(spark, nothing):
     rng = random.Random(2)
     sentence = lambda: " ".join(f"{a} {a}x {a}y" for a in rng.choices("abcdefgh", k=40))
