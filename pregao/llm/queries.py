@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import byte_bpe, decontaminate, huffman, line_dedup, personal_data, pseudo_likelihood, repetition, simhash, url_filter, warc
+from pregao.llm import byte_bpe, decontaminate, dual_tree, huffman, line_dedup, personal_data, pseudo_likelihood, repetition, simhash, url_filter, warc
 from pregao.llm.common import tokenizer_file
 
 PACKAGE_HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -95,3 +95,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log-likelihood under a network that predicts each word from both sides."""
     return pseudo_likelihood.score_documents(table(spark, sf_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that score highest for every benchmark item."""
+    return dual_tree.ranked_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
