@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import byte_bpe, decontaminate, dual_tree, huffman, line_dedup, personal_data, pseudo_likelihood, repetition, simhash, url_filter, warc
+from pregao.llm import byte_bpe, decontaminate, dual_tree, huffman, licenses, line_dedup, personal_data, pseudo_likelihood, repetition, simhash, url_filter, warc
 from pregao.llm.common import tokenizer_file
 
 PACKAGE_HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -16,6 +16,9 @@ PACKAGE_HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(_
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
               "net/es/": "block", "net/fr/": "block"}
 
+#: Words that name a licence wherever they stand together.
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the folder; also lets Python workers import this package where it lies uninstalled."""
@@ -100,3 +103,14 @@ def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that score highest for every benchmark item."""
     return dual_tree.ranked_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's places of licence names, and the licences it is under."""
+    found = licenses.scan_licenses(table(spark, sf_dir, "documents"), LICENSE_PHRASES)
+    named = F.sort_array(F.array_distinct("places.label"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").cast("long").alias("first_word"), F.array_max("places.start").cast("long").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(named, "notices")), ",").alias("labels"), "score")
