@@ -89,8 +89,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
             ":", F.element_at(kinds, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     base = F.filter("found", lambda s: s["base"])
-    counts = [F.size(F.filter("found", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+
+    def count_of(k: int) -> F.Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}")
+
+    counts = [count_of(k) for k in range(len(personal_data.KINDS))]
     return personal_data.personal_data(table(spark, sf_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 

@@ -42,14 +42,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fp``: the 64-bit fingerprint of every whole text as a signed long."""
+    """``doc_id, version, fp``: a hash of every text, and its 64-bit fingerprint as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_slices(batches, 1):
             found = np.array([fingerprint(t, shingle_words) for t in utf8(b.column(1))], np.uint64)
-            yield pa.record_batch([b.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.record_batch([b.column(0), b.column(2), pa.array(found.view(np.int64))], ["doc_id", "version", "fp"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
-        .mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col)) \
+        .mapInArrow(run, "doc_id long, version long, fp long")
 
 
 def gray_order(fps: np.ndarray) -> np.ndarray:
@@ -137,11 +137,12 @@ def near_links(groups: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fp, component_id`` of every document.
+    """``doc_id, version, fp, component_id`` of every document.
 
     ``component_id`` is the smallest id reachable over links between fingerprints that
     differ in at most ``max_bits`` bits.  Texts without words have fingerprint zero and are
-    linked like any other.  A row without an id gets a fingerprint and no component.
+    linked like any other.  A row without an id gets a fingerprint and no component.  Where rows share
+    an id, ``version`` (a hash of the text) tells their texts apart.
     """
     prints = staged(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     groups = staged(prints.filter("doc_id IS NOT NULL").groupBy("fp").agg(F.min("doc_id").alias("first")),
@@ -150,4 +151,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     placed = groups.join(labels, groups["first"] == labels["node"], "left") \
         .select("fp", F.coalesce("component", "first").alias("component_id"))
     return prints.join(placed, "fp", "left").select(
-        "doc_id", "fp", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        "doc_id", "version", "fp", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))

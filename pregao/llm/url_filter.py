@@ -52,13 +52,13 @@ def word_rule(word: str, verdict: str = "block") -> Rule:
 
 
 def host_rules(path: str = HOST_RULES) -> list[Rule]:
-    """Rules that block the hosts of a list by category; only those for whole sites have names."""
+    """Nameless rules that block the hosts of a list by category; they yield to every named rule."""
     forms = {"part": ("*{}**",), "glob": ("{}",), "site": [s + "{}" + end for s in ("", "*.") for end in ("", "/**", ":**")],
              "word": [s + "{}" + end for s in ("", "*.", "*-") for end in ("", "^**")]}
     rules = []
     with open(path, encoding="utf-8") as lines:
         for kind, *entries in (line.split() for line in lines if line.strip() and line[0] not in "#["):
-            rules += [Rule(x if kind == "site" else None, "block", tuple(f.format(x) for f in forms[kind])) for x in entries]
+            rules += [Rule(None, "block", tuple(f.format(x) for f in forms[kind])) for x in entries]
     return rules
 
 
@@ -125,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow",
 
     The host runs from the first ``://`` to the next slash, question or number sign,
     the path from there to the query or fragment.  A null or a URL without ``://`` has neither.
-    Of several rules that fit, the one with the longest name decides.
+    Of several rules that fit, the one with the longest name decides, and the first one given among equals;
+    nameless rules decide only where no named one fits.  Equal rows are judged alike.
     """
     rules = sorted(rules, key=lambda r: -len(r.name or ""))
     globs = [g for r in rules for g in r.globs]
