@@ -14,10 +14,19 @@ from pregao.llm import byte_bpe, decontaminate, line_dedup, repetition, simhash
 from pregao.llm.common import staged, tokenizer_file
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``text`` of every row, with a ``doc_id`` of id and text, since ids may repeat."""
+    return docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version")).alias("doc_id"), "text")
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``docs`` with keys of id and text; a row without an id has no match."""
+    keys = keys.select(F.col("doc_id.id").alias("__id"), F.col("doc_id.version").alias("__version"))
+    return docs.join(keys, (docs["doc_id"] == keys["__id"]) & (F.xxhash64(docs["text"]) == keys["__version"]), how)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is listed; rows without an id stay."""
-    gone = dropped.select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    return _matching(docs, dropped, "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +45,27 @@ def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group (three-word shingles, two bits)."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _without(docs, found.filter("doc_id <> component_id"))
+    """Keep the document with the smallest id of each SimHash group (three-word shingles, two bits).
+
+    Texts are told apart by id and text, as ids may repeat; of rows equal in both, one stays.
+    """
+    found = staged(simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
+                   .filter("doc_id IS NOT NULL")
+                   .select(F.struct(F.col("doc_id").alias("id"), "version").alias("doc_id"), "component_id")
+                   .groupBy("doc_id", "component_id").agg(F.count("*").alias("copies")), "near-duplicates")
+    first = found.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
+    kept = _without(docs, found.join(first, "component_id").filter("doc_id <> first"))
+    copied = found.filter("copies > 1").select("doc_id")
+    if not copied.take(1):
+        return kept
+    repeated = _matching(kept, copied, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(kept, copied).unionByName(repeated)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontaminate.benchmark_hits(docs, benchmark).filter("n_hit > 0"))
+    return _without(docs, decontaminate.benchmark_hits(_keyed(docs), benchmark).filter("n_hit > 0"))
 
 
 def byte_bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
