@@ -10,14 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.functions.columns import safe_ratio
@@ -201,34 +200,50 @@ def with_next_close(m: DataFrame) -> DataFrame:
                     (F.lead("close_price").over(w) > F.col("close_price")).alias("actual_up"))
 
 
-def fit_direction(rows: DataFrame) -> PipelineModel | float:
-    """A logistic model of ``actual_up``; rows of one outcome only, or none, give a constant.
+@dataclass(frozen=True)
+class DirectionModel:
+    """Log-odds of a higher close: a base and, for each input, its mean, spread and weight."""
 
-    Inputs are scaled by the training rows and held within three deviations, so that
-    levels never seen in training cannot drive a forecast.  A NULL counts as the mean.
+    base: float
+    inputs: dict[str, tuple[float, float, float]] = field(default_factory=dict)
+
+    def probability_up(self) -> Column:
+        """The forecast as a column expression over the inputs."""
+        odds = F.lit(self.base)
+        for name, (mean, spread, weight) in self.inputs.items():
+            odds = odds + scaled_input(name, mean, spread) * weight
+        return 1 / (1 + F.exp(-odds))
+
+
+def scaled_input(name: str, mean: float, spread: float) -> Column:
+    """Deviations from the mean, held within three, so that levels never seen in training cannot drive a forecast.
+
+    A NULL counts as the mean.
     """
+    deviations = F.coalesce((F.col(name).cast("double") - mean) / spread, F.lit(0.0))
+    return F.greatest(F.lit(-3.0), F.least(F.lit(3.0), deviations))
+
+
+def fit_direction(rows: DataFrame) -> DirectionModel:
+    """A logistic model of ``actual_up``; rows of one outcome only give its certainty, and none an even chance."""
     rows = rows.filter("actual_up IS NOT NULL")
     stats = rows.agg(F.avg(F.col("actual_up").cast("int")).alias("share"),
                      *[f(c).alias(f"{name}_{c}") for c in FORECAST_INPUTS
                        for name, f in (("mean", F.avg), ("sd", F.stddev_samp))]).first()
     if stats["share"] in (None, 0.0, 1.0):
-        return 0.5 if stats["share"] is None else stats["share"]
-    scaled = [f"CAST(greatest(-3, least(3, coalesce(({c} - {stats[f'mean_{c}'] or 0.0!r}D) / "
-              f"{stats[f'sd_{c}'] or 1.0!r}D, 0))) AS DOUBLE) AS scaled_{c}" for c in FORECAST_INPUTS]
-    steps = [SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"),
-             VectorAssembler(inputCols=[f"scaled_{c}" for c in FORECAST_INPUTS], outputCol="inputs"),
-             LogisticRegression(featuresCol="inputs", labelCol="label", regParam=0.001)]
-    return Pipeline(stages=steps).fit(rows.withColumn("label", F.col("actual_up").cast("double")))
+        return DirectionModel({None: 0.0, 0.0: -math.inf, 1.0: math.inf}[stats["share"]])
+    scales = {c: (stats[f"mean_{c}"] or 0.0, stats[f"sd_{c}"] or 1.0) for c in FORECAST_INPUTS}
+    scaled = rows.select(F.col("actual_up").cast("double").alias("label"),
+                         array_to_vector(F.array(*(scaled_input(c, *scales[c]) for c in FORECAST_INPUTS))).alias("features"))
+    model = LogisticRegression(regParam=0.001).fit(scaled)
+    weights = zip(FORECAST_INPUTS, model.coefficients.toArray().tolist())
+    return DirectionModel(model.intercept, {c: (*scales[c], weight) for c, weight in weights})
 
 
-def forecast_direction(rows: DataFrame, model: PipelineModel | float) -> DataFrame:
+def forecast_direction(rows: DataFrame, model: DirectionModel) -> DataFrame:
     """``ticker, date, probability_up, predicted_up, actual_up`` for every row."""
-    if isinstance(model, PipelineModel):
-        scored = model.transform(rows).withColumn("probability_up", vector_to_array("probability")[1])
-    else:
-        scored = rows.withColumn("probability_up", F.lit(float(model)))
-    return scored.select("ticker", "date", "probability_up", (F.col("probability_up") >= 0.5).alias("predicted_up"),
-                         "actual_up")
+    return rows.withColumn("probability_up", model.probability_up()).select(
+        "ticker", "date", "probability_up", (F.col("probability_up") >= 0.5).alias("predicted_up"), "actual_up")
 
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:

@@ -531,10 +531,9 @@ def next_day_direction(spark, root, since: dt.date = FORECAST_SINCE):
     wh = warehouse_for(spark, root)
     rows = portfolio.with_next_close(refresh.market_view_of(wh))
     model = portfolio.fit_direction(rows.filter(F.col("next_date") < F.lit(since)))
-    if not isinstance(model, float):
-        saved = wh.path("models", "next_day_direction")
-        model.write().overwrite().save(saved)
-        model = portfolio.PipelineModel.load(saved)  # the fitted one still holds its session, tasks can't take it
+    wh.write(spark.createDataFrame(
+        [("base", None, None, model.base), *((c, *x) for c, x in model.inputs.items())],
+        "input string, mean double, spread double, weight double"), "models", "next_day_direction")
     forecasts = wh.write(portfolio.forecast_direction(rows.filter(F.col("date") >= F.lit(since)), model),
                          "marts", "next_day_direction")
     wh.write(portfolio.forecast_quality(forecasts), "quality", "next_day_direction")
