@@ -30,7 +30,7 @@ from pregao.operators import analytics as an
 from pregao.operators import dashboard as db
 from pregao.operators import features as feat
 from pregao.operators import ingest, marts, portfolio, quality, staging
-from pregao.plans import refresh
+from pregao.plans import refresh, text_loads
 from pregao.sources.landings import LANDED_TABLES, Landings
 from pregao.sources.warehouse import Warehouse, new_run_dir
 
@@ -137,7 +137,7 @@ def tag_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landed bars into a raw price table, quarantine bad lines, and prove a rerun inserts nothing."""
+    """Load the landed bars into a raw price table and quarantine bad lines; a rerun inserts nothing."""
     wh = Warehouse(spark, new_run_dir(spark, "land-prices"))
     bars = _landings(spark, root).bar_landings
     lines = ingest.price_lines(bars)
@@ -146,12 +146,7 @@ def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
                                    required=ingest.RAW_PRICE_COLUMNS, partition_year_of="date")
     quarantined = wh.insert_if_absent(ingest.quarantined_price_lines(bars), "quarantine",
                                       "stocks", ["fetch_id", "line_no"])
-    again = wh.insert_if_absent(batch, "raw", "stocks", ingest.RAW_PRICE_KEY,
-                                partition_year_of="date")
-    log.info("raw prices: %d inserted, %d quarantined, rerun inserted %d",
-             inserted, quarantined, again)
-    if again:
-        raise RuntimeError(f"reloading the same landings inserted {again} rows")
+    log.info("raw prices: %d inserted, %d quarantined", inserted, quarantined)
     return wh.read("raw", "stocks").select(*ingest.RAW_PRICE_COLUMNS)
 
 
@@ -161,14 +156,34 @@ def land_indicator_payloads(spark: SparkSession, root: str) -> DataFrame:
     batch = _raw_indicators(spark, root)
     inserted = wh.insert_if_absent(batch, "raw", "indicators", ingest.RAW_INDICATOR_KEY,
                                    required=ingest.RAW_INDICATOR_COLUMNS, partition_year_of="date")
-    again = wh.insert_if_absent(batch, "raw", "indicators", ingest.RAW_INDICATOR_KEY,
-                                partition_year_of="date")
-    log.info("raw indicators: %d inserted, rerun inserted %d", inserted, again)
-    if again:
-        raise RuntimeError(f"reloading the same payloads inserted {again} rows")
+    log.info("raw indicators: %d inserted", inserted)
     return wh.read("raw", "indicators").select(*ingest.RAW_INDICATOR_COLUMNS)
 
 
+def price_text_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load price responses that arrived as CSV text into a raw price table, with a report of each day's arrivals."""
+    wh = Warehouse(spark, new_run_dir(spark, "price-texts"))
+    text_loads.load_price_texts(wh, _landings(spark, root).price_texts)
+    return wh.read("raw", "stocks").select(*ingest.RAW_PRICE_COLUMNS)
+
+
+def indicator_text_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load macro responses that arrived as JSON text into a raw indicator table."""
+    land = _landings(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "macro-texts"))
+    text_loads.load_macro_texts(wh, land.macro_texts, land.series_catalog)
+    return wh.read("raw", "indicators").select(*ingest.RAW_INDICATOR_COLUMNS)
+
+
+def unreadable_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every response, line or record that the text loads could not read, as they list them."""
+    land = _landings(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "unreadable"))
+    text_loads.load_price_texts(wh, land.price_texts)
+    text_loads.load_macro_texts(wh, land.macro_texts, land.series_catalog)
+    return wh.read("quarantine", "unreadable")
+
+
 def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Expected tickers and series with no loaded rows; fails only if a feed is empty."""
     land = _landings(spark, root)

@@ -191,17 +191,19 @@ def run_quality_suite(wh: Warehouse, today: dt.date) -> DataFrame:
 
 def full_refresh(spark: SparkSession, landing_root: str, warehouse_root: str, as_of: dt.date,
                  start_date: dt.date = staging.DEFAULT_START, run_ts: dt.datetime | None = None,
-                 on_gate_failure: str = "raise", feeds: tuple[str, ...] = FEEDS) -> RefreshResult:
+                 on_gate_failure: str = "raise", feeds: tuple[str, ...] = FEEDS,
+                 source: type[Landings] = Landings) -> RefreshResult:
     """Rebuild the whole warehouse from all landings, overwriting every table.
 
-    ``feeds`` limits the raw load to one feed; the other keeps the raw table it has.
+    ``feeds`` limits the raw load to one feed; the other keeps the raw table it has.  ``source`` says how the
+    folder is read: as parsed tables, or as text responses (:class:`pregao.sources.responses.TextLandings`).
 
     Raw loads, seeds, the backfill gate, staging, features, dimensions, the
     fact partitioned by year, and the quality suite.  ``on_gate_failure`` is
     ``"raise"`` (stop the run) or ``"warn"`` (log, keep the verdict, go on).
     """
     wh = Warehouse(spark, warehouse_root)
-    landings = Landings(spark, landing_root)
+    landings = source(spark, landing_root)
     (n_prices, n_ind), _ = concurrently(lambda: load_raw(wh, landings, feeds=feeds),
                                         lambda: load_seeds(wh, landings))
     gate = wh.write(quality.backfill_gate(wh.read("raw", "stocks"), wh.read("raw", "indicators")),

@@ -79,6 +79,20 @@ PREFIX_RULES_SCHEMA = T.StructType([
     T.StructField("subsector", T.StringType()),
 ])
 
+PRICE_TEXTS_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+MACRO_TEXTS_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("series_code", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "bar_landings": BAR_LANDINGS_SCHEMA,
     "series_payloads": SERIES_PAYLOADS_SCHEMA,
@@ -126,6 +140,16 @@ class Landings:
         """Responses of a collector that the exchange-rate service never answered."""
         return self.spark.read.schema(SERIES_PAYLOADS_SCHEMA).parquet(landing_path(self.root, "outage_payloads"))
 
+    @property
+    def price_texts(self) -> DataFrame:
+        """Price responses as the CSV text that was sent."""
+        return self.spark.read.schema(PRICE_TEXTS_SCHEMA).parquet(landing_path(self.root, "price_texts"))
+
+    @property
+    def macro_texts(self) -> DataFrame:
+        """Macro-series responses as the JSON text that was sent."""
+        return self.spark.read.schema(MACRO_TEXTS_SCHEMA).parquet(landing_path(self.root, "macro_texts"))
+
     @property
     def fx_bars(self) -> DataFrame:
         return self.table("fx_bars")

@@ -15,7 +15,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -130,6 +131,27 @@ class Warehouse:
         self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(
             self.path(layer, name))
 
+    @contextmanager
+    def set_aside(self, df: DataFrame, name: str) -> Iterator[DataFrame]:
+        """A written copy of ``df`` that lasts as long as the block.
+
+        For rows that several writes need, or that come from a table about to be overwritten.
+        """
+        folder = self._new_staging(name)
+        try:
+            df.write.parquet(folder)
+            yield self.spark.read.schema(df.schema).parquet(folder)
+        finally:
+            self._discard(folder)
+
+    def _new_staging(self, name: str) -> str:
+        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+
+    def _discard(self, staging: str) -> None:
+        """Remove a staging folder that this call's caller has just written."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def insert_if_absent(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
                          required: Iterable[str] = (), partition_year_of: str | None = None) -> int:
         """Append the batch rows whose key the table does not hold yet; return how many.
@@ -145,18 +167,22 @@ class Warehouse:
         target = self.path(layer, name)
         if not (target in self._schemas or table_exists(self.spark, target)):
             return self.write_counted(batch, target, "append", partition_year_of)
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        metrics = self._write_observed(batch, staging, "errorifexists", partition_year_of, keep_schema=False)
-        if not metrics["rows"]:
-            return 0
-        known = self._schemas.get(target)
-        # The files to read are listed here, so the append does not change what the join sees.
-        stored = (self.spark.read.schema(known).parquet(target) if known is not None
-                  else self.spark.read.parquet(target))
-        bounds = (metrics.get("lo"), metrics.get("hi"))
-        fresh = self._read_path(staging).join(_key_slice(stored, keys, partition_year_of, bounds), list(keys),
-                                              "left_anti")
-        return self.write_counted(fresh.select(*batch.columns), target, "append", partition_year_of)
+        staging = self._new_staging(name)
+        try:
+            metrics = self._write_observed(batch, staging, "errorifexists", partition_year_of, keep_schema=False)
+            if not metrics["rows"]:
+                return 0
+            known = self._schemas.get(target)
+            # The files to read are listed here, so the append does not change what the join sees.
+            stored = (self.spark.read.schema(known).parquet(target) if known is not None
+                      else self.spark.read.parquet(target))
+            bounds = (metrics.get("lo"), metrics.get("hi"))
+            fresh = self._read_path(staging).join(_key_slice(stored, keys, partition_year_of, bounds), list(keys),
+                                                  "left_anti")
+            return self.write_counted(fresh.select(*batch.columns), target, "append", partition_year_of)
+        finally:
+            self._schemas.pop(staging, None)
+            self._discard(staging)
 
     def _read_path(self, path: str) -> DataFrame:
         known = self._schemas.get(path)
