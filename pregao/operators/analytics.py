@@ -80,13 +80,13 @@ def latest_date(m: DataFrame):
     return m.agg(F.max("date")).first()[0]
 
 
-def latest_rows(m: DataFrame) -> DataFrame:
-    """Rows dated on the global maximum date of ``m``.
+def latest_rows(m: DataFrame, latest: dt.date | None = None) -> DataFrame:
+    """Rows dated on the global maximum date of ``m``, which is looked up unless given.
 
     The date is fetched first, so the filter is a literal that prunes the
     fact to one year partition.
     """
-    latest = latest_date(m)
+    latest = latest or latest_date(m)
     if latest is None:
         return m.limit(0)
     return m.filter((F.col("year") == latest.year) & (F.col("date") == F.lit(latest)))
@@ -105,9 +105,9 @@ def date_range_info(m: DataFrame) -> DataFrame:
     ).withColumn("years_of_data", F.datediff("max_date", "min_date") / F.lit(365.25))
 
 
-def market_summary(m: DataFrame) -> DataFrame:
+def market_summary(m: DataFrame, latest: dt.date | None = None) -> DataFrame:
     """Snapshot of the latest date; NULL means become 0."""
-    return latest_rows(m).agg(
+    return latest_rows(m, latest).agg(
         F.countDistinct("ticker").alias("total_stocks"),
         F.coalesce(F.avg("daily_return") * 100.0, F.lit(0.0)).alias("avg_daily_return"),
         F.coalesce(F.avg("volatility_30d") * 100.0, F.lit(0.0)).alias("avg_volatility"),
@@ -117,11 +117,11 @@ def market_summary(m: DataFrame) -> DataFrame:
     )
 
 
-def top_movers(m: DataFrame, n: int = 10, direction: str = "gainers") -> DataFrame:
+def top_movers(m: DataFrame, n: int = 10, direction: str = "gainers", latest: dt.date | None = None) -> DataFrame:
     """The n largest (gainers) or smallest (losers) daily returns on the latest date."""
     ret = F.col("daily_return")
     order = ret.asc() if direction == "losers" else ret.desc()
-    return (latest_rows(m).filter(ret.isNotNull())
+    return (latest_rows(m, latest).filter(ret.isNotNull())
             .orderBy(order, F.col("ticker").asc())
             .limit(n)
             .select("ticker", "company_name", "sector", "close_price",
@@ -178,13 +178,13 @@ def sector_macro_correlation(m: DataFrame, as_of: dt.date, days: int = 252) -> D
 # ---------------------------------------------------------------- multi-year and as-of
 
 
-def _horizon_snapshot(m: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def _horizon_snapshot(m: DataFrame, horizons: Sequence[int], latest: dt.date | None) -> DataFrame:
     """Per ticker with a bar on the latest date: current close and the as-of close per horizon.
 
     One grouped pass: for each horizon the as-of date and price are
     ``max``/``max_by`` over the rows dated on or before the cutoff.
     """
-    latest = latest_date(m)
+    latest = latest or latest_date(m)
     with_latest = m.withColumn("_latest", F.lit(latest).cast("date"))
     aggs = [F.max("date").alias("_last_date"),
             F.max_by("close_price", "date").alias("current_price"),
@@ -204,18 +204,18 @@ def _horizon_return(current: Column, past: Column) -> Column:
     return round_half_up(F.try_divide(_dbl(current) - _dbl(past), _dbl(past)) * 100.0, 2)
 
 
-def multi_year_returns(m: DataFrame, horizons: Sequence[int] = HORIZON_YEARS) -> DataFrame:
+def multi_year_returns(m: DataFrame, horizons: Sequence[int] = HORIZON_YEARS, latest: dt.date | None = None) -> DataFrame:
     """Latest close against the last close on or before 1, 3, 5 and 10 years earlier."""
-    snap = _horizon_snapshot(m, horizons)
+    snap = _horizon_snapshot(m, horizons, latest)
     return snap.select(
         "ticker", "company_name", "sector", "current_price",
         *[_horizon_return(F.col("current_price"), F.col(f"_asof_price_{k}")).alias(f"return_{k}y")
           for k in horizons])
 
 
-def horizon_price_audit(m: DataFrame, horizons: Sequence[int] = HORIZON_YEARS) -> DataFrame:
+def horizon_price_audit(m: DataFrame, horizons: Sequence[int] = HORIZON_YEARS, latest: dt.date | None = None) -> DataFrame:
     """The cutoff, as-of date and as-of price behind each multi-year return."""
-    snap = _horizon_snapshot(m, horizons)
+    snap = _horizon_snapshot(m, horizons, latest)
     rows = F.array(*[F.struct(
         F.lit(k).alias("horizon_years"),
         _years_back(F.col("_latest"), k).alias("cutoff_date"),
@@ -465,13 +465,14 @@ def monthly_returns_heatmap(m: DataFrame, tickers=None) -> DataFrame:
 
 
 def stock_screener(m: DataFrame, sectors: Sequence[str] | None = None, min_return: float = -50,
-                   max_volatility: float = 100, market_caps: Sequence[str] | None = None) -> DataFrame:
+                   max_volatility: float = 100, market_caps: Sequence[str] | None = None,
+                   latest: dt.date | None = None) -> DataFrame:
     """Latest-date snapshot filtered by sector, monthly return, volatility and cap category.
 
     A numeric filter at its default value is off, so NULLs pass it.  Sorted by
     monthly return descending with NULLs first, then ticker.
     """
-    rows = latest_rows(m).select(
+    rows = latest_rows(m, latest).select(
         "ticker", "company_name", "sector", "market_cap_category", "close_price",
         pct("monthly_return").alias("monthly_return_pct"),
         pct("volatility_30d").alias("volatility_pct"))

@@ -5,7 +5,8 @@ Every price feature is a column of **one** frame over one window spec,
 ticker, sorts once, and evaluates all lags and sliding frames in a single
 Window operator.  A ticker holds at most one row per calendar day, so a window
 partition is bounded by the length of the history, not by the data volume.
-Only the cross-sectional volatility percentile reshuffles, by date.
+Only the cross-sectional volatility percentile reshuffles: by date, or by date and level of
+volatility where a date has very many tickers.
 
 Horizons count rows, not days, and bars on exchange holidays still count:
 features are computed before non-trading days are dropped from the fact.
@@ -50,7 +51,12 @@ def _k_row_return(close: Column, k: int, w) -> Column:
 
 
 def price_features(prices: DataFrame) -> DataFrame:
-    """Staged prices plus every return and volatility feature, one row per (ticker, date).
+    """Staged prices plus every return and volatility feature, one row per (ticker, date)."""
+    return volatility_percentile(bar_features(prices))
+
+
+def bar_features(prices: DataFrame) -> DataFrame:
+    """The features that need only the ticker's own bars: all but the volatility percentile.
 
     ``is_first_bar`` marks each ticker's first row, which has no volatility
     row and takes no part in the percentile ranking.
@@ -76,7 +82,7 @@ def price_features(prices: DataFrame) -> DataFrame:
           for name, n in MEAN_RETURN_WINDOWS.items()],
     ).drop("_same_year")
     features = features.withColumn("annualized_volatility", annualize(F.col("volatility_30d")))
-    return volatility_percentile(features)
+    return features.withColumns({c: F.when(~F.col("is_first_bar"), F.col(c)) for c in VOLATILITY_COLUMNS[:-1]})
 
 
 def volatility_percentile(features: DataFrame) -> DataFrame:
@@ -89,10 +95,30 @@ def volatility_percentile(features: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("date", "is_first_bar").orderBy(F.col("volatility_30d").asc_nulls_first())
     pr = F.percent_rank().over(w)
-    out = features.withColumn("volatility_percentile", F.when(~F.col("is_first_bar"), pr))
-    for c in VOLATILITY_COLUMNS:
-        out = out.withColumn(c, F.when(~F.col("is_first_bar"), F.col(c)))
-    return out
+    return features.withColumn("volatility_percentile", F.when(~F.col("is_first_bar"), pr))
+
+
+def spread_volatility_percentile(features: DataFrame) -> DataFrame:
+    """The same percentile where a date has more tickers than one task should rank.
+
+    Volatility falls into levels a twentieth of a percent wide.  A row's rank is its rank in its level plus
+    the rows in all levels below, which are counted first.  Missing and zero volatility are ties however many
+    rows have them, so those rows are dealt out by ticker.  ``features`` is read twice and should be a written table.
+    """
+    volatility = F.col("volatility_30d")
+    tied = volatility.isNull() | (volatility <= 0)
+    level = F.when(volatility.isNull(), -(1 << 30)).when(volatility <= 0, 1 - (1 << 30)).otherwise(F.floor(F.log(volatility) * 2000))
+    rows = features.withColumns({"_level": F.when(~F.col("is_first_bar"), level.cast("int")),
+                                 "_share": F.when(tied, F.pmod(F.hash("ticker"), F.lit(256))).otherwise(0)})
+    place = ["date", "_level", "_share"]
+    by_date = Window.partitionBy("date")
+    counts = rows.filter("_level IS NOT NULL").groupBy(*place).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *place, F.sum("_rows").over(by_date).alias("_all"),
+        F.coalesce(F.sum("_rows").over(by_date.orderBy("_level").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"))
+    rank = F.rank().over(Window.partitionBy(*place).orderBy(volatility)) - 1 + F.col("_below")
+    percentile = F.when(F.col("_all") > 1, rank / (F.col("_all") - 1)).when(F.col("_all") == 1, 0.0)
+    return rows.join(counts, place, "left").withColumn("volatility_percentile", percentile).select(
+        *features.columns, "volatility_percentile")
 
 
 def stock_returns(features: DataFrame) -> DataFrame:

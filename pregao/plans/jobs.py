@@ -109,6 +109,11 @@ def _m(spark: SparkSession, root: str) -> DataFrame:
     return refresh.market_view_of(warehouse_for(spark, root))
 
 
+def _latest(spark: SparkSession, root: str) -> dt.date | None:
+    """The fact's last date, from the bounds its writes noted."""
+    return refresh.high_water(warehouse_for(spark, root))
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_for(spark, root).read("marts", "fact_daily_market")
 
@@ -429,11 +434,11 @@ def date_range_info(spark, root):
 
 
 def market_summary(spark, root):
-    return an.market_summary(_m(spark, root))
+    return an.market_summary(_m(spark, root), _latest(spark, root))
 
 
 def top_movers(spark, root, n: int = 10, direction: str = "gainers"):
-    return an.top_movers(_m(spark, root), n, direction)
+    return an.top_movers(_m(spark, root), n, direction, _latest(spark, root))
 
 
 def sector_performance(spark, root, days: int = 30, as_of: dt.date = AS_OF):
@@ -453,7 +458,7 @@ def sector_macro_correlation(spark, root, days: int = 252, as_of: dt.date = AS_O
 
 
 def multi_year_returns(spark, root):
-    return an.multi_year_returns(_m(spark, root))
+    return an.multi_year_returns(_m(spark, root), latest=_latest(spark, root))
 
 
 def cumulative_returns(spark, root, as_of: dt.date = AS_OF):
@@ -512,7 +517,7 @@ def comparative_performance(spark, root, sector: str = COMPARED_SECTOR, as_of: d
 def stock_screener(spark, root, sectors=SCREENER_SECTORS, min_return: float = -5,
                    max_volatility: float = 100, market_caps=None):
     return an.stock_screener(_m(spark, root), list(sectors), min_return, max_volatility,
-                             market_caps)
+                             market_caps, _latest(spark, root))
 
 
 def rate_sensitive_stocks(spark, root, min_corr: float = 0.1):
@@ -636,11 +641,11 @@ def _sections(parts: dict[str, DataFrame]) -> DataFrame:
 
 def market_overview_page(spark, root, as_of: dt.date = AS_OF):
     """The overview screen in one plan: summary, top gainers and losers, per-stock year statistics."""
-    m = _m(spark, root)
+    m, latest = _m(spark, root), _latest(spark, root)
     return _sections({
-        "market_summary": an.market_summary(m),
-        "top_gainers": an.top_movers(m, 10, "gainers"),
-        "top_losers": an.top_movers(m, 10, "losers"),
+        "market_summary": an.market_summary(m, latest),
+        "top_gainers": an.top_movers(m, 10, "gainers", latest),
+        "top_losers": an.top_movers(m, 10, "losers", latest),
         "period_stats": db.period_stats(m, as_of, "1Y"),
     })
 
@@ -651,7 +656,7 @@ def historical_analysis_page(spark, root, as_of: dt.date = AS_OF):
     crisis = an.crisis_periods_performance(m, _landings(spark, root).market_periods)
     regimes = an.selic_regime_performance(m)
     return _sections({
-        "rank_by_horizon": db.rank_by_horizon(an.multi_year_returns(m), "return_1y", 10),
+        "rank_by_horizon": db.rank_by_horizon(an.multi_year_returns(m, latest=_latest(spark, root)), "return_1y", 10),
         "monthly_seasonality": db.monthly_seasonality(an.monthly_returns_heatmap(m)),
         "worst_drawdowns": db.worst_drawdowns(an.max_drawdowns(m), 15),
         "regime_matrix": db.regime_matrix(regimes),
@@ -731,4 +736,4 @@ def coverage_by_ticker(spark, root):
 
 
 def horizon_price_audit(spark, root):
-    return an.horizon_price_audit(_m(spark, root))
+    return an.horizon_price_audit(_m(spark, root), latest=_latest(spark, root))

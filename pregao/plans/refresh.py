@@ -14,6 +14,7 @@ Layout of a warehouse folder::
     features/price_features                 all price features in one frame
     features/int_stock_returns, features/int_stock_volatility,
     features/int_market_indicators
+    features/recent_prices                  staged prices that coming features need, kept by daily runs
     marts/dim_date, marts/dim_stock, marts/dim_indicator
     marts/fact_daily_market                 partitioned by year
     quality/backfill_gate, quality/quality_suite, quality/runs
@@ -23,8 +24,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,6 +43,8 @@ log = logging.getLogger(__name__)
 HISTORY_ROWS = max(*feat.RETURN_LAGS.values(), *(n + 1 for n in feat.VOLATILITY_WINDOWS.values()),
                    *(n + 1 for n in feat.MEAN_RETURN_WINDOWS.values()))
 EMPTY_FACT_HIGH_WATER = dt.date(1900, 1, 1)
+# The staged prices that the features of coming dates depend on.
+RECENT_PRICES = ("features", "recent_prices")
 
 
 @dataclass
@@ -87,6 +91,10 @@ def concurrently(*steps):
 
 
 FEEDS = ("prices", "indicators")
+#: Tickers that one task may rank on a date.
+RANKED_TOGETHER = 1_000_000
+#: Calendar days that every daily response covers again, so the next run makes up for one that stopped.
+LOOKBACK_DAYS = 5
 
 
 def load_prices(wh: Warehouse, bars: DataFrame, mode: str = "overwrite") -> int:
@@ -132,6 +140,28 @@ def load_seeds(wh: Warehouse, landings: Landings) -> tuple[int, int]:
                                     "indicator_metadata", ["indicator_code"])))
 
 
+def many_tickers(prices: DataFrame) -> bool:
+    """Whether a date may have more tickers than one task should rank."""
+    return (prices.agg(F.approx_count_distinct("ticker")).first()[0] or 0) > RANKED_TOGETHER
+
+
+@contextmanager
+def ranked_features(wh: Warehouse, features: DataFrame) -> Iterator[DataFrame]:
+    """Bar features with their volatility percentile, written for the duration of a block."""
+    with wh.set_aside(features, "bar-features") as features:
+        rank = feat.spread_volatility_percentile if many_tickers(features) else feat.volatility_percentile
+        with wh.set_aside(rank(features), "ranked-features") as ranked:
+            yield ranked
+
+
+def write_price_features(wh: Warehouse, prices: DataFrame) -> DataFrame:
+    """The table of all price features."""
+    if not many_tickers(prices):
+        return wh.write(feat.price_features(prices), "features", "price_features", partition_year_of="date")
+    with ranked_features(wh, feat.bar_features(prices)) as features:
+        return wh.write(features, "features", "price_features", partition_year_of="date")
+
+
 def build_models(wh: Warehouse, landings: Landings, as_of: dt.date,
                  start_date: dt.date = staging.DEFAULT_START,
                  run_ts: dt.datetime | None = None) -> DataFrame:
@@ -141,6 +171,7 @@ def build_models(wh: Warehouse, landings: Landings, as_of: dt.date,
     table and dimensions; then the published feature tables and the fact.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    forget_recent_prices(wh)
     stg, stg_ind, cal = concurrently(
         lambda: wh.write(staging.clean_prices(wh.read("raw", "stocks"), as_of, start_date),
                          "staging", "stg_stocks", partition_year_of="date"),
@@ -148,8 +179,7 @@ def build_models(wh: Warehouse, landings: Landings, as_of: dt.date,
                                                   start_date), "staging", "stg_indicators"),
         lambda: wh.write(marts.dim_date(landings.holidays), "marts", "dim_date"))
     pf, macro, stocks, _ = concurrently(
-        lambda: wh.write(feat.price_features(stg), "features", "price_features",
-                         partition_year_of="date"),
+        lambda: write_price_features(wh, stg),
         lambda: wh.write(feat.market_indicators(stg_ind), "features", "int_market_indicators"),
         lambda: wh.write(marts.dim_stock(stg, landings.prefix_rules,
                                          wh.read("seeds", "stock_metadata"), run_ts),
@@ -222,7 +252,18 @@ def fact_high_water(fact: DataFrame) -> dt.date:
     top = fact.agg(F.max("date_id")).first()[0]
     if top is None:
         return EMPTY_FACT_HIGH_WATER
-    return dt.date(top // 10000, top // 100 % 100, top % 100)
+    return _date_of(top)
+
+
+def high_water(wh: Warehouse) -> dt.date | None:
+    """The stored fact's last date, from the bounds its writes noted; None where the fact is empty."""
+    noted = wh.bounds("marts", "fact_daily_market")
+    mark = _date_of(noted[1]) if noted else fact_high_water(wh.read("marts", "fact_daily_market"))
+    return None if mark == EMPTY_FACT_HIGH_WATER else mark
+
+
+def _date_of(date_id: int) -> dt.date:
+    return dt.date(date_id // 10000, date_id // 100 % 100, date_id % 100)
 
 
 def feature_history(stg: DataFrame, high_water: dt.date) -> DataFrame:
@@ -244,16 +285,38 @@ def feature_history(stg: DataFrame, high_water: dt.date) -> DataFrame:
     return tail.unionByName(year_so_far).distinct().unionByName(after)
 
 
-def stage_new_prices(wh: Warehouse, as_of: dt.date, start_date: dt.date = staging.DEFAULT_START) -> int:
-    """Append the cleaned raw rows whose key staging lacks; returns rows added.
+def unstaged_prices(wh: Warehouse, as_of: dt.date, start_date: dt.date = staging.DEFAULT_START,
+                    since: dt.date | None = None) -> DataFrame:
+    """The cleaned raw rows, dated ``since`` or later, whose key staging lacks.
 
     Which run loaded a row does not matter, so late bars arrive and a run that stopped
-    after its raw load is made up for.  Only the key columns of both tables are compared.
+    after its raw load is made up for.  Only the key columns are compared, in the years from ``since`` on.
+    """
+    def recent(layer: str, name: str) -> DataFrame:
+        rows = wh.read(layer, name, keep_partition=True)
+        if since is not None and "year" in rows.columns:
+            rows = rows.filter((F.col("year") >= since.year) & (F.col("date") >= F.lit(since)))
+        return rows.drop("year")
+
+    stored = recent("staging", "stg_stocks").select(*ingest.RAW_PRICE_KEY)
+    missing = recent("raw", "stocks").join(stored, list(ingest.RAW_PRICE_KEY), "left_anti")
+    return staging.clean_prices(missing, as_of, start_date)
+
+
+def recent_prices(wh: Warehouse, mark: dt.date) -> DataFrame:
+    """What :func:`feature_history` gives for the staged prices, as the last run left it.
+
+    Without such a table (after a rebuild or a repair) the staged history is read once.
     """
-    stored = wh.read("staging", "stg_stocks").select(*ingest.RAW_PRICE_KEY)
-    missing = wh.read("raw", "stocks").join(stored, list(ingest.RAW_PRICE_KEY), "left_anti")
-    return wh.insert_if_absent(staging.clean_prices(missing, as_of, start_date), "staging",
-                               "stg_stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
+    if wh.exists(*RECENT_PRICES) and (kept := wh.read(*RECENT_PRICES)).take(1):
+        return kept
+    return feature_history(wh.read("staging", "stg_stocks"), mark)
+
+
+def forget_recent_prices(wh: Warehouse) -> None:
+    """Empty the table of recent prices, so that the next run reads the staged history again."""
+    if wh.exists(*RECENT_PRICES):
+        wh.truncate(*RECENT_PRICES)
 
 
 def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
@@ -263,61 +326,59 @@ def fact_incremental(wh: Warehouse, landings: Landings, as_of: dt.date,
     return extend_fact(wh, landings, as_of, start_date, run_ts)[1]
 
 
-def extend_dim_stock(wh: Warehouse, landings: Landings, stg: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Rebuild the stock dimension over the staged tickers; known tickers keep their id."""
+def extend_dim_stock(wh: Warehouse, landings: Landings, new: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Rebuild the stock dimension with the tickers of ``new`` prices; known tickers keep their id."""
+    known = wh.read("marts", "dim_stock")
+    dates = known.select("ticker", F.col("first_traded_date").alias("date")).unionByName(new.select("ticker", "date"))
     stocks = marts.dim_stock(None, landings.prefix_rules, wh.read("seeds", "stock_metadata"), run_ts,
-                             ids=wh.read("marts", "dim_stock").select("ticker", "stock_id"),
-                             tickers=marts.traded_tickers(stg))
-    return wh.write(_set_aside(wh, stocks, "dim_stock"), "marts", "dim_stock")
-
-
-def _set_aside(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
-    """A written copy of ``df``, so that a table it was read from can be overwritten."""
-    folder = f"{wh.root}/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return wh.spark.read.schema(df.schema).parquet(folder)
+                             ids=known.select("ticker", "stock_id"), tickers=marts.traded_tickers(dates))
+    with wh.set_aside(stocks, "dim_stock") as stocks:
+        return wh.write(stocks, "marts", "dim_stock")
 
 
 def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                 start_date: dt.date = staging.DEFAULT_START,
-                run_ts: dt.datetime | None = None) -> tuple[int, DataFrame]:
+                run_ts: dt.datetime | None = None, since: dt.date | None = None) -> tuple[int, DataFrame]:
     """Extend the fact with dates after its global high-water mark.
 
-    Returns the number of rows appended and the appended rows.
+    Returns the number of rows appended and the appended rows.  ``since`` is the earliest date of the bars
+    that came since the last run, where that is known.
 
     Rows dated on or before the mark are never added, even if new.  Known
     tickers keep their ``stock_id``; new ones are numbered after the earlier
     maximum.  Nothing is rewritten in proportion to history:
 
-    * staging receives only the cleaned raw rows whose key it lacks;
-    * the feature windows read the bounded history of :func:`feature_history`;
-    * the stock dimension keeps earlier ids; its tickers come from a grouped
-      scan of two staging columns, which shuffles one row per ticker and task;
+    * staging receives only the cleaned raw rows whose key it lacks, and only years from ``since`` on are compared;
+    * the feature windows read the table of recent prices, which each run brings up to date, and no older staging;
+    * the stock dimension keeps earlier ids and gains the tickers of new rows;
     * the feature tables receive the new dates' rows;
     * the macro table, bounded by calendar days, is rebuilt.
 
-    Every step can be repeated: a run that stopped half-way is completed by the next.  The
-    stock dimension is written before the fact, so no fact row has an id without a stock.
+    Every step can be repeated: a run that stopped half-way is completed when it runs again.  New rows reach
+    staging last, so until then they count as new.  The stock dimension is written before the fact, so no fact
+    row has an id without a stock.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    fact = wh.read("marts", "fact_daily_market")
-    hw = fact_high_water(fact)
-    stage_new_prices(wh, as_of, start_date)
-    stg = wh.read("staging", "stg_stocks")
+    hw = high_water(wh) or EMPTY_FACT_HIGH_WATER
+    with wh.set_aside(unstaged_prices(wh, as_of, start_date, since), "new-prices") as new:
+        stocks = extend_dim_stock(wh, landings, new, run_ts)
+        known = recent_prices(wh, hw)
+        both = known.unionByName(new.select(*known.columns)).dropDuplicates(ingest.RAW_PRICE_KEY)
+        with wh.set_aside(feature_history(both, hw), "recent-prices") as recent:
+            recent = wh.write(recent, *RECENT_PRICES)
+        wh.insert_if_absent(new, "staging", "stg_stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
     stg_ind = wh.write(staging.clean_indicators(wh.read("raw", "indicators"), as_of, start_date),
                        "staging", "stg_indicators")
     macro = wh.write(feat.market_indicators(stg_ind), "features", "int_market_indicators")
     cal = wh.read("marts", "dim_date")
-    stocks = extend_dim_stock(wh, landings, stg, run_ts)
-    new_features = _set_aside(
-        wh, feat.price_features(feature_history(stg, hw)).filter(F.col("date") > F.lit(hw)), "price_features")
-    concurrently(*(
-        lambda name=name, rows=rows: wh.insert_if_absent(rows, "features", name, ingest.RAW_PRICE_KEY,
-                                                         partition_year_of="date")
-        for name, rows in (("price_features", new_features), ("int_stock_returns", feat.stock_returns(new_features)),
-                           ("int_stock_volatility", feat.stock_volatility(new_features)))))
-    appended = marts.daily_market_fact(new_features, macro, cal, stocks, run_ts)
-    n = wh.write_counted(appended, wh.path("marts", "fact_daily_market"), "append", "date_id")
+    with ranked_features(wh, feat.bar_features(recent).filter(F.col("date") > F.lit(hw))) as new_features:
+        concurrently(*(
+            lambda name=name, rows=rows: wh.insert_if_absent(rows, "features", name, ingest.RAW_PRICE_KEY,
+                                                             partition_year_of="date")
+            for name, rows in (("price_features", new_features), ("int_stock_returns", feat.stock_returns(new_features)),
+                               ("int_stock_volatility", feat.stock_volatility(new_features)))))
+        appended = marts.daily_market_fact(new_features, macro, cal, stocks, run_ts)
+        n = wh.write_counted(appended, wh.path("marts", "fact_daily_market"), "append", "date_id")
     wh.write(marts.dim_indicator(stg_ind, landings.series_catalog, run_ts), "marts", "dim_indicator")
     log.info("fact_incremental: high-water %s, %d rows appended", hw, n)
     return n, (wh.read("marts", "fact_daily_market", keep_partition=True)
@@ -326,51 +387,66 @@ def extend_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                .drop("year"))
 
 
+def changed_rows(new: DataFrame, old: DataFrame, keys: list[str], ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or has otherwise, with ``change``: inserted or updated.
+
+    NULL equals NULL, and doubles within 1e-9 are equal.
+    """
+    before = old.select(*keys, F.struct(*new.columns).alias("_old"))
+    same = F.lit(True)
+    for name, kind in new.dtypes:
+        if name not in (*keys, *ignored):
+            a, b = F.col(name), F.col(f"_old.{name}")
+            same &= a.eqNullSafe(b) | (F.coalesce(F.abs(a - b) <= 1e-9, F.lit(False)) if kind == "double" else F.lit(False))
+    change = F.when(F.col("_old").isNull(), "inserted").when(~same, "updated")
+    return new.join(before, keys, "left").select(*new.columns, change.alias("change")).filter("change IS NOT NULL")
+
+
 def repair_fact(wh: Warehouse, landings: Landings, as_of: dt.date,
                 run_ts: dt.datetime | None = None) -> DataFrame:
     """Correct the fact up to its high-water mark for bars and macro values that arrived late.
 
-    Loads what is new, computes the features again (a late bar shifts later returns and other
-    tickers' percentiles) and compares the result with the stored fact.  Only year partitions with
-    a difference are rewritten; equal rows stay as they are, stock ids too.  Returns the
-    corrected rows with ``change`` (inserted or updated).  A second run finds nothing to change.
+    Late bars name the tickers whose features are computed again.  Where these or the macro values differ from
+    the stored ones, all tickers of the date are ranked again and its fact rows compared.  Everything else stays
+    unread but for the year partitions concerned, and equal rows and stock ids stay as they are.  Returns the
+    corrected rows with ``change`` (inserted or updated).
+
+    New rows reach staging last, so a run that stopped is completed by the next; after that one finds nothing to change.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    stored = wh.read("marts", "fact_daily_market")
-    mark = fact_high_water(stored)
-    wh.insert_if_absent(ingest.land_price_bars(landings.bar_landings), "raw", "stocks", ingest.RAW_PRICE_KEY,
-                        partition_year_of="date")
+    mark = F.lit(high_water(wh) or EMPTY_FACT_HIGH_WATER)
+    key = ingest.RAW_PRICE_KEY
+    wh.insert_if_absent(ingest.land_price_bars(landings.bar_landings), "raw", "stocks", key, partition_year_of="date")
     wh.insert_if_absent(ingest.land_indicator_payloads(landings.series_payloads, landings.series_catalog),
                         "raw", "indicators", ingest.RAW_INDICATOR_KEY, partition_year_of="date")
-    stage_new_prices(wh, as_of)
-    stg = wh.read("staging", "stg_stocks")
     stg_ind = wh.write(staging.clean_indicators(wh.read("raw", "indicators"), as_of), "staging", "stg_indicators")
-    macro = wh.write(feat.market_indicators(stg_ind), "features", "int_market_indicators")
-    stocks = extend_dim_stock(wh, landings, stg, run_ts)
-    features = wh.write(feat.price_features(stg.filter(F.col("date") <= F.lit(mark))), "features", "price_features",
-                        partition_year_of="date")
-    wh.write(feat.stock_returns(features), "features", "int_stock_returns", partition_year_of="date")
-    wh.write(feat.stock_volatility(features), "features", "int_stock_volatility", partition_year_of="date")
-
-    right = marts.daily_market_fact(features, macro, wh.read("marts", "dim_date"), stocks, run_ts)
-    key = ["date_id", "stock_id"]
-    old = stored.select(*key, F.struct(*marts.FACT_COLUMNS).alias("_old"))
-    both = right.select(*key, F.struct(*marts.FACT_COLUMNS).alias("_new")).join(old, key, "left")
-    same = F.lit(True)
-    for name, kind in right.dtypes:
-        a, b = F.col(f"_new.{name}"), F.col(f"_old.{name}")
-        if name not in (*key, "created_at"):
-            same &= a.eqNullSafe(b) | (F.coalesce(F.abs(a - b) <= 1e-9, F.lit(False)) if kind == "double" else False)
-    change = F.when(F.col("_old").isNull(), "inserted").when(~same, "updated")
-    merged = _set_aside(wh, both.select(
-        change.alias("change"), F.when(change.isNotNull(), F.col("_new")).otherwise(F.col("_old")).alias("_row"))
-        .select("change", "_row.*"), "fact_repair")
-    corrected = merged.filter("change IS NOT NULL")
-    years = [r[0] for r in corrected.select((F.col("date_id") / 10000).cast("int")).distinct().collect()]
-    if years:
-        (merged.drop("change").withColumn("year", (F.col("date_id") / 10000).cast("int"))
-         .filter(F.col("year").isin(years)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(wh.path("marts", "fact_daily_market")))
+    stored = wh.read("features", "price_features")
+    own = [c for c in stored.columns if c != "volatility_percentile"]
+
+    with (wh.set_aside(unstaged_prices(wh, as_of), "new-prices") as new,
+          wh.set_aside(feat.market_indicators(stg_ind), "macro") as macro):
+        stocks = extend_dim_stock(wh, landings, new, run_ts)
+        tickers = new.filter(F.col("date") <= mark).select("ticker").distinct()
+        history = wh.read("staging", "stg_stocks").unionByName(new).dropDuplicates(key).filter(F.col("date") <= mark)
+        with wh.set_aside(feat.bar_features(history.join(tickers, "ticker", "left_semi")).select(*own), "late-features") as fresh:
+            moved = changed_rows(fresh, stored, key).select("date").unionByName(
+                changed_rows(macro, wh.read("features", "int_market_indicators"), ["date"]).select("date"))
+            # No more dates than the calendar has.
+            dates = [r.date for r in moved.filter(F.col("date") <= mark).distinct().collect()]
+            on_dates = F.col("date").isin(dates)
+            others = wh.read("features", "price_features", keep_partition=True).filter(
+                F.col("year").isin(sorted({d.year for d in dates})) & on_dates).join(tickers, "ticker", "left_anti").select(*own)
+            with ranked_features(wh, others.unionByName(fresh.filter(on_dates))) as features:
+                right = marts.daily_market_fact(features, macro, wh.read("marts", "dim_date"), stocks, run_ts)
+                fact = wh.read("marts", "fact_daily_market", keep_partition=True).filter(F.col("year").isin(sorted({d.year for d in dates})))
+                corrected = wh.write(changed_rows(right, fact, ["date_id", "stock_id"], ("created_at",)), "marts", "fact_corrections")
+                wh.replace_rows(corrected.drop("change"), "marts", "fact_daily_market", ["date_id", "stock_id"], "date_id")
+                for name, rows in (("int_stock_returns", feat.stock_returns(features)),
+                                   ("int_stock_volatility", feat.stock_volatility(features)), ("price_features", features)):
+                    wh.replace_rows(rows, "features", name, key, "date")
+        wh.write(macro, "features", "int_market_indicators")
+        forget_recent_prices(wh)
+        wh.insert_if_absent(new, "staging", "stg_stocks", key, partition_year_of="date")
     return corrected.join(stocks.select("stock_id", "ticker"), "stock_id").withColumn(
         "date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
 
@@ -409,7 +485,7 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
     run_ts = run_ts or end_of_day
     bars = _fetched_on(landings.bar_landings, run_day)
     prices = ingest.land_price_bars(bars)
-    n_prices = wh.insert_if_absent(prices, "raw", "stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
+    n_prices, earliest = wh.insert_batch(prices, "raw", "stocks", ingest.RAW_PRICE_KEY, partition_year_of="date")
     n_held = wh.insert_if_absent(ingest.quarantined_price_lines(bars), "quarantine", "stocks", ["fetch_id", "line_no"])
     payloads = _fetched_on(landings.series_payloads, run_day)
     indicators = ingest.land_indicator_payloads(payloads, landings.series_catalog)
@@ -421,7 +497,8 @@ def daily_refresh(wh: Warehouse, landings: Landings, run_day: dt.date,
               "lines_quarantined": n_held, "gate_status": verdict["status"], "fact_rows_appended": 0,
               "suite_failures": None}
     if verdict["status"] != "FAIL":
-        record["fact_rows_appended"] = extend_fact(wh, landings, run_day, run_ts=run_ts)[0]
+        since = min(run_day - dt.timedelta(days=LOOKBACK_DAYS), earliest or run_day)
+        record["fact_rows_appended"] = extend_fact(wh, landings, run_day, run_ts=run_ts, since=since)[0]
         record["suite_failures"] = _suite_failures(wh, run_day)
     _log_run(wh, record)
     return record

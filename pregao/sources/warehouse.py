@@ -12,6 +12,7 @@ anti-join reads only the target partitions spanned by the batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "year"
+#: Folder inside a table for the bounds of its writes; readers skip names with an underscore.
+BOUNDS = "_bounds"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -131,6 +134,26 @@ class Warehouse:
         self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(
             self.path(layer, name))
 
+    def bounds(self, layer: str, name: str) -> tuple | None:
+        """Least and greatest value of the column a table's years come from, without reading its rows.
+
+        Every write notes its own bounds beside the data.  None where no write did, or none had rows.
+        """
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{BOUNDS}")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        notes = [json.loads(f.getPath().getName()) for f in files.listStatus(folder)]
+        low, high = min(n[0] for n in notes), max(n[1] for n in notes)
+        return tuple(dt.date.fromisoformat(x) if isinstance(x, str) else x for x in (low, high))
+
+    def _note_bounds(self, path: str, low, high) -> None:
+        """An empty file whose name holds the bounds; equal ones fall together."""
+        values = [x.isoformat() if isinstance(x, dt.date) else x for x in (low, high)]
+        # A name must not hold a colon or quotes that a path would escape, so dates go as text in JSON.
+        note = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BOUNDS}", json.dumps(values, separators=(",", ":")))
+        note.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(note, True).close()
+
     @contextmanager
     def set_aside(self, df: DataFrame, name: str) -> Iterator[DataFrame]:
         """A written copy of ``df`` that lasts as long as the block.
@@ -152,9 +175,30 @@ class Warehouse:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def replace_rows(self, rows: DataFrame, layer: str, name: str, keys: Sequence[str], partition_year_of: str) -> None:
+        """Put ``rows`` in place of stored ones with equal keys, or add them.
+
+        Only the year partitions that the rows fall into are read and written again.
+        """
+        path, rows = self.path(layer, name), _with_partition_year(rows, partition_year_of)
+        span = rows.groupBy(PARTITION_COLUMN).agg(F.min(partition_year_of), F.max(partition_year_of)).collect()
+        if not span:
+            return
+        stored = self.read(layer, name, keep_partition=True).filter(F.col(PARTITION_COLUMN).isin([r[0] for r in span]))
+        merged = stored.join(rows.select(*keys), list(keys), "left_anti").select(*stored.columns).unionByName(
+            rows.select(*stored.columns))
+        with self.set_aside(merged, name) as merged:
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path)
+        self._note_bounds(path, min(r[1] for r in span), max(r[2] for r in span))
+
     def insert_if_absent(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
                          required: Iterable[str] = (), partition_year_of: str | None = None) -> int:
-        """Append the batch rows whose key the table does not hold yet; return how many.
+        """Append the batch rows whose key the table does not hold yet; return how many."""
+        return self.insert_batch(batch, layer, name, keys, required, partition_year_of)[0]
+
+    def insert_batch(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
+                     required: Iterable[str] = (), partition_year_of: str | None = None) -> tuple[int, dt.date | int | None]:
+        """As :meth:`insert_if_absent`; also returns the least value of the year column in the whole batch.
 
         The batch must already hold one row per key.  Stored rows are never
         replaced, so loading the same batch twice inserts nothing.  The batch is
@@ -166,12 +210,13 @@ class Warehouse:
             raise ValueError(f"batch for {name} lacks required columns {missing}")
         target = self.path(layer, name)
         if not (target in self._schemas or table_exists(self.spark, target)):
-            return self.write_counted(batch, target, "append", partition_year_of)
+            metrics = self._write_observed(batch, target, "append", partition_year_of)
+            return metrics["rows"], metrics.get("lo")
         staging = self._new_staging(name)
         try:
             metrics = self._write_observed(batch, staging, "errorifexists", partition_year_of, keep_schema=False)
             if not metrics["rows"]:
-                return 0
+                return 0, None
             known = self._schemas.get(target)
             # The files to read are listed here, so the append does not change what the join sees.
             stored = (self.spark.read.schema(known).parquet(target) if known is not None
@@ -179,7 +224,7 @@ class Warehouse:
             bounds = (metrics.get("lo"), metrics.get("hi"))
             fresh = self._read_path(staging).join(_key_slice(stored, keys, partition_year_of, bounds), list(keys),
                                                   "left_anti")
-            return self.write_counted(fresh.select(*batch.columns), target, "append", partition_year_of)
+            return self.write_counted(fresh.select(*batch.columns), target, "append", partition_year_of), bounds[0]
         finally:
             self._schemas.pop(staging, None)
             self._discard(staging)
@@ -215,6 +260,8 @@ class Warehouse:
         observed = dict(obs.get)
         rows = int(observed.get("rows", 0) or 0)
         observed["rows"] = rows
+        if rows and partition_year_of and keep_schema:
+            self._note_bounds(path, observed["lo"], observed["hi"])
         if keep_schema and rows == 0 and (mode != "append" or not table_exists(self.spark, path)):
             _write_schema_marker(self.spark, out.schema, path)
         if mode != "append" or path not in self._schemas:

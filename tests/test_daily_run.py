@@ -38,6 +38,21 @@ def test_a_stopped_run_is_made_up_for_and_a_second_run_changes_nothing(spark, sm
         assert wh.read("features", name).agg(F.max("date")).first()[0] == newest
 
 
+def test_daily_runs_need_no_older_staging_and_equal_a_rebuild(spark, small_root):
+    land, last = Landings(spark, small_root), DAY + dt.timedelta(days=1)
+    wh = refresh.build_before(spark, small_root, new_run_dir(spark, "test-recent"), DAY, "warn")
+    refresh.daily_refresh(wh, land, DAY)
+    with wh.set_aside(wh.read("staging", "stg_stocks").filter("date >= '2026-01-01'"), "stg") as this_year:
+        wh.write(this_year, "staging", "stg_stocks", partition_year_of="date")
+    refresh.daily_refresh(wh, land, last)
+    rebuilt = refresh.build_before(spark, small_root, new_run_dir(spark, "test-rebuilt"), last + dt.timedelta(days=1), "warn")
+    recent = lambda w: sorted((r.ticker, r.date_id, r.close_price, *(x and round(x, 9) for x in (
+        r.yearly_return, r.ytd_return, r.volatility_30d, r.volatility_percentile)))
+        for r in w.read("marts", "fact_daily_market").join(w.read("marts", "dim_stock").select("stock_id", "ticker"), "stock_id")
+        .filter("date_id >= 20260106").collect())
+    assert recent(wh) == recent(rebuilt) != []
+
+
 def test_suspicious_move_is_exact_at_the_boundary(spark):
     rows = spark.sql("SELECT CAST(1.16 AS DECIMAL(12,4)) AS open_price, CAST(c AS DECIMAL(12,4)) AS close_price "
                      "FROM VALUES (1.74), (1.7401), (0.58), (0.5799) AS t(c)")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,17 @@ def test_volatility_percentile_ranks_nulls_first_and_excludes_first_bars(spark):
     assert vol[("AAA.SA", d[2])].volatility_percentile == 1.0
 
 
+def test_percentile_is_the_same_in_one_task_and_in_many(spark):
+    rng = random.Random(3)
+    values = [None] * 30 + [0.0] * 30 + [rng.choice([0.01, 0.0100001, 0.02, rng.random()]) for _ in range(200)]
+    rows = [(f"T{i}", dt.date(2024, 1, 1 + d), v, i % 40 == 39) for d in range(3) for i, v in enumerate(values)]
+    rows += [("ALONE", dt.date(2024, 2, 1), 0.5, False), ("FIRST", dt.date(2024, 2, 2), None, True)]
+    frame = spark.createDataFrame(rows, "ticker string, date date, volatility_30d double, is_first_bar boolean")
+    together, spread = (sorted(map(str, f(frame).collect()))
+                        for f in (features.volatility_percentile, features.spread_volatility_percentile))
+    assert together == spread
+
+
 def _payload(fetch_id, code, records):
     return (fetch_id, code, dt.date(2024, 1, 1), dt.date(2024, 12, 31),
             dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc),

@@ -35,6 +35,22 @@ def test_insert_if_absent_keeps_stored_rows_and_counts(spark):
     assert "year" not in wh.read("raw", "stocks").columns
 
 
+def test_bounds_are_noted_and_rows_replaced_by_year(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = lambda *x: spark.createDataFrame([(t, dt.date(y, 1, 2), v) for t, y, v in x], "ticker string, date date, v int")
+    wh.write(rows(("A", 2020, 1), ("A", 2022, 1)), "x", "t", partition_year_of="date")
+    assert wh.bounds("x", "t") == (dt.date(2020, 1, 2), dt.date(2022, 1, 2)) and wh.bounds("x", "none") is None
+    wh.replace_rows(rows(("A", 2022, 5), ("B", 2023, 6)), "x", "t", ["ticker", "date"], "date")
+    assert {(r.ticker, r.date.year, r.v) for r in wh.read("x", "t").collect()} == {("A", 2020, 1), ("A", 2022, 5), ("B", 2023, 6)}
+    assert Warehouse(spark, wh.root).bounds("x", "t")[1] == dt.date(2023, 1, 2)
+    wh.write(rows(("A", 2021, 1)), "x", "t", partition_year_of="date")
+    assert wh.bounds("x", "t") == (dt.date(2021, 1, 2),) * 2
+    wh.truncate("x", "t")
+    assert wh.read("x", "t").count() == 0 and wh.bounds("x", "t") is None
+    assert wh.read("x", "t").columns == ["ticker", "date", "v"]
+    assert not os.path.exists(f"{wh.root}/_staging") or not os.listdir(f"{wh.root}/_staging")
+
+
 def test_empty_batches_leave_a_readable_table(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-empty"))
     empty = ingest.land_price_bars(bars(spark, []))
