@@ -31,6 +31,8 @@ ITEM_BYTES = 8 << 20
 BLOCK_ITEMS, BLOCK_TERMS = 256, 8192
 #: Items and documents in a leaf, children of a node, and documents in one tree.
 ITEM_LEAF, DOC_LEAF, FAN_OUT, TREE_DOCS = 8, 32, 8, 4096
+#: Documents that one task searches.
+TASK_DOCS = 4 * TREE_DOCS
 #: Stands for a missing document id, which comes last.
 NO_ID = np.iinfo(np.int64).max
 
@@ -206,7 +208,8 @@ def search_part(docs: DataFrame, rows: list, first: int, k: int, id_col: str, te
             yield pa.record_batch([pa.array(first + item), pa.array([names[i] for i in item], pa.string()),
                                    pa.array(ids, mask=ids == NO_ID), pa.array(scores)], ["item", "item_id", "doc_id", "score"])
 
-    return vectors.mapInArrow(run, "item long, item_id string, doc_id long, score long")
+    # The table is small for the work in it, so its files alone would give too few tasks.
+    return vectors.repartition(1 + documents // TASK_DOCS).mapInArrow(run, "item long, item_id string, doc_id long, score long")
 
 
 def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",

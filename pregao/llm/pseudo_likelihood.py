@@ -9,6 +9,8 @@ group and then the word in it.  The last place of a group stands for all its oth
 probability by their counts.  The counts are a Spark table; those of common words travel with the network,
 the others are joined.
 
+Texts are split and looked up once.  Training and scoring read the words' places in the network from a table.
+
 Training runs on Spark in rounds.  In each round every task trains a copy of the network on its
 own documents, and the copies are averaged by the words they saw.
 """
@@ -33,7 +35,9 @@ WIDTH = 32
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS, BATCH, RATE = 2, 1024, 0.01
 #: Positions scored at a time, and weights in a piece when copies are averaged.
-STEP, PIECE = 8192, 4096
+STEP, PIECE = 16384, 4096
+#: Words of whole texts that a task lays out at a time (a longer text comes alone).
+SLICE_WORDS = 1 << 19
 #: A word is common if it is at least one in so many; the scores do not depend on it.
 COMMON = 1 << 21
 
@@ -102,23 +106,62 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> int:
         return self.common + zlib.crc32(word) % self.groups
 
-    def lay_out(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Places in the network of all texts' words in a row with borders between, the words' positions in it,
-        words in each text, logarithms of the words' shares, and each text's words whose counts are not at hand."""
+    def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
+        """Places in the network of all texts' words, words in each text, logarithms of the words' shares, and
+        each text's words whose counts are not at hand."""
         split = [t.lower().split() for t in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         total = int(sizes.sum())
         ids = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, total)
         text = np.repeat(np.arange(len(split)), sizes)
-        at = np.arange(total) + 2 + 2 * text
-        row = np.full(total + 2 * len(split) + 2, self.place[-1] + 1)
-        row[at] = self.place[ids]
         rare: list[list[bytes]] = [[] for _ in split]
         found = np.flatnonzero(ids >= self.common)
         first = np.cumsum(sizes) - sizes
         for t, i in zip(text[found].tolist(), (found - first[text[found]]).tolist()):
             rare[t].append(split[t][i])
-        return row, at, sizes, self.share[ids], rare
+        return self.place[ids], sizes, self.share[ids], rare
+
+
+def with_borders(places: np.ndarray, sizes: np.ndarray, border: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' words in a row with two borders between texts, and the words' positions in it."""
+    at = np.arange(len(places)) + 2 + 2 * np.repeat(np.arange(len(sizes)), sizes)
+    row = np.full(len(places) + 2 * len(sizes) + 2, border)
+    row[at] = places
+    return row, at
+
+
+def number_words(texts: DataFrame, words: Vocabulary) -> DataFrame:
+    """``doc_id, turn, places, share, rare`` of every text: the round it trains in, its words' places in the
+    network, the sum of their shares' logarithms, and its words whose counts are not at hand."""
+    known = texts.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds(known.value)
+        for b in text_slices(batches, 1):
+            places, sizes, share, rare = ids.look_up(utf8(b.column(1)))
+            ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+            total = np.r_[0, np.cumsum(share)][ends]
+            yield pa.record_batch(
+                [b.column(0), b.column(2), pa.ListArray.from_arrays(ends, pa.array(places.astype(np.int32))),
+                 pa.array(np.diff(total)), pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "turn", "places", "share", "rare"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).alias("turn")
+    return staged(texts.select("doc_id", "text", turn).mapInArrow(
+        run, f"doc_id {kind}, turn long, places array<int>, share double, rare array<binary>"), "word-places")
+
+
+def place_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches with about ``SLICE_WORDS`` words each: the rows, their words' places and word counts."""
+    for batch in batches:
+        ends = np.cumsum(batch.column(column).value_lengths().to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_WORDS, side="right")))
+            part = batch.slice(start, stop - start)
+            places = part.column(column)
+            yield part, places.flatten().to_numpy().astype(np.int64), places.value_lengths().to_numpy().astype(np.int64)
+            start = stop
 
 
 @dataclass(frozen=True)
@@ -239,19 +282,19 @@ class Adam:
         self.network.weights[:] -= size
 
 
-def train(texts: DataFrame, words: Vocabulary) -> Network:
+def train(numbered: DataFrame, words: Vocabulary) -> Network:
     """A network trained on every word of all documents, each document in one of the rounds."""
-    spark, network = texts.sparkSession, new_network(words.groups, words.slots)
-    known = spark.sparkContext.broadcast(words)
+    spark, network = numbered.sparkSession, new_network(words.groups, words.slots)
     # A step costs as much as the network is large, so a larger one takes more words at a time.
-    batch = max(BATCH, 2 * words.groups * words.slots)
+    size = words.groups * words.slots
+    batch = max(BATCH, 4 * size)
     for turn in range(ROUNDS):
         start = spark.sparkContext.broadcast(network)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            ids, model, seen = WordIds(known.value), Adam(start.value), 0
-            for b in text_slices(batches, 1):
-                row, places, *_ = ids.lay_out(utf8(b.column(1)))
+            model, seen = Adam(start.value), 0
+            for _, places, sizes in place_slices(batches, 0):
+                row, places = with_borders(places, sizes, size)
                 np.random.default_rng(len(places)).shuffle(places)
                 for i in range(0, len(places), batch):
                     model.descend(gradient(model.network, row, places[i:i + batch]))
@@ -268,8 +311,7 @@ def train(texts: DataFrame, words: Vocabulary) -> Network:
                 total = total + n / seen.sum() * np.frombuffer(piece.as_buffer(), np.float32)
             return pa.table({"piece": table["piece"][:1], "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-        mine = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn
-        rows = texts.filter(mine).mapInArrow(run, "piece int, seen long, weights binary") \
+        rows = numbered.filter(F.col("turn") == turn).select("places").mapInArrow(run, "piece int, seen long, weights binary") \
             .groupBy("piece").applyInArrow(average, "piece int, weights binary").collect()
         if rows:
             merged = b"".join(bytes(r.weights) for r in sorted(rows, key=lambda r: r.piece))
@@ -285,19 +327,20 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     counts, context = word_counts(texts), texts.sparkSession.sparkContext
     words = vocabulary(counts, common)
-    known, network = context.broadcast(words), context.broadcast(train(texts, words))
+    numbered = number_words(texts, words)
+    network = context.broadcast(train(numbered, words))
+    border = words.groups * words.slots
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(known.value)
-        for b in text_slices(batches, 1):
-            row, places, sizes, share, rare = ids.lay_out(utf8(b.column(1)))
-            sums = np.concatenate([[0], np.cumsum(log_probabilities(network.value, row, places) + share)])
+        for b, places, sizes in place_slices(batches, 1):
+            row, places = with_borders(places, sizes, border)
+            sums = np.concatenate([[0], np.cumsum(log_probabilities(network.value, row, places))])
             ends = np.cumsum(sizes)
-            yield pa.record_batch([b.column(0), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes]),
-                                   pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "n_words", "partial", "rare"])
+            yield pa.record_batch([b.column(0), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes] + b.column(2).to_numpy()),
+                                   b.column(3)], ["doc_id", "n_words", "partial", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    scored = staged(texts.mapInArrow(run, f"doc_id {kind}, n_words long, partial double, rare array<binary>")
+    scored = staged(numbered.select("doc_id", "places", "share", "rare").mapInArrow(run, f"doc_id {kind}, n_words long, partial double, rare array<binary>")
                     .withColumn("row", F.monotonically_increasing_id()), "word-scores")
     # No word in this join is frequent, so no key is large.
     rest = scored.select("row", F.explode("rare").alias("word")).join(counts, "word") \

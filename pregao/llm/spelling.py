@@ -30,7 +30,9 @@ RUN = r"[a-zÀ-ÿ]{%d,}"
 #: Filter bits for a word, blocks in a page, and pages that travel at a time (64 MB).
 WORD_BITS, PAGE, PAGES = 32, 512, 1 << 14
 #: Edits hashed at a time, and distinct words a task counts before it passes them on.
-STEP, COUNTED = 1 << 19, 300_000
+STEP, COUNTED = 1 << 19, 200_000
+#: Letters of the words that one task asks for; the edits to hash are about a hundred times as many.
+TASK_LETTERS = 500_000
 
 _random = np.random.default_rng(11)
 LETTER_HASH = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -151,12 +153,13 @@ def filter_pages(words: DataFrame, shards: dict[int, tuple[int, int]]) -> DataFr
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n``: each pair of words that are one letter apart, once."""
-    shards, total = {}, 0
+    shards, total, tasks = {}, 0, 1
     # A row for each word length that occurs.
     for r in words.groupBy(F.length("word").alias("size")).count().orderBy("size").collect():
         blocks = max(64, r["count"] * WORD_BITS // 64)
         shards[r["size"]] = total, blocks
         total += -(-blocks // PAGE)
+        tasks += r["count"] * r["size"] // TASK_LETTERS
     pages, context, found = filter_pages(words, shards), words.sparkSession.sparkContext, []
     for first in range(0, max(total, 1), PAGES):
         blocks = np.zeros((min(PAGES, total - first), PAGE), np.uint64)
@@ -171,7 +174,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 yield pa.record_batch([b.column(0).take(at), b.column(1).take(at), pa.array([x for _, x in edits], pa.string())],
                                       ["word", "n", "near"])
 
-        found.append(staged(words.mapInArrow(ask, "word string, n long, near string"), "likely-variants"))
+        found.append(staged(words.repartition(tasks, "word").mapInArrow(ask, "word string, n long, near string"), "likely-variants"))
     likely = found[0]
     for more in found[1:]:
         likely = likely.unionByName(more)

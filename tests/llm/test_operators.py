@@ -237,15 +237,21 @@ def test_numbers_in_short_groups_are_linked():
     assert sorted((words[a], words[b]) for a, b in graph.skip) == [(w, w) for w in ("11", "5678", "91234")]
 
 
+def laid_out(ids, texts):
+    """All words in a row with borders, their positions, and the logarithms of their shares."""
+    places, sizes, share, _ = ids.look_up(texts)
+    return *pseudo_likelihood.with_borders(places, sizes, ids.place[-1] + 1), share
+
+
 def test_network_prefers_held_out_text_to_its_shuffle(spark, nothing):
     rng = random.Random(2)
     sentence = lambda: " ".join(f"{a} {a}x {a}y" for a in rng.choices("abcdefgh", k=40))
     frame = spark.createDataFrame([(i, sentence()) for i in range(4000)], "doc_id long, text string").coalesce(1)
     words = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(frame))
-    weights, ids = pseudo_likelihood.train(frame, words), pseudo_likelihood.WordIds(words)
+    weights, ids = pseudo_likelihood.train(pseudo_likelihood.number_words(frame, words), words), pseudo_likelihood.WordIds(words)
     new = sentence().split()
     mixed = rng.sample(new, len(new))
-    score = lambda t: pseudo_likelihood.log_probabilities(weights, *ids.lay_out([" ".join(t).encode()])[:2]).mean()
+    score = lambda t: pseudo_likelihood.log_probabilities(weights, *laid_out(ids, [" ".join(t).encode()])[:2]).mean()
     assert score(new) > score(mixed) + 0.2
     assert pseudo_likelihood.score_documents(nothing).count() == 0
 
@@ -254,7 +260,7 @@ def test_training_predicts_every_word(spark):
     frame = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(64))) for i in range(4)], "doc_id long, text string")
     words = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(frame))
     before = pseudo_likelihood.new_network(words.groups, words.slots).parts()[0]
-    after = pseudo_likelihood.train(frame, words).parts()[0]
+    after = pseudo_likelihood.train(pseudo_likelihood.number_words(frame, words), words).parts()[0]
     # Each word stands two places before another, but for the last two of the text.
     learned = (before[0] != after[0]).any(1)[[words.words.index(f"w{k}".encode()) for k in range(64)]]
     assert words.known == 64 and learned.tolist() == [True] * 62 + [False] * 2
@@ -270,8 +276,8 @@ def test_every_word_has_a_probability_of_its_own(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     words = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(frame))
     assert 0 < words.known < len(seen) and (words.others > 0).all()
-    row, places, _, share, _ = pseudo_likelihood.WordIds(words).lay_out([f"w0 {w} w1".encode() for w in seen])
-    found = pseudo_likelihood.log_probabilities(pseudo_likelihood.train(frame, words), row, places) + share
+    row, places, share = laid_out(pseudo_likelihood.WordIds(words), [f"w0 {w} w1".encode() for w in seen])
+    found = pseudo_likelihood.log_probabilities(pseudo_likelihood.train(pseudo_likelihood.number_words(frame, words), words), row, places) + share
     assert np.exp(found[1::3]).sum() == pytest.approx(1, abs=1e-4)
     at_hand, joined = ([(r.n_words, r.log_likelihood) for r in pseudo_likelihood.score_documents(frame, common=n).collect()]
                        for n in (1 << 21, 1))
