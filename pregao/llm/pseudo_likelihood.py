@@ -68,6 +68,11 @@ class Vocabulary:
     #: Occurrences of each group's unknown words.
     others: np.ndarray
 
+    @property
+    def place_type(self) -> np.dtype:
+        """How places in the network (and the border) are stored."""
+        return np.dtype("<u2" if self.groups * self.slots < 1 << 16 else "<u4")
+
     @property
     def known(self) -> int:
         return self.groups * (self.slots - 1)
@@ -132,36 +137,35 @@ def with_borders(places: np.ndarray, sizes: np.ndarray, border: int) -> tuple[np
 
 def number_words(texts: DataFrame, words: Vocabulary) -> DataFrame:
     """``doc_id, turn, places, share, rare`` of every text: the round it trains in, its words' places in the
-    network, the sum of their shares' logarithms, and its words whose counts are not at hand."""
+    network (as bytes, which Spark moves at once), the sum of their shares' logarithms, and its words whose
+    counts are not at hand."""
+    kind = words.place_type
     known = texts.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(known.value)
         for b in text_slices(batches, 1):
             places, sizes, share, rare = ids.look_up(utf8(b.column(1)))
-            ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+            ends = np.r_[0, np.cumsum(sizes)]
+            offsets = pa.py_buffer((ends * kind.itemsize).astype(np.int32))
+            stored = pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(places.astype(kind))])
             total = np.r_[0, np.cumsum(share)][ends]
             yield pa.record_batch(
-                [b.column(0), b.column(2), pa.ListArray.from_arrays(ends, pa.array(places.astype(np.int32))),
-                 pa.array(np.diff(total)), pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "turn", "places", "share", "rare"])
+                [b.column(0), b.column(2), stored, pa.array(np.diff(total)), pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "turn", "places", "share", "rare"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).alias("turn")
     return staged(texts.select("doc_id", "text", turn).mapInArrow(
-        run, f"doc_id {kind}, turn long, places array<int>, share double, rare array<binary>"), "word-places")
+        run, f"doc_id {id_type}, turn long, places binary, share double, rare array<binary>"), "word-places")
 
 
-def place_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def place_slices(batches: Iterator[pa.RecordBatch], column: int,
+                 kind: np.dtype) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of the batches with about ``SLICE_WORDS`` words each: the rows, their words' places and word counts."""
-    for batch in batches:
-        ends = np.cumsum(batch.column(column).value_lengths().to_numpy(), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_WORDS, side="right")))
-            part = batch.slice(start, stop - start)
-            places = part.column(column)
-            yield part, places.flatten().to_numpy().astype(np.int64), places.value_lengths().to_numpy().astype(np.int64)
-            start = stop
+    for part in text_slices(batches, column, SLICE_WORDS * kind.itemsize):
+        stored = part.column(column).to_pylist()
+        sizes = np.fromiter(map(len, stored), np.int64, len(stored)) // kind.itemsize
+        yield part, np.frombuffer(b"".join(stored), kind).astype(np.int64), sizes
 
 
 @dataclass(frozen=True)
@@ -196,12 +200,28 @@ def order_of(values: np.ndarray) -> np.ndarray:
 
 
 def softmax(hidden: np.ndarray, out: np.ndarray) -> np.ndarray:
-    scores = hidden @ out.T
-    np.exp(scores.clip(-60, 60, out=scores), out=scores)
-    scores /= (scores @ np.ones(len(out), np.float32))[:, None]
+    scores = exponentials(hidden, out)
+    scores /= row_sums(scores)[:, None]
     return scores
 
 
+def row_sums(scores: np.ndarray) -> np.ndarray:
+    return scores @ np.ones(scores.shape[1], np.float32)  # several times as fast as sum
+
+
+def exponentials(hidden: np.ndarray, out: np.ndarray) -> np.ndarray:
+    scores = hidden @ out.T
+    # No activation exceeds one, so the weights tell whether a score can overflow.
+    if np.abs(out).sum(1).max() > 60:
+        scores.clip(-60, 60, out=scores)
+    return np.exp(scores, out=scores)
+
+
+def chosen_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The part of each row's sum that its chosen column has."""
+    return scores[np.arange(len(scores)), chosen].astype(np.float64) / row_sums(scores)
+
+
 def hidden_layer(tables: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Activations for the words at ``at``, with a one at the end for the outputs' bias."""
     total = tables[0].take(row[at + OFFSETS[0]], 0)
@@ -225,12 +245,12 @@ def log_probabilities(network: Network, row: np.ndarray, places: np.ndarray) ->
     for i in range(0, len(places), STEP):
         at = places[i:i + STEP]
         order, group, slot, starts = by_group(network, row, at)
-        hidden, each = hidden_layer(tables, row, at[order]), np.arange(len(at))
-        p = np.log(softmax(hidden, groups)[each, group])
+        hidden = hidden_layer(tables, row, at[order])
+        p = chosen_share(exponentials(hidden, groups), group)
         for g in np.flatnonzero(np.diff(starts)):
             a, b = starts[g], starts[g + 1]
-            p[a:b] += np.log(softmax(hidden[a:b], slots[g])[each[:b - a], slot[a:b]])
-        found[i + order] = p
+            p[a:b] *= chosen_share(exponentials(hidden[a:b], slots[g]), slot[a:b])
+        found[i + order] = np.log(p)
     return found
 
 
@@ -286,14 +306,14 @@ def train(numbered: DataFrame, words: Vocabulary) -> Network:
     """A network trained on every word of all documents, each document in one of the rounds."""
     spark, network = numbered.sparkSession, new_network(words.groups, words.slots)
     # A step costs as much as the network is large, so a larger one takes more words at a time.
-    size = words.groups * words.slots
+    size, kind = words.groups * words.slots, words.place_type
     batch = max(BATCH, 4 * size)
     for turn in range(ROUNDS):
         start = spark.sparkContext.broadcast(network)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             model, seen = Adam(start.value), 0
-            for _, places, sizes in place_slices(batches, 0):
+            for _, places, sizes in place_slices(batches, 0, kind):
                 row, places = with_borders(places, sizes, size)
                 np.random.default_rng(len(places)).shuffle(places)
                 for i in range(0, len(places), batch):
@@ -329,10 +349,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = vocabulary(counts, common)
     numbered = number_words(texts, words)
     network = context.broadcast(train(numbered, words))
-    border = words.groups * words.slots
+    border, places_as = words.groups * words.slots, words.place_type
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b, places, sizes in place_slices(batches, 1):
+        for b, places, sizes in place_slices(batches, 1, places_as):
             row, places = with_borders(places, sizes, border)
             sums = np.concatenate([[0], np.cumsum(log_probabilities(network.value, row, places))])
             ends = np.cumsum(sizes)
