@@ -59,9 +59,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def per_process(build: Callable, *args):
-    """``build(*args)``, made once in each Python worker and kept between tasks."""
+    """``build(*args)``, made once in each Python worker and kept between tasks until it needs another."""
     key = (build, args)
     if key not in _kept:
+        _kept.clear()
         _kept[key] = build(*args)
     return _kept[key]
 
