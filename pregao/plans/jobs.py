@@ -630,10 +630,10 @@ def compare_cumulative_returns(spark, root, period: str = "1Y", as_of: dt.date =
 
 
 def _sections(parts: dict[str, DataFrame]) -> DataFrame:
-    """Stack several result tables as (section, row_number, JSON row)."""
+    """Stack several result tables as (section, place, JSON row); places rise in the order of each table's rows."""
     out = None
     for name, df in parts.items():
-        rows = df.select(F.lit(name).alias("section"),
+        rows = df.select(F.lit(name).alias("section"), F.monotonically_increasing_id().alias("place"),
                          F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
         out = rows if out is None else out.unionByName(rows)
     return out
