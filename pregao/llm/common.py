@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pregao.sources.warehouse import new_run_dir
 
 #: Bytes of text that one step of a Python task works on at a time (a longer text comes alone).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
