@@ -1,31 +1,33 @@
 """Benchmark decontamination with one Aho-Corasick automaton over the test items.
 
-Test texts and documents are normalised alike: lower case, words of letters and digits, one
-space between them.  The automaton holds every window of consecutive test words and scans
-each normalised text once; what it finds is mapped back to word numbers and to character
+Test texts and documents are normalised alike: lower case, words of letters and digits.  Every
+test word gets a code of two symbols, so a window costs the automaton two nodes a word, however long
+the words are.  It scans the codes of each text once; what it finds is mapped back to character
 offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import repeat
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregao.llm.common import per_process, staged, text_slices, utf8
 
-WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases A-Z and turns whatever is no letter, digit or non-ASCII byte into a space.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                for b in range(256))
-#: Bytes of test text in one automaton; a larger benchmark takes several scans.
-AUTOMATON_BYTES = 32 << 20
+#: Test words in one automaton (about), which bounds a worker's memory; a larger benchmark takes several scans.
+AUTOMATON_WORDS = 1 << 19
 HITS = "array<struct<item:string,first:int,last:int,start:int,end:int>>"
 
 
@@ -33,41 +35,64 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def build_automaton(items: tuple[tuple[str, bytes], ...], window: int):
-    """Maps every window, with a space at either side, to its word count and items."""
+class Windows(NamedTuple):
+    """Codes of the test words, an automaton over windows of them, and each window's length and items."""
+
+    codes: dict[bytes, str]
+    automaton: object
+    sizes: array
+    owners: list[Sequence[str]]
+
+
+def word_code(n: int) -> str:
+    """Two symbols from separate ranges, so no code starts inside another, and few enough that nodes stay small."""
+    return chr(1024 + (n >> 10)) + chr(n & 1023)
+
+
+#: Stands for words that no test has; no code starts with it.
+UNKNOWN = "\0\0"
+
+
+def build_automaton(items: tuple[tuple[str, bytes], ...], window: int) -> Windows:
+    """All windows of the items' words; an item with fewer words is one window."""
     import ahocorasick
 
-    owners: dict[bytes, set[str]] = defaultdict(set)
+    found = Windows({}, ahocorasick.Automaton(ahocorasick.STORE_INTS), array("i"), [])
+    codes, automaton, sizes, owners = found
     for item, text in items:
-        words = normal_words(text)
+        words = [codes.get(w) or codes.setdefault(w, word_code(len(codes))) for w in normal_words(text)]
+        alone = (item,)
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners[b" ".join(words[i:i + window])].add(item)
-    automaton = ahocorasick.Automaton()
-    for text, names in owners.items():
-        automaton.add_word(f" {text.decode('latin-1')} ", (text.count(b" ") + 1, sorted(names)))
+            key = "".join(words[i:i + window])
+            at = automaton.get(key, -1)
+            if at < 0:
+                automaton.add_word(key, len(owners))
+                sizes.append(len(key) // 2)
+                owners.append(alone)
+            elif len(owners[at]) == 1 and owners[at][0] != item:
+                owners[at] = [owners[at][0], item]
+            elif owners[at][-1] != item:
+                owners[at].append(item)
     if owners:
         automaton.make_automaton()
-    return automaton
+    return found
 
 
-def find_hits(automaton, text: bytes) -> tuple[int, list[dict]]:
+def find_hits(tests: Windows, text: bytes) -> tuple[int, list[dict]]:
     """Word count, and for each item the runs of words (and characters) inside its windows."""
     words = normal_words(text)
-    if not words or not len(automaton):
+    if not words or not tests.owners:
         return len(words), []
-    flat = b" " + b" ".join(words) + b" "
-    found = list(automaton.iter(flat.decode("latin-1")))
+    found = [(last // 2 + 1, at) for last, at in tests.automaton.iter("".join(map(tests.codes.get, words, repeat(UNKNOWN))))]
     if not found:
         return len(words), []
-    spaces = np.flatnonzero(np.frombuffer(flat, np.uint8) == 32)
-    ends = np.searchsorted(spaces, [end for end, _ in found])
     runs: dict[str, list[list[int]]] = defaultdict(list)
-    for end, (_, (size, items)) in sorted(zip(ends.tolist(), found), key=lambda x: x[0] - x[1][1][0]):
-        for item in items:
-            if runs[item] and end - size <= runs[item][-1][1]:
+    for start, end, at in sorted((end - tests.sizes[at], end, at) for end, at in found):
+        for item in tests.owners[at]:
+            if runs[item] and start <= runs[item][-1][1]:
                 runs[item][-1][1] = max(runs[item][-1][1], end)
             else:
-                runs[item].append([end - size, end])
+                runs[item].append([start, end])
     spans = [m.span() for m in WORD.finditer(text.decode())]
     return len(words), [{"item": item, "first": a, "last": b - 1, "start": spans[a][0], "end": spans[b - 1][1]}
                         for item in sorted(runs) for a, b in runs[item]]
@@ -84,8 +109,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     """
     tests = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")) \
         .filter("item IS NOT NULL AND text IS NOT NULL")
-    size = tests.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    parts = max(1, -(-size // AUTOMATON_BYTES))
+    size = tests.agg(F.sum(F.regexp_count("text", F.lit(WORD.pattern)))).head()[0] or 0
+    parts = max(1, -(-size // AUTOMATON_WORDS))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if parts > 1:  # ids may repeat or be null, so each row gets a number to bring its scans together
         numbered = staged(texts.withColumn("row", F.monotonically_increasing_id()), "benchmark-texts")

@@ -146,7 +146,7 @@ def test_benchmark_size_does_not_change_the_rows(spark, monkeypatch):
     items = spark.createDataFrame([(i, w) for i, w in enumerate(("alpha", "beta", "gamma"))], "item_id long, text string")
     found = lambda: sorted(map(str, decontaminate.benchmark_hits(frame, items).drop("hits").collect()))
     whole = found()
-    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 4)
+    monkeypatch.setattr(decontaminate, "AUTOMATON_WORDS", 2)
     assert found() == whole and len(whole) == len(rows)
 
 

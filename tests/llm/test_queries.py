@@ -11,7 +11,7 @@ import pytest
 
 pytest.importorskip("pregao.llm")
 
-from pregao.llm import dual_tree, queries, spelling
+from pregao.llm import decontaminate, dual_tree, queries, spelling
 
 # Made-up contact data, licence lines, repeated rows, and empty, blank, long and missing texts.
 TEXTS = [
@@ -67,6 +67,30 @@ def test_personal_data_columns(spark, folder, empty_folder):
     assert queries.personal_data_spans(spark, empty_folder).count() == 0
 
 
+def plain_contamination(text, items, window=10):
+    """Words inside any occurrence of an item's windows, and the items that occur."""
+    split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words, hit, found = split(text), set(), set()
+    for item, item_text in items:
+        own = split(item_text)
+        for i in range(max(1, len(own) - window + 1) if own else 0):
+            part = own[i:i + window]
+            for j in range(len(words) - len(part) + 1):
+                if words[j:j + len(part)] == part:
+                    hit |= set(range(j, j + len(part)))
+                    found.add(str(item))
+    return len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
+
+
+@pytest.mark.parametrize("words", [1 << 19, 3])
+def test_contamination_columns(spark, folder, empty_folder, monkeypatch, words):
+    monkeypatch.setattr(decontaminate, "AUTOMATON_WORDS", words)
+    got = queries.benchmark_contamination(spark, folder).collect()
+    want = [(i, *plain_contamination(t, list(enumerate(ITEMS)))) for i, t in [*enumerate(TEXTS), (0, TEXTS[0])]]
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert queries.benchmark_contamination(spark, empty_folder).count() == 0
+
+
 def test_license_columns(spark, folder, empty_folder):
     got = queries.license_scan(spark, folder).collect()
     assert len(got) == len(TEXTS) + 1
