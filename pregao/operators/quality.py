@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.functions.columns import normalize_ticker
@@ -395,3 +395,49 @@ def quality_suite(tables: dict[str, DataFrame], today: dt.date,
         out = out.unionByName(p)
     return out.withColumn("status", F.when(F.col("failures") > 0, F.lit("FAIL"))
                           .otherwise(F.lit("PASS")))
+
+
+# ---------------------------------------------------------------- missing series
+
+
+def _stored_series(feed: str, stored: DataFrame, series: str) -> DataFrame:
+    return stored.select(F.lit(feed).alias("feed"), F.col(series).alias("series"), "date")
+
+
+def feed_series(raw_prices: DataFrame, raw_indicators: DataFrame) -> DataFrame:
+    """``feed, series, date`` of every stored row that is expected daily: all tickers, and the daily macro series."""
+    return _stored_series("prices", raw_prices, "ticker").unionByName(
+        _stored_series("indicators", raw_indicators.filter("frequency = 'daily'"), "indicator_code"))
+
+
+def missing_data_alerts(stored: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per feed and trading day: series expected, series missing, and an alert where over half are missing.
+
+    A series is expected from its first to its last stored date.  The expected number is a running sum
+    of starts less ends, so no day is compared with every series.
+    """
+    spans = stored.groupBy("feed", "series").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    changes = spans.select("feed", F.explode(F.array(
+        F.struct(F.col("_first").alias("date"), F.lit(1).alias("_change")),
+        F.struct(F.date_add("_last", 1).alias("date"), F.lit(-1).alias("_change")))).alias("_at")) \
+        .groupBy("feed", "_at.date").agg(F.sum("_at._change").alias("_change"))
+    bounds = spans.groupBy("feed").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    days = bounds.withColumn("date", F.explode(F.sequence("_first", "_last"))).select("feed", "date")
+    present = stored.groupBy("feed", "date").agg(F.count(F.lit(1)).alias("_present"))
+    so_far = Window.partitionBy("feed").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = (days.join(changes, ["feed", "date"], "left").join(present, ["feed", "date"], "left")
+               .select("feed", "date", F.sum(F.coalesce("_change", F.lit(0))).over(so_far).alias("expected"),
+                       F.coalesce("_present", F.lit(0)).alias("_present"))
+               .withColumn("missing", F.col("expected") - F.col("_present")))
+    return counted.join(F.broadcast(calendar.filter("is_trading_day").select("date")), "date").select(
+        "feed", "date", "expected", "missing", (F.try_divide("missing", "expected") * 100.0).alias("missing_pct"),
+        (F.col("missing") * 2 > F.col("expected")).alias("alert"))
+
+
+def missing_series(stored: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``feed, date, series``: the series missing on each day with an alert."""
+    spans = stored.groupBy("feed", "series").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    alarmed = F.broadcast(alerts.filter("alert").groupBy("feed").agg(F.collect_list("date").alias("_days")))
+    expected = spans.join(alarmed, "feed").select("feed", "series", F.explode(
+        F.filter("_days", lambda d: d.between(F.col("_first"), F.col("_last")))).alias("date"))
+    return expected.join(stored, ["feed", "series", "date"], "left_anti").select("feed", "date", "series")

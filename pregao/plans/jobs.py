@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pregao.operators import analytics as an
 from pregao.operators import dashboard as db
 from pregao.operators import features as feat
-from pregao.operators import ingest, marts, portfolio, quality, staging
+from pregao.operators import ingest, marts, portfolio, quality, staging, studies
 from pregao.plans import refresh, text_loads
 from pregao.sources.landings import LANDED_TABLES, Landings
 from pregao.sources.warehouse import Warehouse, new_run_dir
@@ -560,6 +560,41 @@ def next_day_direction(spark, root, since: dt.date = FORECAST_SINCE):
     return forecasts
 
 
+# ---------------------------------------------------------------- risk and return studies
+
+
+def total_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily returns with dividends reinvested next to plain ones, and the growth of 100 invested."""
+    return studies.total_returns(_clean_prices(spark, root), _landings(spark, root).bar_landings)
+
+
+def benchmark_risk(spark: SparkSession, root: str, benchmark: str = HISTORY_TICKER, as_of: dt.date = AS_OF) -> DataFrame:
+    """Beta, tracking error and excess return of every stock against the index fund over the year to ``as_of``."""
+    return studies.benchmark_risk(_m(spark, root), benchmark, as_of.replace(year=as_of.year - 1), as_of)
+
+
+def rate_decision_study(spark: SparkSession, root: str) -> DataFrame:
+    """How each sector and the market moved in the week before and after every change of the policy rate."""
+    macro = warehouse_for(spark, root).read("features", "int_market_indicators")
+    return studies.rate_decision_study(_m(spark, root), macro)
+
+
+def macro_as_known(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Macro values as every trading day knew them, for back-tests that must not look ahead."""
+    land = _landings(spark, root)
+    return studies.macro_as_known(land.series_payloads, marts.dim_date(land.holidays), staging.DEFAULT_START, as_of)
+
+
+def missing_data_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing series per feed and trading day; the series behind each alert are written beside the report."""
+    wh = Warehouse(spark, new_run_dir(spark, "missing-data"))
+    stored = wh.write(quality.feed_series(_raw_prices(spark, root), _raw_indicators(spark, root)), "staging", "feed_series")
+    calendar = marts.dim_date(_landings(spark, root).holidays)
+    alerts = wh.write(quality.missing_data_alerts(stored, calendar), "quality", "missing_data_alerts")
+    wh.write(quality.missing_series(stored, alerts), "quality", "missing_series")
+    return alerts
+
+
 # ---------------------------------------------------------------- screen statistics
 
 
