@@ -24,7 +24,7 @@ from pregao.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _landing_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
@@ -67,7 +67,7 @@ def start_price_ingest(spark: SparkSession, landing_dir: str, warehouse_root: st
     query keeps polling the folder.
     """
     wh = Warehouse(spark, warehouse_root)
-    writer = (_landing_stream(spark, landing_dir, BAR_LANDINGS_SCHEMA, files_per_batch)
+    writer = (landing_stream(spark, landing_dir, BAR_LANDINGS_SCHEMA, files_per_batch)
               .writeStream.foreachBatch(price_batch_loader(wh))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -79,7 +79,7 @@ def start_indicator_ingest(spark: SparkSession, landing_dir: str, warehouse_root
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start loading macro payload files into ``raw/indicators`` of the warehouse."""
     wh = Warehouse(spark, warehouse_root)
-    writer = (_landing_stream(spark, landing_dir, SERIES_PAYLOADS_SCHEMA, files_per_batch)
+    writer = (landing_stream(spark, landing_dir, SERIES_PAYLOADS_SCHEMA, files_per_batch)
               .writeStream.foreachBatch(indicator_batch_loader(wh, series_catalog))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
