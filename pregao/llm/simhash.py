@@ -7,12 +7,15 @@ bits on the way down and drops a whole group once they exceed the limit.
 
 Spark deals the distinct fingerprints to many such indexes.  Two that differ in ``b`` bits or fewer agree in at
 least one of ``b + 1`` segments, so each travels once for every segment, whatever the size of the corpus.
+Where very many agree in a segment, as near copies of one text do, that index would be too large for a task.
+Its fingerprints are linked over the values halfway between them, of which each has only a few members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ from pregao.llm.components import component_labels
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Fingerprints in one index (about), and children of a node.
 INDEX_ROWS, FAN_OUT = 1 << 13, 8
+#: An index with more fingerprints than this is taken apart.
+MOST_ROWS = 16 * INDEX_ROWS
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -120,7 +125,24 @@ def link_near(ids: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.ndarr
     return ids[moved], ids[labels[moved]]
 
 
-def near_links(groups: DataFrame, max_bits: int) -> DataFrame:
+def halfway_links(groups: DataFrame, max_bits: int) -> DataFrame:
+    """The links of :func:`near_links`, found without comparing the fingerprints of a crowded index.
+
+    Two values differ in ``max_bits`` bits or fewer exactly if some value lies within half of that (rounded down) of one
+    and half (rounded up) of the other.  Every fingerprint is sent to the values around it, and all that meet
+    at one are linked to the smallest id of the closer ones.  No more can meet than a value has neighbours.
+    """
+    closer, all_around = max_bits // 2, (max_bits + 1) // 2
+    flips = [sum(1 << bit for bit in bits) for n in range(all_around + 1) for bits in combinations(range(64), n)]
+    around = F.array(*(F.lit(x - (x >> 63 << 64)).cast("long") for x in flips))
+    met = groups.select("first", "fp", F.posexplode(around).alias("at", "flip")) \
+        .groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("middle")) \
+        .agg(F.min(F.when(F.col("at") < sum(comb(64, n) for n in range(closer + 1)), F.col("first"))).alias("b"),
+             F.collect_list("first").alias("members"))
+    return met.filter("b IS NOT NULL AND size(members) > 1").select(F.explode("members").alias("a"), "b").filter("a <> b")
+
+
+def near_links(groups: DataFrame, max_bits: int, most_rows: int = MOST_ROWS) -> DataFrame:
     """``a, b``: links that connect the rows of ``fp, first`` (distinct fingerprints) at most ``max_bits`` apart."""
     cuts = [i * 64 // (max_bits + 1) for i in range(max_bits + 2)]
     indexes = max(1, groups.count() * (max_bits + 1) // INDEX_ROWS)
@@ -131,8 +153,15 @@ def near_links(groups: DataFrame, max_bits: int) -> DataFrame:
         a, b = link_near(table["first"].to_numpy(), table["fp"].to_numpy(), max_bits)
         return pa.table({"a": a, "b": b})
 
-    return groups.select("first", "fp", F.explode(F.array_distinct(F.array(*places))).alias("index")) \
-        .groupBy("index").applyInArrow(link, "a long, b long")
+    def indexed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("index").applyInArrow(link, "a long, b long")
+
+    dealt = groups.select("first", "fp", F.explode(F.array_distinct(F.array(*places))).alias("index"))
+    crowded = staged(dealt.groupBy("index").count().filter(F.col("count") > most_rows).select("index"), "crowded-indexes")
+    if not crowded.take(1):
+        return indexed(dealt)
+    apart = dealt.join(crowded, "index", "left_semi").select("first", "fp").distinct()
+    return indexed(dealt.join(crowded, "index", "left_anti")).unionByName(halfway_links(apart, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,

@@ -25,6 +25,7 @@ from pregao.llm import (
     warc,
 )
 from pregao.llm.common import tokenizer_file
+from pregao.llm.components import component_labels
 
 # Made up for the tests: empty, blank, very long, accented, repeated and null texts.
 TEXTS = ["", "  \n ", "one", "x" * 20000, "Él año, naïve café! 日本語 \x1c ½", "a b c d " * 30,
@@ -122,6 +123,30 @@ def test_near_fingerprints_form_the_brute_force_components():
     assert label.tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("max_bits, most_rows", [(0, 1), (1, 1), (2, 1), (2, 10**6), (3, 1)])
+def test_crowded_indexes_lose_no_link(spark, max_bits, most_rows):
+    rnd = random.Random(3)
+    fps = {0, (1 << 64) - 1} | {rnd.getrandbits(64) for _ in range(5)}
+    for _ in range(60):
+        near = rnd.choice(sorted(fps))
+        for bit in rnd.sample(range(64), rnd.randint(1, 4)):
+            near ^= 1 << bit
+        fps.add(near)
+    fps = sorted(fps)
+    rnd.shuffle(fps)
+    want = list(range(len(fps)))
+    for i, x in enumerate(fps):
+        for j in range(i):
+            if (x ^ fps[j]).bit_count() <= max_bits and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    rows = spark.createDataFrame([(i, x - (x >> 63 << 64)) for i, x in enumerate(fps)], "first long, fp long")
+    links = simhash.near_links(rows, max_bits, most_rows)
+    assert all((fps[r.a] ^ fps[r.b]).bit_count() <= max_bits for r in links.collect()) or most_rows > 1
+    got = dict(component_labels(links).collect())
+    assert [got.get(i, i) for i in range(len(fps))] == want
+
+
 def test_equal_and_wordless_texts_share_a_simhash_group(docs, nothing):
     got = by_id(simhash.near_duplicates(docs))
     assert got[5].component_id == got[8].component_id == 5
