@@ -62,7 +62,9 @@ def add_rank(lines: DataFrame, first: str, second: str, rank: str) -> DataFrame:
 
 def ranked_lines(lines: DataFrame, min_words: int) -> tuple[DataFrame, int]:
     """Repeated lines with ranks ``r0``, ``r1``, ... of the runs of 1, 2, 4, ... lines from there."""
-    ranked = staged(add_rank(lines, "h1", "h2", "r0").filter("r0 IS NOT NULL").drop("h1", "h2"), "line-ranks")
+    # Rows equal in id and text bring each line several times.
+    ranked = staged(add_rank(lines, "h1", "h2", "r0").filter("r0 IS NOT NULL").drop("h1", "h2")
+                    .dropDuplicates([*DOC, "seq"]), "line-ranks")
     level = 0
     while 2 << level <= min_words:
         half = 1 << level
@@ -99,8 +101,6 @@ def repeated_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
             found = []
             for at, rows in enumerate(b.column(2)):
                 rows = rows.values
-                # Rows equal in id and text bring each line several times.
-                rows = rows.take(pa.array(np.flatnonzero(np.diff(rows.field("seq").to_numpy(), prepend=-1))))
                 seq, line, words = (rows.field(c).to_numpy() for c in columns[:3])
                 ranks = np.stack([rows.field(c).fill_null(-1).to_numpy() for c in columns[3:]])
                 start, n = shortest_runs(seq, words, min_words)
@@ -116,8 +116,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
         ranked.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("lines"))
         .mapInArrow(windows, "doc long, version long, first int, last int, n int, a long, z long"), "line-runs")
     place = F.struct("doc", "version", "first")
-    kept = runs.groupBy("n", "a", "z").agg(F.min(place).alias("keep"), F.count("*").alias("copies")) \
-        .filter("copies > 1").drop("copies")
+    # Written first: the join can then split the places of a very common run over several tasks.
+    kept = staged(runs.groupBy("n", "a", "z").agg(F.min(place).alias("keep"), F.count("*").alias("copies"))
+                  .filter("copies > 1").drop("copies"), "first-runs")
     later = runs.join(kept, ["n", "a", "z"]).filter(place > F.col("keep"))
     return later.groupBy(*DOC).agg(F.array_sort(F.array_distinct(F.flatten(
         F.collect_set(F.sequence("first", "last"))))).alias("cut"))
