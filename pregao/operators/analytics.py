@@ -106,9 +106,9 @@ def date_range_info(m: DataFrame) -> DataFrame:
 
 
 def market_summary(m: DataFrame, latest: dt.date | None = None) -> DataFrame:
-    """Snapshot of the latest date; NULL means become 0."""
+    """Snapshot of the latest date, which has one row per stock; NULL means become 0."""
     return latest_rows(m, latest).agg(
-        F.countDistinct("ticker").alias("total_stocks"),
+        F.count("ticker").alias("total_stocks"),
         F.coalesce(F.avg("daily_return") * 100.0, F.lit(0.0)).alias("avg_daily_return"),
         F.coalesce(F.avg("volatility_30d") * 100.0, F.lit(0.0)).alias("avg_volatility"),
         F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("total_volume"),
@@ -407,7 +407,10 @@ def sector_performance_history(m: DataFrame, as_of: dt.date, frequency: str = "m
 
 def market_trends(m: DataFrame, as_of: dt.date, start: dt.date | None = None,
                   end: dt.date | None = None) -> DataFrame:
-    """Per date: market-wide mean price, volume, return, volatility and macro levels."""
+    """Per date: market-wide mean price, volume, return, volatility and macro levels.
+
+    ``m`` has one row per ticker and date, so a date's rows are its stocks.
+    """
     s, e = default_range(as_of, start, end, 10)
     return in_range(m, s, e).groupBy("date").agg(
         F.avg(_dbl("close_price")).alias("avg_price"),
@@ -417,7 +420,7 @@ def market_trends(m: DataFrame, as_of: dt.date, start: dt.date | None = None,
         F.avg("selic_rate").alias("selic_rate"),
         F.avg("usd_brl").alias("usd_brl"),
         F.avg("inflation_rate").alias("inflation_rate"),
-        F.countDistinct("ticker").alias("stocks_traded"))
+        F.count("ticker").alias("stocks_traded"))
 
 
 def best_worst_periods(m: DataFrame, tickers=None, period_days: int = 30, n: int = 5) -> DataFrame:
