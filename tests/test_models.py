@@ -165,3 +165,28 @@ def test_nan_prices_never_reach_staging(spark):
                              bar(1, 2, "X", d[1], math.nan)])
     rows = prices.collect()
     assert len(rows) == 1 and rows[0].high_price is None
+
+
+def test_volatility_is_ranked_by_date_without_moving_the_prices(spark, capsys):
+    days = weekdays(dt.date(2024, 1, 1), 12)
+    closes = random.Random(5)
+    rows = [bar(1, i, t, d, closes.uniform(5, 9)) for t in ("AAAA3", "BBBB3", "CCCC3") for i, d in enumerate(days)]
+    feats = features.price_features(_staged(spark, rows))
+    feats.explain("formatted")
+    by_date = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange" in part and "hashpartitioning(date#" in part]
+    assert by_date and not any("close_price#" in part or "volume#" in part for part in by_date)
+    for day in {r.date: None for r in feats.filter("NOT is_first_bar").collect()}:
+        on_day = sorted(feats.filter(F.col("date") == F.lit(day)).collect(), key=lambda r: r.volatility_30d or 0)
+        ranks = [sum((o.volatility_30d or -1) < (r.volatility_30d or -1) for o in on_day) / 2 for r in on_day]
+        assert [r.volatility_percentile for r in on_day] == ranks
+
+
+def test_features_after_a_date_equal_those_of_the_whole_history(spark):
+    days = weekdays(dt.date(2024, 1, 1), 120)
+    closes = random.Random(6)
+    rows = [bar(1, i, t, d, closes.uniform(5, 9)) for t, n in (("AAAA3", 120), ("BBBB3", 40), ("CCCC3", 118))
+            for i, d in enumerate(days[:n] if t != "BBBB3" else days[-n:])]
+    prices, mark = _staged(spark, rows), days[116]
+    key = ["ticker", "date"]
+    want = features.bar_features(prices).filter(F.col("date") > F.lit(mark)).orderBy(*key).collect()
+    assert features.bar_features(prices, after=mark).orderBy(*key).collect() == want and len(want) == 7
