@@ -44,7 +44,9 @@ def test_daily_runs_need_no_older_staging_and_equal_a_rebuild(spark, small_root)
     refresh.daily_refresh(wh, land, DAY)
     with wh.set_aside(wh.read("staging", "stg_stocks").filter("date >= '2026-01-01'"), "stg") as this_year:
         wh.write(this_year, "staging", "stg_stocks", partition_year_of="date")
+    kept = set(wh.read(*refresh.RECENT_PRICES).inputFiles())
     refresh.daily_refresh(wh, land, last)
+    assert kept < set(wh.read(*refresh.RECENT_PRICES).inputFiles())  # bars were added and none written again
     rebuilt = refresh.build_before(spark, small_root, new_run_dir(spark, "test-rebuilt"), last + dt.timedelta(days=1), "warn")
     recent = lambda w: sorted((r.ticker, r.date_id, r.close_price, *(x and round(x, 9) for x in (
         r.yearly_return, r.ytd_return, r.volatility_30d, r.volatility_percentile)))
