@@ -24,11 +24,12 @@ from pregao.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_dir))
+def landing_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int | None) -> DataFrame:
+    """Landed files as a stream; without ``files_per_batch`` a batch takes all that has landed since the last."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def price_batch_loader(wh: Warehouse):
@@ -59,7 +60,7 @@ def indicator_batch_loader(wh: Warehouse, series_catalog: DataFrame):
 
 
 def start_price_ingest(spark: SparkSession, landing_dir: str, warehouse_root: str,
-                       checkpoint_dir: str, files_per_batch: int = 1,
+                       checkpoint_dir: str, files_per_batch: int | None = 1,
                        available_now: bool = True) -> StreamingQuery:
     """Start loading bar landing files into ``raw/stocks`` of the warehouse.
 
@@ -76,7 +77,7 @@ def start_price_ingest(spark: SparkSession, landing_dir: str, warehouse_root: st
 
 def start_indicator_ingest(spark: SparkSession, landing_dir: str, warehouse_root: str,
                            checkpoint_dir: str, series_catalog: DataFrame,
-                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Start loading macro payload files into ``raw/indicators`` of the warehouse."""
     wh = Warehouse(spark, warehouse_root)
     writer = (landing_stream(spark, landing_dir, SERIES_PAYLOADS_SCHEMA, files_per_batch)
