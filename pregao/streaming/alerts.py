@@ -89,7 +89,7 @@ def move_alerts(wh: Warehouse, least_pct: Decimal = Decimal(5)) -> DataFrame:
 
 
 def start_move_alerts(spark: SparkSession, landing_dir: str, warehouse_root: str, checkpoint_dir: str,
-                      as_of: dt.date | None = None, files_per_batch: int = 1,
+                      as_of: dt.date | None = None, files_per_batch: int | None = 1,
                       available_now: bool = True) -> StreamingQuery:
     """Load bar landing files as the price ingest does, and record the moves of fresh bars.
 
