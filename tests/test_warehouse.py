@@ -51,6 +51,27 @@ def test_bounds_are_noted_and_rows_replaced_by_year(spark, tmp_path):
     assert not os.path.exists(f"{wh.root}/_staging") or not os.listdir(f"{wh.root}/_staging")
 
 
+def test_tables_are_packed_with_zstd(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write(spark.range(3), "x", "t")
+    with wh.set_aside(spark.range(3), "copy") as copy:
+        files = [*wh.read("x", "t").inputFiles(), *copy.inputFiles()]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_whole_days_are_replaced_without_comparing_keys(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = lambda *x: spark.createDataFrame([(t, d, v) for t, d, v in x], "ticker string, date date, v int")
+    wh.write(rows(("A", D1, 1), ("B", D1, 1), ("A", D2, 1)), "x", "t", partition_year_of="date")
+    wh.replace_rows(rows(("A", D1, 5), ("C", D1, 6)), "x", "t", ["ticker", "date"], "date", whole=[D1])
+    assert {tuple(r) for r in wh.read("x", "t").collect()} == {("A", D1, 5), ("C", D1, 6), ("A", D2, 1)}
+
+
+def test_layer_report_reads_the_stored_raw_prices(spark, small_root):
+    plan = jobs.layer_quality_report(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "raw/stocks" in plan and "bar_landings" not in plan
+
+
 def test_empty_batches_leave_a_readable_table(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-empty"))
     empty = ingest.land_price_bars(bars(spark, []))
