@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,16 @@ def test_features_after_a_date_equal_those_of_the_whole_history(spark):
     key = ["ticker", "date"]
     want = features.bar_features(prices).filter(F.col("date") > F.lit(mark)).orderBy(*key).collect()
     assert features.bar_features(prices, after=mark).orderBy(*key).collect() == want and len(want) == 7
+
+
+def test_longest_volatility_equals_one_window_over_all_its_rows(spark):
+    days = [dt.date(2023, 1, 2) + dt.timedelta(days=i) for i in range(130)]
+    closes = [100 + 7 * ((i * 37) % 11) / 10 for i in range(130)]
+    feats = features.bar_features(_staged(spark, [bar(1, i, "A", d, c) for i, (d, c) in enumerate(zip(days, closes))]))
+    got = [r.volatility_90d for r in feats.orderBy("date").collect()]
+    returns = [None] + [b / a - 1 for a, b in zip(closes, closes[1:])]
+    for i, value in enumerate(got):
+        seen = [r for r in returns[max(0, i - 89):i + 1] if r is not None]
+        assert value == (pytest.approx(statistics.stdev(seen), rel=1e-9) if len(seen) > 1 else None)
+    # No frame of 90 rows is left, which would cost 90 steps for every bar.
+    assert "-89" not in feats._jdf.queryExecution().optimizedPlan().toString()
